@@ -198,23 +198,23 @@ WITH rec AS (
   SELECT account, v FROM rec WHERE json_valid(v) AND json_type(v) = 'OBJECT'
 ), f AS (
   SELECT account,
-         json_type(v, '$.amount') AS at, json_extract(v, '$.amount') AS a,
+         json_type(v, '$.amount') AS atype, json_extract(v, '$.amount') AS a,
          json_extract_string(v, '$.time') AS t, json_type(v, '$.time') AS tt
   FROM obj
 ), amt AS (
   SELECT account, t,
-         CASE at WHEN 'UBIGINT' THEN TRY_CAST(a AS DOUBLE) WHEN 'BIGINT' THEN TRY_CAST(a AS DOUBLE)
+         CASE atype WHEN 'UBIGINT' THEN TRY_CAST(a AS DOUBLE) WHEN 'BIGINT' THEN TRY_CAST(a AS DOUBLE)
                  WHEN 'DOUBLE' THEN TRY_CAST(a AS DOUBLE)
                  WHEN 'BOOLEAN' THEN CASE WHEN CAST(a AS VARCHAR) = 'true' THEN 1.0 ELSE 0.0 END
                  WHEN 'VARCHAR' THEN coalesce(TRY_CAST(trim(json_extract_string(a, '$')) AS DOUBLE), 0.0)
                  ELSE 0.0 END AS d
   FROM f
-  WHERE at IS NOT NULL AND tt IS NOT NULL AND tt = 'VARCHAR'
+  WHERE atype IS NOT NULL AND tt IS NOT NULL AND tt = 'VARCHAR'
     AND regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$')
     AND TRY_CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ) IS NOT NULL
 ), ok AS (
   SELECT account, CAST(trunc(CASE WHEN isnan(d) THEN 0.0 ELSE d END) AS BIGINT) AS amount,
-         epoch_ms(CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ)) AS ms
+         epoch_us(CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ)) // 1000 AS ms
   FROM amt WHERE isnan(d) OR (d > -2147483649.0 AND d < 2147483648.0)
 )
 SELECT account, count(*) AS count, sum(amount) AS balance,

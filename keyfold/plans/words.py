@@ -138,14 +138,15 @@ def run_word_count(spark: SparkSession, source: str, out_dir: str) -> None:
 
 # Oracle in DuckDB SQL: word counts straight from the bytes.  Non-ASCII bytes
 # are separators, except the two characters whose lower case is ASCII
-# (U+0130 gives 'i', U+212A KELVIN SIGN gives 'k').
+# (U+0130 gives 'i' and a combining dot, which separates; U+212A KELVIN
+# SIGN gives 'k').
 WORD_COUNT_SQL = r"""
 WITH rec AS (
   SELECT DISTINCT ON (partition, "offset") value FROM text_lines
   WHERE value IS NOT NULL
 ), txt AS (
   SELECT lower(regexp_replace(regexp_replace(regexp_replace(
-           replace(replace(CAST(value AS VARCHAR), '\xC4\xB0', 'i'), '\xE2\x84\xAA', 'k'),
+           replace(replace(CAST(value AS VARCHAR), '\xC4\xB0', 'i '), '\xE2\x84\xAA', 'k'),
            '\\x[0-9A-F][0-9A-F]', ' ', 'g'), '\\', ' ', 'g'), '[\x00-\x1F]', ' ', 'g')) AS t,
          octet_length(value) AS n
   FROM rec

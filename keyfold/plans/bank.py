@@ -33,7 +33,7 @@ DEFAULT_CUTOFF = "2026-03-15T00:00:00Z"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def decode_bank(records: DataFrame) -> DataFrame:
+def decode_bank(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record with a key and a value: account, partition, offset,
     amount (int), event_time, reason (null when accepted).  Fields failing
     their own check are null.  Also carries ``raw`` (the value bytes) and the
@@ -57,7 +57,7 @@ def decode_bank(records: DataFrame) -> DataFrame:
         F.when(obj.isNotNull(), event_time).alias("event_time"),
         reason.alias("reason"),
         F.col("value").alias("raw"), "timestamp")
-    return distinct_records(decoded)
+    return distinct_records(decoded) if dedupe else decoded
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -39,14 +39,16 @@ DOCUMENTED_COLORS = ("green", "red", "blue")
 DEFAULT_CUTOFF = "2026-03-15T00:00:00Z"
 
 
-def parse_votes(records: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS) -> DataFrame:
+def parse_votes(records: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS,
+                dedupe: bool = True) -> DataFrame:
     """Every vote record once, with its fate.
 
     Columns: partition, offset, timestamp, raw (the value bytes), user, color
     and status -- ``kept``, ``disallowed`` (colour not allowed), ``dropped``
     (no comma) or ``rejected`` (null value, or fewer than two fields).
     """
-    votes = distinct_records(records.select("partition", "offset", "timestamp", "value"))
+    votes = records.select("partition", "offset", "timestamp", "value")
+    votes = distinct_records(votes) if dedupe else votes
     text = utf8_text("value")
     fields = F.split(F.regexp_replace(text, ",+\\z", ""), ",")
     status = (F.when(F.col("value").isNull(), "rejected")

@@ -35,7 +35,7 @@ COUNT_TOPIC = "count_updates"
 MIN_DURATION_MS = 10
 
 
-def decode_views(records: DataFrame) -> DataFrame:
+def decode_views(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record: partition, offset, user_key, user_id, page,
     duration, ts, reason (``tombstone``, ``bad_json`` or null); plus ``raw``."""
     obj = parse_object(utf8_text("value"))
@@ -51,7 +51,7 @@ def decode_views(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ts"),
         reason.alias("reason"),
         F.col("value").alias("raw"))
-    return distinct_records(decoded)
+    return distinct_records(decoded) if dedupe else decoded
 
 
 def qualifying(decoded: DataFrame, min_duration: int = MIN_DURATION_MS) -> DataFrame:
@@ -119,11 +119,12 @@ def view_records(decoded: DataFrame) -> DataFrame:
 
 # --- the downstream page-count table --------------------------------------
 
-def decode_count_updates(records: DataFrame) -> DataFrame:
+def decode_count_updates(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """count_updates records with a key, once each: page, partition, offset,
     count (null for a delete), status (``update``, ``delete``, ``rejected``),
     raw."""
-    rows = distinct_records(records.where(F.col("key").isNotNull()))
+    rows = records.where(F.col("key").isNotNull())
+    rows = distinct_records(rows) if dedupe else rows
     status = (F.when(F.col("value").isNull(), "delete")
               .when(F.octet_length("value") == 8, "update")
               .otherwise("rejected"))

@@ -30,7 +30,7 @@ TOPIC = "trx_events"
 STAT_COLUMNS = ["count", "sum", "avg", "max", "min"]
 
 
-def decode_trx(records: DataFrame) -> DataFrame:
+def decode_trx(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record with a key and a value: trx_key, partition, offset,
     amount (double), event_time, reason; plus ``raw`` and ``timestamp``."""
     rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
@@ -50,7 +50,7 @@ def decode_trx(records: DataFrame) -> DataFrame:
         F.when(obj.isNotNull(), event_time).alias("event_time"),
         reason.alias("reason"),
         F.col("value").alias("raw"), "timestamp")
-    return distinct_records(decoded)
+    return distinct_records(decoded) if dedupe else decoded
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -35,15 +35,16 @@ def decode_text(records: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(records: DataFrame) -> DataFrame:
+def rejected_lines(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records that cannot be counted (null value), each once."""
-    return (distinct_records(records.where(F.col("value").isNull()))
-            .withColumn("reason", F.lit("null_value")))
+    nulls = records.where(F.col("value").isNull())
+    nulls = distinct_records(nulls) if dedupe else nulls
+    return nulls.withColumn("reason", F.lit("null_value"))
 
 
-def _line_tokens(records: DataFrame) -> DataFrame:
-    lines = distinct_records(records.where(F.col("value").isNotNull())
-                             .select("partition", "offset", "value"))
+def _line_tokens(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    lines = records.where(F.col("value").isNotNull()).select("partition", "offset", "value")
+    lines = distinct_records(lines) if dedupe else lines
     return lines.select("partition", "offset",
                         tokens(lower_text(utf8_text("value"))).alias("tokens"))
 
@@ -55,9 +56,9 @@ def tokenize_lines(records: DataFrame) -> DataFrame:
             .withColumn("pos", F.col("pos").cast("int")))
 
 
-def count_words(records: DataFrame) -> DataFrame:
+def count_words(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Occurrences of each lower-cased word, the empty word included."""
-    words = _line_tokens(records).select(F.explode("tokens").alias("word"))
+    words = _line_tokens(records, dedupe).select(F.explode("tokens").alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -55,3 +55,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/keyfold/{job}/{uuid.uuid4().hex}"
+
+
+def python_workers(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs with pandas state functions run keyfold code in Python workers.  On a
+    cluster the package is installed on the executors or shipped with
+    ``--py-files``; for a session on one machine, the folder holding the
+    package is added to the workers' ``PYTHONPATH`` (it applies to functions
+    created after this call).
+    """
+    import os
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])

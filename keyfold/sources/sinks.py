@@ -65,10 +65,12 @@ def write_upserts(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_upsert_table(spark: SparkSession, path: str, keys: list[str],
-                      schema: str | None = None) -> DataFrame:
+                      schema: str | None = None, version: list[str] | None = None) -> DataFrame:
     """Current rows of an upsert table: each key's latest version, deletes
     applied.  ``schema`` (DDL of the key and value columns, plus ``deleted``
-    where used) makes an empty table readable before the first batch."""
+    where used) makes an empty table readable before the first batch.  The
+    version is the micro-batch id, or the ``version`` columns where rows
+    carry their own log position."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(f"{schema}, batch_id bigint")
@@ -79,8 +81,9 @@ def read_upsert_table(spark: SparkSession, path: str, keys: list[str],
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in raw.columns if c not in keys and c != "batch_id"]
+    order = F.struct(*[F.col(c) for c in (version or ["batch_id"])])
     latest = (raw.groupBy(*keys)
-              .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+              .agg(F.max_by(F.struct(*values), order).alias("_v"))
               .select(*keys, *[F.col("_v")[c].alias(c) for c in values]))
     if "deleted" in values:
         latest = latest.where(~F.col("deleted")).drop("deleted")

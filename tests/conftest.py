@@ -4,14 +4,11 @@ folders of bundled tables (from TEST_DATA_DIR)."""
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from keyfold.session import build_session  # noqa: E402
+from keyfold.session import build_session
 
 
 def data_root() -> str:

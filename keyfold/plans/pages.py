@@ -76,10 +76,17 @@ def views_by_user(views: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views"), F.countDistinct("page").alias("pages")))
 
 
-def visitor_estimate(views: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """page, visitors (HyperLogLog++ estimate, well within 5%), views (exact)."""
+def visitor_estimate(views: DataFrame, lg_k: int = 14) -> DataFrame:
+    """page, visitors (HyperLogLog estimate, relative standard error about
+    0.8%, well within 5%), views (exact).
+
+    The sketches start small (a list of hashes) and grow with a page's
+    visitors, so the long tail of rarely seen pages costs little aggregation
+    memory; a hot page combines map-side like any aggregate.
+    """
     return (views.groupBy("page")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors"),
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0))
+                 .cast("double").alias("visitors"),
                  F.count(F.lit(1)).alias("views")))
 
 

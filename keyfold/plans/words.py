@@ -49,17 +49,24 @@ def _line_tokens(records: DataFrame, dedupe: bool = True) -> DataFrame:
                         tokens(lower_text(utf8_text("value"))).alias("tokens"))
 
 
+def _words(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    # explode_outer plus a null filter gives explode's rows; with a plain
+    # explode the optimizer adds a "non-empty array" filter that evaluates
+    # the whole tokenization a second time per line.
+    exploded = _line_tokens(records, dedupe).select(F.explode_outer("tokens").alias("word"))
+    return exploded.where(F.col("word").isNotNull())
+
+
 def tokenize_lines(records: DataFrame) -> DataFrame:
     """One row per token: partition, offset, pos (0-based), token."""
-    return (_line_tokens(records)
-            .select("partition", "offset", F.posexplode("tokens").alias("pos", "token"))
-            .withColumn("pos", F.col("pos").cast("int")))
+    exploded = _line_tokens(records).select(
+        "partition", "offset", F.posexplode_outer("tokens").alias("pos", "token"))
+    return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
 def count_words(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Occurrences of each lower-cased word, the empty word included."""
-    words = _line_tokens(records, dedupe).select(F.explode("tokens").alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return _words(records, dedupe).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_words_of(counts: DataFrame, n: int = 100) -> DataFrame:
@@ -73,15 +80,19 @@ def top_words_of(counts: DataFrame, n: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def distinct_word_estimate(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tokens beside the exact token total.
+def distinct_word_estimate(records: DataFrame, lg_k: int = 16, fanout: int = 256) -> DataFrame:
+    """HyperLogLog estimate of distinct tokens beside the exact token total.
 
-    ``rsd`` 0.005 keeps the estimate well within 2% of the exact number.  The
-    sketches merge map-side, so this is a single pass with no word shuffle.
+    ``lg_k`` 16 gives a relative standard error of about 0.4%, well within
+    2%.  The sketches merge as a tree: each task's sketch goes to one of
+    ``fanout`` merge groups (by task id), and only the ``fanout`` merged
+    sketches meet in the final task, so no single task receives one sketch
+    per input split.  Words themselves are never shuffled.
     """
-    words = _line_tokens(records).select(F.explode("tokens").alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
-                     F.count(F.lit(1)).alias("total_tokens"))
+    level1 = (_words(records).groupBy((F.spark_partition_id() % fanout).alias("_g"))
+              .agg(F.hll_sketch_agg("word", lg_k).alias("_s"), F.count(F.lit(1)).alias("_n")))
+    return level1.agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("distinct_words"),
+                      F.sum("_n").cast("bigint").alias("total_tokens"))
 
 
 def word_count_records(counts: DataFrame) -> DataFrame:

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when the text is not a JSON object."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """VARIANT of a JSON text, or null when the text is not a JSON object.
+
+    A valid JSON text is an object exactly when its first non-blank character
+    is ``{``; testing that is far cheaper than inspecting the parsed value.
+    Pass a column reference (not an expression) so the text is built once.
+    """
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
 
 
 def field(obj: Column, name: str) -> Column:

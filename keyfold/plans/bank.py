@@ -38,25 +38,30 @@ def decode_bank(records: DataFrame, dedupe: bool = True) -> DataFrame:
     amount (int), event_time, reason (null when accepted).  Fields failing
     their own check are null.  Also carries ``raw`` (the value bytes) and the
     record ``timestamp`` for quarantine and time filters."""
+    # Staged projections: each intermediate is a column computed once, where
+    # one nested expression would re-evaluate the parse in every branch.
     rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    obj = parse_object(utf8_text("value"))
-    amount_v, time_v = field(obj, "amount"), field(obj, "time")
-    amount_d = as_double(amount_v)
-    amount_d = F.when(F.isnan(amount_d), F.lit(0.0)).otherwise(amount_d)
-    in_range = (amount_d > F.lit(INT_MIN - 1.0)) & (amount_d < F.lit(INT_MAX + 1.0))
-    event_time = parse_instant(as_text(time_v))
+    rows = rows.select(utf8_text("key").alias("account"), "partition", "offset",
+                       F.col("value").alias("raw"), "timestamp", utf8_text("value").alias("_text"))
+    rows = rows.withColumn("_obj", parse_object(F.col("_text")))
+    rows = rows.withColumns({"_av": field(F.col("_obj"), "amount"), "_tv": field(F.col("_obj"), "time")})
+    rows = rows.withColumns({"_ad": as_double(F.col("_av")),
+                             "_et": parse_instant(as_text(F.col("_tv")))})
+    amount_d = F.when(F.isnan("_ad"), F.lit(0.0)).otherwise(F.col("_ad"))
+    rows = rows.withColumn("_ad", amount_d)
+    in_range = (F.col("_ad") > F.lit(INT_MIN - 1.0)) & (F.col("_ad") < F.lit(INT_MAX + 1.0))
+    obj, amount_v, time_v, event_time = F.col("_obj"), F.col("_av"), F.col("_tv"), F.col("_et")
     reason = (F.when(obj.isNull(), "bad_json")
               .when(amount_v.isNull(), "no_amount")
               .when(time_v.isNull(), "no_time")
               .when(event_time.isNull(), "bad_time")
               .when(~in_range, "amount_range"))
     decoded = rows.select(
-        utf8_text("key").alias("account"), "partition", "offset",
+        "account", "partition", "offset",
         F.when(obj.isNotNull() & amount_v.isNotNull() & in_range,
-               amount_d.cast("int")).alias("amount"),
+               F.col("_ad").cast("int")).alias("amount"),
         F.when(obj.isNotNull(), event_time).alias("event_time"),
-        reason.alias("reason"),
-        F.col("value").alias("raw"), "timestamp")
+        reason.alias("reason"), "raw", "timestamp")
     return distinct_records(decoded) if dedupe else decoded
 
 

@@ -38,19 +38,21 @@ MIN_DURATION_MS = 10
 def decode_views(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record: partition, offset, user_key, user_id, page,
     duration, ts, reason (``tombstone``, ``bad_json`` or null); plus ``raw``."""
-    obj = parse_object(utf8_text("value"))
+    # Staged projections, as in the bank decoder: each step is a column.
+    rows = records.select("partition", "offset", utf8_text("key").alias("user_key"),
+                          F.col("timestamp").alias("ts"), F.col("value").alias("raw"),
+                          utf8_text("value").alias("_text"))
+    rows = rows.withColumn("_obj", parse_object(F.col("_text")))
+    obj = F.col("_obj")
     ok = obj.isNotNull()
-    reason = (F.when(F.col("value").isNull(), "tombstone")
+    reason = (F.when(F.col("raw").isNull(), "tombstone")
               .when(~ok, "bad_json"))
-    decoded = records.select(
-        "partition", "offset",
-        utf8_text("key").alias("user_key"),
+    decoded = rows.select(
+        "partition", "offset", "user_key",
         F.when(ok, as_text(field(obj, "userId"))).alias("user_id"),
         F.when(ok, as_text(field(obj, "page"))).alias("page"),
         F.when(ok, F.coalesce(as_long(field(obj, "duration")), F.lit(0))).cast("bigint").alias("duration"),
-        F.col("timestamp").alias("ts"),
-        reason.alias("reason"),
-        F.col("value").alias("raw"))
+        "ts", reason.alias("reason"), "raw")
     return distinct_records(decoded) if dedupe else decoded
 
 

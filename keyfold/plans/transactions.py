@@ -33,23 +33,27 @@ STAT_COLUMNS = ["count", "sum", "avg", "max", "min"]
 def decode_trx(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record with a key and a value: trx_key, partition, offset,
     amount (double), event_time, reason; plus ``raw`` and ``timestamp``."""
+    # Staged projections, as in the bank decoder: each step is a column.
     rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    obj = parse_object(utf8_text("value"))
-    amount_v, time_v = field(obj, "amount"), field(obj, "time")
-    amount = as_double(amount_v)
+    rows = rows.select(utf8_text("key").alias("trx_key"), "partition", "offset",
+                       F.col("value").alias("raw"), "timestamp", utf8_text("value").alias("_text"))
+    rows = rows.withColumn("_obj", parse_object(F.col("_text")))
+    rows = rows.withColumns({"_av": field(F.col("_obj"), "amount"), "_tv": field(F.col("_obj"), "time")})
+    rows = rows.withColumns({"_a": as_double(F.col("_av")),
+                             "_et": parse_instant(as_text(F.col("_tv")))})
+    amount = F.col("_a")
     finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-    event_time = parse_instant(as_text(time_v))
+    obj, amount_v, time_v, event_time = F.col("_obj"), F.col("_av"), F.col("_tv"), F.col("_et")
     reason = (F.when(obj.isNull(), "bad_json")
               .when(amount_v.isNull(), "no_amount")
               .when(time_v.isNull(), "no_time")
               .when(event_time.isNull(), "bad_time")
               .when(~finite, "not_finite"))
     decoded = rows.select(
-        utf8_text("key").alias("trx_key"), "partition", "offset",
+        "trx_key", "partition", "offset",
         F.when(obj.isNotNull() & amount_v.isNotNull() & finite, amount).alias("amount"),
         F.when(obj.isNotNull(), event_time).alias("event_time"),
-        reason.alias("reason"),
-        F.col("value").alias("raw"), "timestamp")
+        reason.alias("reason"), "raw", "timestamp")
     return distinct_records(decoded) if dedupe else decoded
 
 

@@ -93,17 +93,21 @@ def running_aggregate(df: DataFrame, by: list[str], order: list[str],
     """
     chunk_col = chunk if chunk is not None else F.floor(F.col(order[0]) / F.lit(chunk_offsets))
     inputs = {f"_in_{name}": expr for name, (_, expr) in aggs.items()}
-    d = df.withColumns({**inputs, "_chunk": chunk_col})
     part = by + ["_chunk"]
+    d = df.withColumns({**inputs, "_chunk": chunk_col})
 
+    # One window node over one shuffle on (key, chunk) gives both the scan
+    # within the chunk and the chunk's totals (a whole-chunk frame of the
+    # same window spec); only the small totals table is shuffled again.
     frame_end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*part).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = d.withColumns({f"_loc_{name}": _OPS[op](F.col(f"_in_{name}")).over(local_w)
-                           for name, (op, _) in aggs.items()})
-
-    totals = d.groupBy(*part).agg(*[_OPS[op](F.col(f"_in_{name}")).alias(f"_tot_{name}")
-                                    for name, (op, _) in aggs.items()])
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    local_w = ordered.rowsBetween(Window.unboundedPreceding, frame_end)
+    chunk_w = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = d.withColumns({
+        **{f"_loc_{name}": _OPS[op](F.col(f"_in_{name}")).over(local_w) for name, (op, _) in aggs.items()},
+        **{f"_tot_{name}": _OPS[op](F.col(f"_in_{name}")).over(chunk_w) for name, (op, _) in aggs.items()},
+    })
+    totals = local.groupBy(*part).agg(*[F.first(f"_tot_{name}").alias(f"_tot_{name}") for name in aggs])
     carry_w = (Window.partitionBy(*by).orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     carries = totals.select(*[F.col(c).alias(f"_r_{c}") for c in part],
@@ -120,5 +124,6 @@ def running_aggregate(df: DataFrame, by: list[str], order: list[str],
             out[name] = F.greatest(loc, car)
         else:
             out[name] = F.least(loc, car)
-    drop = list(inputs) + ["_chunk"] + [f"_loc_{n}" for n in aggs] + [f"_car_{n}" for n in aggs]
+    drop = (list(inputs) + ["_chunk"] + [f"_loc_{n}" for n in aggs] + [f"_tot_{n}" for n in aggs]
+            + [f"_car_{n}" for n in aggs])
     return joined.withColumns(out).drop(*drop)

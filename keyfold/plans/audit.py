@@ -9,6 +9,8 @@
 * ``key_skew`` lists the heaviest keys of each topic with their share, to
   plan salting and trigger sizes for hot keys.  The top-k is a window limit,
   which Spark applies per task before the shuffle.
+* ``reject_summary`` counts the records each decoder sets aside, per topic
+  and reason.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.aggregates import running_aggregate
 from ..sources.topics import ENVELOPE_COLUMNS, TOPICS, read_topic, read_topics, topic_path
+from . import bank, colors, pages, transactions, words
 
 
 def merge_new_records(existing: DataFrame | None, incoming: DataFrame,
@@ -85,6 +88,36 @@ def key_skew(all_records: DataFrame, top: int = 10) -> DataFrame:
                     (F.col("records") / F.col("_all")).alias("share")))
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """table, reason, records, share: records each decoder sets aside, per
+    topic and reason; share is of the topic's distinct records.  A report
+    for watching input quality across all topics in one pass per topic."""
+    def read(t):
+        return read_topic(spark, topic_path(data_dir, t))
+
+    rejects = [
+        bank.decode_bank(read("bank_transactions")).where(F.col("reason").isNotNull())
+        .select(F.lit("bank_transactions").alias("table"), "reason"),
+        transactions.decode_trx(read("trx_events")).where(F.col("reason").isNotNull())
+        .select(F.lit("trx_events").alias("table"), "reason"),
+        pages.decode_views(read("page_views")).where(F.col("reason").isNotNull())
+        .select(F.lit("page_views").alias("table"), "reason"),
+        words.rejected_lines(read("text_lines")).select(F.lit("text_lines").alias("table"), "reason"),
+        colors.parse_votes(read("color_votes")).where(F.col("status") == "rejected")
+        .select(F.lit("color_votes").alias("table"), F.lit("bad_vote").alias("reason")),
+        pages.decode_count_updates(read("count_updates")).where(F.col("status") == "rejected")
+        .select(F.lit("count_updates").alias("table"), F.lit("bad_count").alias("reason")),
+    ]
+    counted = rejects[0]
+    for more in rejects[1:]:
+        counted = counted.unionByName(more)
+    counted = counted.groupBy("table", "reason").agg(F.count(F.lit(1)).alias("records"))
+    sizes = (distinct_topic_records(read_topics(spark, data_dir).select("table", "partition", "offset"))
+             .groupBy("table").agg(F.count(F.lit(1)).alias("_all")))
+    return (counted.join(sizes, "table")
+            .select("table", "reason", "records", (F.col("records") / F.col("_all")).alias("share")))
+
+
 # --- queries over a data folder -------------------------------------------
 
 def topic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

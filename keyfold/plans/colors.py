@@ -20,7 +20,7 @@ colour is processed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codecs import long_to_bytes, text_to_bytes
@@ -177,6 +177,12 @@ def favorite_color_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return color_changelog(kept_votes(_votes(spark, data_dir)))
 
 
+def favorite_color_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """key, value records of the colour counts: colour bytes and the count
+    as 8 big-endian bytes, as the application publishes them."""
+    return color_count_records(count_colors(kept_votes(_votes(spark, data_dir))))
+
+
 def user_color_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """partition, offset, user, color of every kept vote."""
     return kept_votes(_votes(spark, data_dir))
@@ -207,11 +213,6 @@ def run_favorite_color(spark: SparkSession, source: str, out_dir: str,
     publish_topic(color_count_records(spark.read.parquet(f"{out_dir}/counts")), f"{out_dir}/topic")
 
 
-def allowed_filter(allowed: tuple[str, ...]) -> Column:
-    """The allow-list as a predicate on a ``color`` column."""
-    return F.col("color").isin(*allowed)
-
-
 # Oracle in DuckDB SQL: colour counts from the raw votes.
 FAVORITE_COLOR_SQL = r"""
 WITH rec AS (

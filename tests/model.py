@@ -615,3 +615,32 @@ def key_skew_report(d):
         for i, (k, n) in enumerate(top):
             out.append({"table": t, "rank": i + 1, "key": k, "records": n, "share": n / len(recs)})
     return out
+
+
+def favorite_color_topic(d):
+    return [{"key": r["color"].encode("utf-8"), "value": r["count"].to_bytes(8, "big", signed=True)}
+            for r in favorite_color(d)]
+
+
+def reject_summary(d):
+    counts = defaultdict(int)
+    for r in decode_bank(d):
+        if r["reason"]:
+            counts[("bank_transactions", r["reason"])] += 1
+    for r in decode_trx(d):
+        if r["reason"]:
+            counts[("trx_events", r["reason"])] += 1
+    for r in decode_views(d):
+        if r["reason"]:
+            counts[("page_views", r["reason"])] += 1
+    for r in distinct(load(d, "text_lines")):
+        if r["value"] is None:
+            counts[("text_lines", "null_value")] += 1
+    for r in distinct(load(d, "color_votes")):
+        if parse_vote(r["value"], ("green", "red", "yellow"))[0] == "rejected":
+            counts[("color_votes", "bad_vote")] += 1
+    for r in distinct(load(d, "count_updates")):
+        if r["key"] is not None and r["value"] is not None and len(r["value"]) != 8:
+            counts[("count_updates", "bad_count")] += 1
+    sizes = {t: len(distinct(load(d, t))) for t in TOPICS}
+    return [{"table": t, "reason": why, "records": n, "share": n / sizes[t]} for (t, why), n in counts.items()]

@@ -8,6 +8,7 @@ import re
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,11 +53,11 @@ def test_fold_final_on_hand_built_rows(spark):
 def test_fold_stream_keeps_state_across_batches(spark, odd_dir):
     python_workers(spark)
     src = tempfile.mkdtemp(prefix="keyfold-src-")
-    t = __import__("pyarrow.parquet").parquet.read_table(os.path.join(odd_dir, "trx_events.parquet"))
+    t = pq.read_table(os.path.join(odd_dir, "trx_events.parquet"))
     t = t.sort_by([("offset", "ascending"), ("partition", "ascending")])
     half = t.num_rows // 2
     for i, piece in enumerate([t.slice(0, half), t.slice(half)]):
-        __import__("pyarrow.parquet").parquet.write_table(piece, os.path.join(src, f"part-{i}.parquet"))
+        pq.write_table(piece, os.path.join(src, f"part-{i}.parquet"))
     records = read_topic_stream(spark, src, max_files_per_trigger=1).dropDuplicates(["partition", "offset"])
     counted = fold_by_key_stream(records.select(F.col("key").cast("string").alias("k"), "offset", "partition"),
                                  "k", ["offset", "partition"], {"n": 0},

@@ -75,7 +75,7 @@ def test_favorite_color_fixture(spark):
         ("red", 1), ("red", 2)]
 
 
-def test_reference_colour_example(spark):
+def test_documented_colour_example(spark):
     recs = topic(spark, seq(["stephane,blue", "john,green", "stephane,red", "alice,red"]))
     code = {r.color: r["count"] for r in
             colors.count_colors(colors.kept_votes(colors.parse_votes(recs))).collect()}

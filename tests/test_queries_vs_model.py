@@ -55,6 +55,8 @@ EXACT = {
     "topic_partition_summary": (audit.topic_partition_summary, model.topic_partition_summary,
                                 ["table", "partition"]),
     "key_skew_report": (audit.key_skew_report, model.key_skew_report, ["table", "rank"]),
+    "favorite_color_topic": (colors.favorite_color_topic, model.favorite_color_topic, ["key"]),
+    "reject_summary": (audit.reject_summary, model.reject_summary, ["table", "reason"]),
 }
 
 
@@ -106,10 +108,10 @@ def assert_same(got, want, keys):
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_query_matches_model(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    query, reference, keys = EXACT[name]
+    query, brute_force, keys = EXACT[name]
     df = query(spark, data_dir)
     got = plain_rows(df)
-    want = reference(data_dir)
+    want = brute_force(data_dir)
     assert set(got[0]) == set(want[0]) if got and want else True
     assert_same(got, want, keys)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -32,8 +33,8 @@ STREAMS = {
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_stream_equals_batch(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    query, reference, keys = STREAMS[name]
-    assert_same(plain_rows(query(spark, data_dir)), reference(data_dir), keys)
+    query, brute_force, keys = STREAMS[name]
+    assert_same(plain_rows(query(spark, data_dir)), brute_force(data_dir), keys)
 
 
 def test_tumbling_stream_keeps_recent_windows(spark, sf_small):
@@ -55,7 +56,7 @@ def split_topic(src_dir: str, table: str, pieces: int, redeliver: int = 5) -> li
     t = t.sort_by([("offset", "ascending"), ("partition", "ascending")])
     step = -(-t.num_rows // pieces)
     chunks = [t.slice(i * step, step) for i in range(pieces)]
-    chunks[-1] = __import__("pyarrow").concat_tables([chunks[-1], chunks[0].slice(0, redeliver)])
+    chunks[-1] = pa.concat_tables([chunks[-1], chunks[0].slice(0, redeliver)])
     out = tempfile.mkdtemp(prefix="keyfold-files-")
     paths = []
     for i, chunk in enumerate(chunks):

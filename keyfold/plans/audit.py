@@ -138,3 +138,47 @@ def ingest_all(spark: SparkSession, data_dir: str, tables_dir: str,
                topics: tuple[str, ...] = TOPICS) -> dict[str, int]:
     """Ingest every topic of a data folder into one table per topic."""
     return {t: ingest_topic(spark, topic_path(data_dir, t), f"{tables_dir}/{t}") for t in topics}
+
+
+# Oracle in DuckDB SQL: the seven topics' records, each once.
+_ALL_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", key, value, partition, \"offset\", \"timestamp\" FROM {t}" for t in TOPICS)
+
+TOPIC_DEDUPE_SQL = f"""
+SELECT DISTINCT ON ("table", partition, "offset") "table", key, value, partition, "offset", "timestamp"
+FROM ({_ALL_RECORDS_SQL})
+"""
+
+# Oracle in DuckDB SQL: the audit of each topic partition.
+TOPIC_PARTITION_SUMMARY_SQL = f"""
+WITH allrows AS ({_ALL_RECORDS_SQL}),
+rec AS (
+  SELECT "table", partition, "offset", count(*) AS copies, bool_or(key IS NULL) AS null_key,
+         bool_or(value IS NULL) AS tombstone, min("timestamp") AS ts
+  FROM allrows GROUP BY 1, 2, 3
+), scan AS (
+  SELECT *, max(ts) OVER (PARTITION BY "table", partition ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM rec
+)
+SELECT "table", partition, count(*) AS records, sum(copies - 1) AS redelivered,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE null_key) AS null_keys, count(*) FILTER (WHERE tombstone) AS tombstones,
+       min(ts) AS min_ts, max(ts) AS max_ts, count(*) FILTER (WHERE ts < prev) AS late
+FROM scan GROUP BY 1, 2
+"""
+
+# Oracle in DuckDB SQL: the ten heaviest keys of each topic.
+KEY_SKEW_REPORT_SQL = f"""
+WITH rec AS (
+  SELECT DISTINCT ON ("table", partition, "offset") "table", key FROM ({_ALL_RECORDS_SQL})
+), per_key AS (
+  SELECT "table", key, count(*) AS records FROM rec GROUP BY 1, 2
+), totals AS (
+  SELECT "table", sum(records) AS total FROM per_key GROUP BY 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "table" ORDER BY records DESC, key) AS rank
+  FROM per_key WHERE key IS NOT NULL
+)
+SELECT r."table", CAST(rank AS INTEGER) AS rank, key, records, records / total AS share
+FROM ranked r JOIN totals t ON r."table" = t."table" WHERE rank <= 10
+"""

@@ -193,36 +193,83 @@ def run_bank_balance(spark: SparkSession, source: str, out_dir: str) -> None:
                   f"{out_dir}/changelog")
 
 
-# Oracle in DuckDB SQL: balances over accepted records.  JSON is read with
-# DuckDB's json functions; the lenient coercions are spelled out per type.
-BANK_BALANCE_SQL = r"""
+# Oracle in DuckDB SQL: the accepted bank records (account, partition,
+# offset, ts, amount, ms), read with DuckDB's json functions; the lenient
+# coercions are spelled out per JSON type.
+BANK_ACCEPTED_SQL = r"""
 WITH rec AS (
-  SELECT DISTINCT ON (partition, "offset") decode(key) AS account, decode(value) AS v
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp" AS ts,
+         decode(key) AS account, decode(value) AS v
   FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL
 ), obj AS (
-  SELECT account, v FROM rec WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+  SELECT * FROM rec WHERE json_valid(v) AND json_type(v) = 'OBJECT'
 ), f AS (
-  SELECT account,
+  SELECT partition, "offset", ts, account,
          json_type(v, '$.amount') AS atype, json_extract(v, '$.amount') AS a,
          json_extract_string(v, '$.time') AS t, json_type(v, '$.time') AS tt
   FROM obj
 ), amt AS (
-  SELECT account, t,
-         CASE atype WHEN 'UBIGINT' THEN TRY_CAST(a AS DOUBLE) WHEN 'BIGINT' THEN TRY_CAST(a AS DOUBLE)
-                 WHEN 'DOUBLE' THEN TRY_CAST(a AS DOUBLE)
-                 WHEN 'BOOLEAN' THEN CASE WHEN CAST(a AS VARCHAR) = 'true' THEN 1.0 ELSE 0.0 END
-                 WHEN 'VARCHAR' THEN coalesce(TRY_CAST(trim(json_extract_string(a, '$')) AS DOUBLE), 0.0)
-                 ELSE 0.0 END AS d
+  SELECT partition, "offset", ts, account, t,
+         CASE WHEN atype IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(a AS DOUBLE)
+              WHEN atype = 'BOOLEAN' THEN CASE WHEN CAST(a AS VARCHAR) = 'true' THEN 1.0 ELSE 0.0 END
+              WHEN atype = 'VARCHAR' THEN coalesce(TRY_CAST(trim(json_extract_string(a, '$')) AS DOUBLE), 0.0)
+              ELSE 0.0 END AS d
   FROM f
-  WHERE atype IS NOT NULL AND tt IS NOT NULL AND tt = 'VARCHAR'
+  WHERE atype IS NOT NULL AND tt = 'VARCHAR'
     AND regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$')
     AND TRY_CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ) IS NOT NULL
 ), ok AS (
-  SELECT account, CAST(trunc(CASE WHEN isnan(d) THEN 0.0 ELSE d END) AS BIGINT) AS amount,
-         epoch_us(CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ)) // 1000 AS ms
+  SELECT account, partition, "offset", ts,
+         CAST(trunc(CASE WHEN isnan(d) THEN 0.0 ELSE d END) AS BIGINT) AS amount,
+         CAST(floor(epoch_us(CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ)) / 1000.0) AS BIGINT) AS ms
   FROM amt WHERE isnan(d) OR (d > -2147483649.0 AND d < 2147483648.0)
 )
+"""
+
+# Oracle in DuckDB SQL: balance per account.
+BANK_BALANCE_SQL = BANK_ACCEPTED_SQL + """
+SELECT account, count(*) AS count, sum(amount) AS balance,
+       make_timestamptz(greatest(max(ms), 0) * 1000) AS time
+FROM ok GROUP BY account
+"""
+
+# Oracle in DuckDB SQL: balances over records stamped at or before the cutoff.
+BANK_BALANCE_AS_OF_SQL = BANK_ACCEPTED_SQL + """
 SELECT account, count(*) AS count, sum(amount) AS balance,
        make_timestamptz(greatest(max(ms), 0) * 1000) AS time
+FROM ok WHERE ts <= TIMESTAMPTZ '2026-03-15 00:00:00+00' GROUP BY account
+"""
+
+# Oracle in DuckDB SQL: balances wrapped to 32-bit two's complement.
+BANK_BALANCE_INT32_SQL = BANK_ACCEPTED_SQL + """
+SELECT account, count(*) AS count,
+       CAST((((sum(amount) + 2147483648) % 4294967296) + 4294967296) % 4294967296 - 2147483648 AS INTEGER)
+         AS balance,
+       make_timestamptz(greatest(max(ms), 0) * 1000) AS time
 FROM ok GROUP BY account
 """
+
+# Oracle in DuckDB SQL: the running balance after every accepted record.
+BANK_BALANCE_CHANGELOG_SQL = BANK_ACCEPTED_SQL + """
+SELECT account, partition, "offset", count(*) OVER w AS count, sum(amount) OVER w AS balance,
+       make_timestamptz(greatest(max(ms) OVER w, 0) * 1000) AS time
+FROM ok
+WINDOW w AS (PARTITION BY account ORDER BY "offset", partition
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# Oracle in DuckDB SQL: count and net amount per account and UTC day.
+BANK_BALANCE_DAILY_SQL = BANK_ACCEPTED_SQL + """
+SELECT account, DATE '1970-01-01' + CAST(floor(ms / 86400000.0) AS INTEGER) AS day,
+       count(*) AS count, sum(amount) AS net
+FROM ok GROUP BY 1, 2
+"""
+
+# Oracle in DuckDB SQL: records whose time is before an earlier record's.
+BANK_LATE_RECORDS_SQL = BANK_ACCEPTED_SQL + """
+SELECT account, partition, "offset", make_timestamptz(ms * 1000) AS event_time, prev - ms AS lag_ms
+FROM (SELECT *, max(ms) OVER (PARTITION BY account ORDER BY "offset", partition
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM ok)
+WHERE ms < prev
+"""

@@ -213,21 +213,87 @@ def run_favorite_color(spark: SparkSession, source: str, out_dir: str,
     publish_topic(color_count_records(spark.read.parquet(f"{out_dir}/counts")), f"{out_dir}/topic")
 
 
-# Oracle in DuckDB SQL: colour counts from the raw votes.
-FAVORITE_COLOR_SQL = r"""
+# Oracle in DuckDB SQL: kept votes (partition, offset, user, color, ts)
+# before the allow-list, and then with the default allow-list.
+VOTES_SQL = r"""
 WITH rec AS (
-  SELECT DISTINCT ON (partition, "offset") partition, "offset", decode(value) AS v
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp" AS ts, decode(value) AS v
   FROM color_votes WHERE value IS NOT NULL
 ), parsed AS (
-  SELECT partition, "offset", string_split(regexp_replace(v, ',+$', ''), ',') AS f
+  SELECT partition, "offset", ts, string_split(regexp_replace(v, ',+$', ''), ',') AS f
   FROM rec WHERE contains(v, ',')
-), kept AS (
-  SELECT partition, "offset", f[1] AS "user", f[2] AS color FROM parsed
-  WHERE len(f) >= 2 AND f[2] IN ('green', 'red', 'yellow')
-), cur AS (
+), votes AS (
+  SELECT partition, "offset", ts, f[1] AS "user", f[2] AS color FROM parsed WHERE len(f) >= 2
+)
+"""
+
+
+def _kept_sql(colors: tuple[str, ...], cutoff: str | None = None) -> str:
+    allowed = ", ".join(f"'{c}'" for c in colors)
+    when = f" AND ts <= TIMESTAMPTZ '{cutoff}'" if cutoff else ""
+    return VOTES_SQL + f""", kept AS (
+  SELECT partition, "offset", "user", color FROM votes WHERE color IN ({allowed}){when}
+)
+"""
+
+
+_COUNT_KEPT_SQL = """, cur AS (
   SELECT "user", arg_max(color, ("offset", partition)) AS color FROM kept GROUP BY "user"
 )
 SELECT c.color, count(cur."user") AS count
 FROM (SELECT DISTINCT color FROM kept) c LEFT JOIN cur ON cur.color = c.color
 GROUP BY c.color
 """
+
+# Oracle in DuckDB SQL: users per current colour, allow-list green, red, yellow.
+FAVORITE_COLOR_SQL = _kept_sql(ALLOWED_COLORS).rstrip() + _COUNT_KEPT_SQL
+
+# Oracle in DuckDB SQL: users per current colour, allow-list green, red, blue.
+FAVORITE_COLOR_DOCUMENTED_SQL = _kept_sql(DOCUMENTED_COLORS).rstrip() + _COUNT_KEPT_SQL
+
+# Oracle in DuckDB SQL: users per colour over records stamped by the cutoff.
+FAVORITE_COLOR_AS_OF_SQL = _kept_sql(ALLOWED_COLORS, "2026-03-15 00:00:00+00").rstrip() + _COUNT_KEPT_SQL
+
+# Oracle in DuckDB SQL: the kept votes as the user-to-colour topic.
+USER_COLOR_TOPIC_SQL = _kept_sql(ALLOWED_COLORS) + """
+SELECT partition, "offset", "user", color FROM kept
+"""
+
+# Oracle in DuckDB SQL: every colour-count update in log order.
+FAVORITE_COLOR_CHANGELOG_SQL = _kept_sql(ALLOWED_COLORS).rstrip() + """, moves AS (
+  SELECT *, lag(color) OVER (PARTITION BY "user" ORDER BY "offset", partition) AS previous FROM kept
+), deltas AS (
+  SELECT partition, "offset", 0 AS step, previous AS color, -1 AS delta FROM moves WHERE previous IS NOT NULL
+  UNION ALL
+  SELECT partition, "offset", 1 AS step, color, 1 AS delta FROM moves
+)
+SELECT partition, "offset", step, color,
+       sum(delta) OVER (PARTITION BY color ORDER BY "offset", partition, step
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM deltas
+"""
+
+# Oracle in DuckDB SQL: the compacted user-to-colour topic, latest per user.
+USER_TABLE_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT ON (partition, "offset") decode(key) AS "user", decode(value) AS color, partition, "offset"
+  FROM user_colors WHERE key IS NOT NULL
+), last AS (
+  SELECT "user", max(("offset", partition)) AS pos FROM rec GROUP BY "user"
+), cur AS (
+  SELECT r.* FROM rec r JOIN last l ON r."user" = l."user" AND ("offset", partition) = l.pos
+  WHERE r.color IS NOT NULL
+)
+"""
+
+# Oracle in DuckDB SQL: each user's current colour.
+LATEST_USER_COLOR_SQL = USER_TABLE_SQL + """
+SELECT "user", color, partition, "offset" FROM cur
+"""
+
+# Oracle in DuckDB SQL: users per current colour of the compacted topic.
+COLOR_COUNT_FROM_TABLE_SQL = USER_TABLE_SQL + """
+SELECT c.color, count(cur."user") AS count
+FROM (SELECT DISTINCT color FROM rec WHERE color IS NOT NULL) c LEFT JOIN cur ON cur.color = c.color
+GROUP BY c.color
+"""

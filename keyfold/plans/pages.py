@@ -209,18 +209,53 @@ def run_page_count_table(spark: SparkSession, source: str, out_dir: str) -> None
     write_table(latest_counts(updates), f"{out_dir}/table")
 
 
-# Oracle in DuckDB SQL: qualifying views per page.
-PAGE_VIEW_COUNTS_SQL = r"""
+# Oracle in DuckDB SQL: every page-view record once with its decoded fields
+# (partition, offset, ts, user_id, page, duration, ok), then the qualifying
+# views.
+PAGE_VIEWS_SQL = r"""
 WITH rec AS (
-  SELECT DISTINCT ON (partition, "offset") decode(value) AS v FROM page_views WHERE value IS NOT NULL
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp" AS ts,
+         decode(value) AS v FROM page_views
 ), obj AS (
-  SELECT v FROM rec WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+  SELECT partition, "offset", ts, v, (v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT') AS ok
+  FROM rec
+), dec AS (
+  SELECT partition, "offset", ts, ok,
+         CASE WHEN ok THEN json_extract_string(v, '$.userId') END AS user_id,
+         CASE WHEN ok THEN json_extract_string(v, '$.page') END AS page,
+         CASE WHEN ok THEN coalesce(CAST(trunc(TRY_CAST(json_extract_string(v, '$.duration') AS DOUBLE)) AS BIGINT), 0)
+         END AS duration
+  FROM obj
+), views AS (
+  SELECT * FROM dec WHERE ok AND duration > 10 AND page IS NOT NULL
 )
-SELECT json_extract_string(v, '$.page') AS page, count(*) AS count
-FROM obj
-WHERE json_extract_string(v, '$.page') IS NOT NULL
-  AND coalesce(TRY_CAST(json_extract(v, '$.duration') AS BIGINT), 0) > 10
-GROUP BY 1
+"""
+
+# Oracle in DuckDB SQL: qualifying views per page.
+PAGE_VIEW_COUNTS_SQL = PAGE_VIEWS_SQL + """
+SELECT page, count(*) AS count FROM views GROUP BY page
+"""
+
+# Oracle in DuckDB SQL: qualifying views and distinct pages per user.
+PAGE_VIEWS_BY_USER_SQL = PAGE_VIEWS_SQL + """
+SELECT user_id, count(*) AS views, count(DISTINCT page) AS pages
+FROM views WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+# Oracle in DuckDB SQL: qualifying views per page and 60-second window.
+PAGE_VIEWS_TUMBLING_SQL = PAGE_VIEWS_SQL + """
+SELECT page, make_timestamptz(w * 60000000) AS window_start, make_timestamptz((w + 1) * 60000000) AS window_end,
+       count(*) AS count
+FROM (SELECT page, CAST(floor(epoch_us(ts) / 60000000.0) AS BIGINT) AS w FROM views)
+GROUP BY page, w
+"""
+
+# Oracle in DuckDB SQL: the running count per page after each qualifying view.
+PAGE_COUNT_CHANGELOG_SQL = PAGE_VIEWS_SQL + """
+SELECT partition, "offset", page,
+       count(*) OVER (PARTITION BY page ORDER BY "offset", partition
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM views
 """
 
 # Oracle in DuckDB SQL: latest count per page from the changelog topic.
@@ -231,8 +266,8 @@ WITH rec AS (
 ), valid AS (
   SELECT * FROM rec WHERE value IS NULL OR octet_length(value) = 8
 ), last AS (
-  SELECT page, arg_max(value, ("offset", partition)) AS value,
-         bool_or(true) AS seen, max(("offset", partition)) AS pos
+  SELECT page, arg_max(value, ("offset", partition)) AS value, bool_or(value IS NULL) AS any_delete,
+         max(("offset", partition)) AS pos
   FROM valid GROUP BY page
 )
 SELECT l.page, CAST(CAST(('0x' || hex(v.value)) AS UBIGINT) AS BIGINT) AS count

@@ -169,3 +169,69 @@ def run_transaction_stats(spark: SparkSession, source: str, out_dir: str) -> Non
     clean = spark.read.parquet(f"{out_dir}/decoded")
     write_table(statistics(clean), f"{out_dir}/statistics")
     publish_topic(statistics_records(spark.read.parquet(f"{out_dir}/statistics")), f"{out_dir}/topic")
+
+
+# Oracle in DuckDB SQL: the accepted transaction records (trx_key,
+# partition, offset, amount, ms).
+TRX_ACCEPTED_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", decode(key) AS trx_key, decode(value) AS v
+  FROM trx_events WHERE key IS NOT NULL AND value IS NOT NULL
+), obj AS (
+  SELECT * FROM rec WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+), f AS (
+  SELECT partition, "offset", trx_key,
+         json_type(v, '$.amount') AS atype, json_extract(v, '$.amount') AS a,
+         json_extract_string(v, '$.time') AS t, json_type(v, '$.time') AS tt
+  FROM obj
+), amt AS (
+  SELECT partition, "offset", trx_key, t,
+         CASE WHEN atype IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(a AS DOUBLE)
+              WHEN atype = 'BOOLEAN' THEN CASE WHEN CAST(a AS VARCHAR) = 'true' THEN 1.0 ELSE 0.0 END
+              WHEN atype = 'VARCHAR' THEN coalesce(TRY_CAST(trim(json_extract_string(a, '$')) AS DOUBLE), 0.0)
+              ELSE 0.0 END AS amount
+  FROM f
+  WHERE atype IS NOT NULL AND tt = 'VARCHAR'
+    AND regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$')
+    AND TRY_CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ) IS NOT NULL
+), ok AS (
+  SELECT trx_key, partition, "offset", amount,
+         CAST(floor(epoch_us(CAST(replace(t, 'Z', '+00:00') AS TIMESTAMPTZ)) / 1000.0) AS BIGINT) AS ms
+  FROM amt WHERE NOT isnan(amount) AND NOT isinf(amount)
+)
+"""
+
+# Oracle in DuckDB SQL: statistics per key with 0.0-seeded max and min.
+TRANSACTION_STATS_SQL = TRX_ACCEPTED_SQL + """
+SELECT trx_key, count(*) AS count, sum(amount) AS sum, sum(amount) / count(*) AS avg,
+       greatest(max(amount), 0.0) AS max, least(min(amount), 0.0) AS min,
+       make_timestamptz(greatest(max(ms), 0) * 1000) AS time
+FROM ok GROUP BY trx_key
+"""
+
+# Oracle in DuckDB SQL: statistics per key with the true extrema.
+TRANSACTION_STATS_TRUE_EXTREMA_SQL = TRX_ACCEPTED_SQL + """
+SELECT trx_key, count(*) AS count, sum(amount) AS sum, sum(amount) / count(*) AS avg,
+       max(amount) AS max, min(amount) AS min,
+       make_timestamptz(greatest(max(ms), 0) * 1000) AS time
+FROM ok GROUP BY trx_key
+"""
+
+# Oracle in DuckDB SQL: running statistics after every accepted record.
+TRANSACTION_STATS_CHANGELOG_SQL = TRX_ACCEPTED_SQL + """
+SELECT trx_key, partition, "offset", count(*) OVER w AS count, sum(amount) OVER w AS sum,
+       sum(amount) OVER w / count(*) OVER w AS avg,
+       greatest(max(amount) OVER w, 0.0) AS max, least(min(amount) OVER w, 0.0) AS min,
+       make_timestamptz(greatest(max(ms) OVER w, 0) * 1000) AS time
+FROM ok
+WINDOW w AS (PARTITION BY trx_key ORDER BY "offset", partition
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# Oracle in DuckDB SQL: statistics per key and UTC hour of the event time.
+TRANSACTION_STATS_HOURLY_SQL = TRX_ACCEPTED_SQL + """
+SELECT trx_key, make_timestamptz(CAST(floor(ms / 3600000.0) AS BIGINT) * 3600000 * 1000) AS window_start,
+       count(*) AS count, sum(amount) AS sum, sum(amount) / count(*) AS avg,
+       greatest(max(amount), 0.0) AS max, least(min(amount), 0.0) AS min
+FROM ok GROUP BY 1, 2
+"""

@@ -148,26 +148,45 @@ def run_word_count(spark: SparkSession, source: str, out_dir: str) -> None:
     publish_topic(word_count_records(counts), f"{out_dir}/topic")
 
 
-# Oracle in DuckDB SQL: word counts straight from the bytes.  Non-ASCII bytes
-# are separators, except the two characters whose lower case is ASCII
-# (U+0130 gives 'i' and a combining dot, which separates; U+212A KELVIN
-# SIGN gives 'k').
-WORD_COUNT_SQL = r"""
+# Oracle in DuckDB SQL: the tokens of every line (partition, offset,
+# tokens), straight from the bytes.  Non-ASCII bytes are separators, except
+# the two characters whose lower case is ASCII (U+0130 gives 'i' and a
+# combining dot, which separates; U+212A KELVIN SIGN gives 'k').
+LINE_TOKENS_SQL = r"""
 WITH rec AS (
-  SELECT DISTINCT ON (partition, "offset") value FROM text_lines
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", value FROM text_lines
   WHERE value IS NOT NULL
 ), txt AS (
-  SELECT lower(regexp_replace(regexp_replace(regexp_replace(
+  SELECT partition, "offset",
+         lower(regexp_replace(regexp_replace(regexp_replace(
            replace(replace(CAST(value AS VARCHAR), '\xC4\xB0', 'i '), '\xE2\x84\xAA', 'k'),
            '\\x[0-9A-F][0-9A-F]', ' ', 'g'), '\\', ' ', 'g'), '[\x00-\x1F]', ' ', 'g')) AS t,
          octet_length(value) AS n
   FROM rec
 ), tok AS (
-  SELECT CASE WHEN n = 0 THEN ['']
+  SELECT partition, "offset",
+         CASE WHEN n = 0 THEN ['']
               WHEN NOT regexp_matches(t, '[A-Za-z0-9_]') THEN []::VARCHAR[]
               ELSE string_split_regex(regexp_replace(t, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]+')
          END AS tokens
   FROM txt
 )
+"""
+
+# Oracle in DuckDB SQL: occurrences of each word.
+WORD_COUNT_SQL = LINE_TOKENS_SQL + """
 SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM tok) GROUP BY word
 """
+
+# Oracle in DuckDB SQL: one row per token with its position.
+TOKENIZE_LINES_SQL = LINE_TOKENS_SQL + """
+SELECT partition, "offset", CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS token
+FROM (SELECT partition, "offset", tokens, unnest(range(1, len(tokens) + 1)) AS i FROM tok)
+"""
+
+# Oracle in DuckDB SQL: the hundred most frequent words.
+TOP_WORDS_SQL = LINE_TOKENS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM (SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM tok) GROUP BY word)
+ORDER BY count DESC, word LIMIT 100
+"""

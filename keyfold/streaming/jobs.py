@@ -211,17 +211,20 @@ def start_favorite_color(spark: SparkSession, source: str | None, out_dir: str,
                          dedupe: bool = True, allowed: tuple[str, ...] = colors.ALLOWED_COLORS,
                          trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Colour counts upserted into ``out_dir/counts``, moved users retracted
-    from their old colour; rejected votes to ``out_dir/rejects``.
+    from their old colour; kept votes appended to the re-keyed user-to-colour
+    topic ``out_dir/user_colors``; rejected votes to ``out_dir/rejects``.
 
     Micro-batches must arrive in log order; within one, each user's votes are
     ordered by (offset, partition).
     """
     python_workers(spark)
     votes = colors.parse_votes(_source(spark, source, kafka, max_files_per_trigger), allowed, dedupe)
-    moves = colors.kept_votes(votes).groupBy("user").applyInPandasWithState(
+    kept = colors.kept_votes(votes)
+    moves = kept.groupBy("user").applyInPandasWithState(
         color_moves, MOVES_SCHEMA, COLOR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     counts = moves.groupBy("color").agg(F.sum("delta").alias("count"))
     return [_upsert(counts, out_dir, "counts", trigger),
+            _append(colors.user_color_records(kept), out_dir, "user_colors", trigger),
             _append(colors.rejected_votes(votes), out_dir, "rejects", trigger)]
 
 

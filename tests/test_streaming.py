@@ -110,6 +110,15 @@ def test_favorite_color_resumes_with_retractions(spark, odd_dir):
     assert_same(rows, model.favorite_color(odd_dir), ["color"])
 
 
+def test_favorite_color_stream_publishes_user_colors(spark, odd_dir):
+    paths = split_topic(odd_dir, "color_votes", 3)
+    topic = staged_run(spark, jobs.start_favorite_color, paths,
+                       lambda out: spark.read.parquet(f"{out}/user_colors"))
+    got = [{"partition": r.partition, "offset": r.offset, "user": bytes(r.key).decode(), "color": bytes(r.value).decode()}
+           for r in topic.collect()]
+    assert_same(got, model.user_color_topic(odd_dir), ["partition", "offset"])
+
+
 def test_transaction_changelog_resumes_without_repeats(spark, odd_dir):
     paths = split_topic(odd_dir, "trx_events", 3)
     got = staged_run(spark, jobs.start_transaction_changelog, paths,

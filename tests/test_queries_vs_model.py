@@ -147,3 +147,14 @@ def test_transaction_amount_quantiles(spark, request, folder):
         ranks = [i + 1 for i, a in enumerate(amounts) if a == got]
         assert ranks, f"p{q} = {got} is not an amount"
         assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (q, got)
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_word_count_both_dedupe_paths(spark, odd_dir, limit):
+    # limit 0 forces the shuffle dedupe (the dirty tables hold copies);
+    # the large limit takes the broadcast of redelivered ids.
+    from keyfold.sources.topics import read_topic, topic_path
+    records = read_topic(spark, topic_path(odd_dir, "text_lines"))
+    assert words.redelivered_ids(records, 0) is None
+    got = plain_rows(words.count_words(records, copy_limit=limit))
+    assert_same(got, model.word_count(odd_dir), ["word"])

@@ -142,3 +142,25 @@ def test_page_view_snapshot_from_state(spark, odd_dir):
     assert_same(plain_rows(snapshot), model.page_view_counts(odd_dir), ["page"])
     table = read_upsert_table(spark, f"{out}/counts", ["page"])
     assert_same(plain_rows(table), model.page_view_counts(odd_dir), ["page"])
+
+
+def test_page_view_snapshot_while_running(spark, odd_dir):
+    paths = split_topic(odd_dir, "page_views", 3, redeliver=0)
+    source = tempfile.mkdtemp(prefix="keyfold-src-")
+    out = tempfile.mkdtemp(prefix="keyfold-out-")
+    os.link(paths[0], os.path.join(source, os.path.basename(paths[0])))
+    queries = jobs.start_page_view_counts(spark, source, out, trigger={"processingTime": "1 second"})
+    try:
+        counts = queries[0]
+        counts.processAllAvailable()
+        first = {r.page: r["count"] for r in jobs.page_count_snapshot(spark, out).collect()}
+        for p in paths[1:]:
+            os.link(p, os.path.join(source, os.path.basename(p)))
+        counts.processAllAvailable()
+        assert counts.isActive
+        live = plain_rows(jobs.page_count_snapshot(spark, out))
+    finally:
+        for q in queries:
+            q.stop()
+    assert sum(first.values()) < sum(r["count"] for r in live)
+    assert_same(live, model.page_view_counts(odd_dir), ["page"])

@@ -127,10 +127,12 @@ def topic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of every partition of the seven topics."""
     return partition_summary(read_topics(spark, data_dir))
 
 
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten heaviest keys of each topic and their share."""
     return key_skew(read_topics(spark, data_dir))
 
 

@@ -148,35 +148,43 @@ def _decoded(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> D
 
 
 def bank_transactions_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyed bank record typed and validated, with the reason it was rejected (or null)."""
     return _decoded(spark, data_dir).select("account", "partition", "offset", "amount",
                                             "event_time", "reason")
 
 
 def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """account, count, balance, time over all accepted bank records."""
     return balances(_decoded(spark, data_dir))
 
 
 def bank_balance_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Balances over the records whose envelope timestamp is at or before ``cutoff``."""
     return balances(_decoded(spark, data_dir, cutoff))
 
 
 def bank_balance_int32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances with 32-bit two's-complement wrapping, as an int accumulator behaves."""
     return balances(_decoded(spark, data_dir)).withColumn("balance", wrap_int32(F.col("balance")))
 
 
 def bank_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance after every accepted record, per account in offset order."""
     return balance_changelog(_decoded(spark, data_dir))
 
 
 def bank_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record count and net amount per account and UTC day of the payload time."""
     return daily_activity(_decoded(spark, data_dir))
 
 
 def bank_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records whose time is before an earlier record's of the same account."""
     return late_records(_decoded(spark, data_dir))
 
 
 def bank_balance_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final balances as keyed JSON records ``{"count","balance","time"}``."""
     return balance_records(balances(_decoded(spark, data_dir)))
 
 

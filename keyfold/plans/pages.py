@@ -156,34 +156,42 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_views_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page-view record typed, with ``tombstone``/``bad_json`` rejections."""
     return _decoded(spark, data_dir).drop("raw")
 
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views longer than 10 ms per page."""
     return count_pages(qualifying(_decoded(spark, data_dir)))
 
 
 def page_views_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying views and distinct pages per payload user."""
     return views_by_user(qualifying(_decoded(spark, data_dir)))
 
 
 def approx_page_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors and exact views per page."""
     return visitor_estimate(qualifying(_decoded(spark, data_dir)))
 
 
 def page_views_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying views per page in 60-second windows of record time."""
     return tumbling_counts(qualifying(_decoded(spark, data_dir)))
 
 
 def page_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running count of a page after each qualifying view, in log order."""
     return page_changelog(qualifying(_decoded(spark, data_dir)))
 
 
 def republish_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted views as clean records keyed by user id."""
     return view_records(_decoded(spark, data_dir))
 
 
 def page_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest count per page from the upstream count changelog topic."""
     return latest_counts(decode_count_updates(read_topic(spark, topic_path(data_dir, COUNT_TOPIC))))
 
 

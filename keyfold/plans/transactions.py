@@ -132,31 +132,38 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trx_events_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyed transaction record typed and validated, with its rejection reason."""
     return _decoded(spark, data_dir).select("trx_key", "partition", "offset", "amount",
                                             "event_time", "reason")
 
 
 def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, sum, avg, 0.0-seeded max and min, and latest time per key."""
     return statistics(_decoded(spark, data_dir))
 
 
 def transaction_stats_true_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics with the true largest and smallest amount."""
     return statistics(_decoded(spark, data_dir), seeded=False)
 
 
 def transaction_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running statistics after every accepted record, per key in offset order."""
     return statistics_changelog(_decoded(spark, data_dir))
 
 
 def transaction_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics per key and epoch-aligned UTC hour of the payload time."""
     return hourly_statistics(_decoded(spark, data_dir))
 
 
 def transaction_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of accepted amounts, exact n."""
     return amount_quantiles(_decoded(spark, data_dir))
 
 
 def transaction_stats_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final statistics as keyed JSON records."""
     return statistics_records(statistics(_decoded(spark, data_dir)))
 
 

@@ -8,10 +8,13 @@ record (``emit="each"``) or once per key (``emit="final"``).
 
 Batch plan: records are hash-partitioned by key and sorted within
 partitions, then one ``mapInPandas`` pass folds each partition's sorted run;
-no group is ever materialised, so memory stays at one Arrow batch.  Because a
-general fold is sequential, each key's records are folded by one task; when
-the aggregate is associative, prefer ``running_aggregate``, which splits hot
-keys.
+no group is ever materialised, so memory stays at one Arrow batch.  A general
+fold is sequential, so each key's records are folded by one task.  When the
+fold is a monoid -- a ``combine(earlier, later)`` merges two accumulators and
+the seed is its identity -- pass ``combine``: the key's log is then cut into
+chunks folded in parallel, the small table of chunk accumulators is folded
+per key into carries, and each chunk's results are combined with its carry,
+so a hot key spreads over many tasks.
 
 Streaming plan: ``applyInPandasWithState`` keeps the accumulator as state and
 folds each micro-batch's records of a key in ``order``.
@@ -23,10 +26,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from .aggregates import CHUNK_OFFSETS
+
 Step = Callable[[dict, dict], dict]
+Combine = Callable[[dict, dict], dict]
 
 
 def _fields(schema: str | T.StructType) -> list[str]:
@@ -43,15 +50,19 @@ def _out_schema(df: DataFrame, key: str, order: list[str], acc_schema: str, emit
 
 
 def fold_by_key(df: DataFrame, key: str, order: list[str], seed: dict, step: Step,
-                acc_schema: str, emit: str = "final") -> DataFrame:
+                acc_schema: str, emit: str = "final", combine: Combine | None = None,
+                chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Fold each key's records in ``order`` with ``step``; see module doc.
 
     ``acc_schema`` is the DDL of the accumulator's fields; ``seed`` and the
     values ``step`` returns are dicts with those fields.  ``step`` receives
-    each record as a dict of its columns.
+    each record as a dict of its columns.  With ``combine``, the fold runs
+    chunked (``chunk_offsets`` of ``order[0]`` per chunk) and in parallel.
     """
     if emit not in ("each", "final"):
         raise ValueError("emit must be 'each' or 'final'")
+    if combine is not None:
+        return _chunked_fold(df, key, order, seed, step, acc_schema, emit, combine, chunk_offsets)
     out_schema = _out_schema(df, key, order, acc_schema, emit)
     out_names = _fields(out_schema)
 
@@ -77,6 +88,65 @@ def fold_by_key(df: DataFrame, key: str, order: list[str], seed: dict, step: Ste
     return ordered.mapInPandas(run, out_schema)
 
 
+def _chunked_fold(df: DataFrame, key: str, order: list[str], seed: dict, step: Step,
+                  acc_schema: str, emit: str, combine: Combine, chunk_offsets: int) -> DataFrame:
+    acc_names = _fields(acc_schema)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    chunk_key = [key, "_chunk"]
+    local_schema = (f"{key} {types[key]}, _chunk bigint, "
+                    + "".join(f"{c} {types[c]}, " for c in order) + acc_schema)
+    local_names = _fields(local_schema)
+
+    def fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = object(), None
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                k = (rec[key], rec["_chunk"])
+                if k != current:
+                    current, acc = k, dict(seed)
+                acc = step(acc, rec)
+                rows.append({key: k[0], "_chunk": k[1], **{c: rec[c] for c in order}, **acc})
+            if rows:
+                yield pd.DataFrame(rows, columns=local_names)
+
+    chunked = (df.withColumn("_chunk", F.floor(F.col(order[0]) / F.lit(chunk_offsets)))
+               .repartition(*chunk_key).sortWithinPartitions(*chunk_key, *order))
+    local = chunked.mapInPandas(fold_chunks, local_schema)
+    # A chunk's accumulator is its last record's; one small row per chunk.
+    last = F.max_by(F.struct(*acc_names), F.struct(*order))
+    totals = (local.groupBy(*chunk_key).agg(last.alias("_acc"))
+              .select(*chunk_key, *[F.col("_acc")[n].alias(n) for n in acc_names]))
+
+    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
+        carry, rows = dict(seed), []
+        for rec in pdf.sort_values("_chunk").to_dict("records"):
+            rows.append({key: rec[key], "_chunk": rec["_chunk"], **carry})
+            carry = combine(carry, {n: rec[n] for n in acc_names})
+        if emit == "final":
+            rows = [{key: pdf[key].iloc[0], "_chunk": None, **carry}]
+        return pd.DataFrame(rows, columns=[key, "_chunk", *acc_names])
+
+    carry_schema = f"{key} {types[key]}, _chunk bigint, {acc_schema}"
+    carries = totals.groupBy(key).applyInPandas(carry_in, carry_schema)
+    if emit == "final":
+        return carries.drop("_chunk")
+
+    joined = local.join(carries.select(*chunk_key, *[F.col(n).alias(f"_c_{n}") for n in acc_names]),
+                        chunk_key, "inner")
+    out_names = _fields(_out_schema(df, key, order, acc_schema, emit))
+
+    def apply_carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                merged = combine({n: rec[f"_c_{n}"] for n in acc_names}, {n: rec[n] for n in acc_names})
+                rows.append({key: rec[key], **{c: rec[c] for c in order}, **merged})
+            yield pd.DataFrame(rows, columns=out_names)
+
+    return joined.mapInPandas(apply_carry, _out_schema(df, key, order, acc_schema, emit))
+
+
 def fold_by_key_stream(df: DataFrame, key: str, order: list[str], seed: dict, step: Step,
                        acc_schema: str, emit: str = "final") -> DataFrame:
     """Streaming form of ``fold_by_key``: the accumulator is per-key state.

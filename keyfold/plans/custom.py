@@ -77,6 +77,14 @@ def statistics_step(acc: dict, rec: dict) -> dict:
             "time_ms": max(acc["time_ms"], int(rec["event_ms"]))}
 
 
+def merge_accumulators(earlier: dict, later: dict) -> dict:
+    """Merge the accumulators of two consecutive runs of records: counts and
+    totals add, extremes and latest times take the larger or smaller."""
+    return {"count": earlier["count"] + later["count"], "total": earlier["total"] + later["total"],
+            "high": max(earlier["high"], later["high"]), "low": min(earlier["low"], later["low"]),
+            "time_ms": max(earlier["time_ms"], later["time_ms"])}
+
+
 FOLD_SCHEMA = "count bigint, total double, high double, low double, time_ms bigint"
 FOLD_SEED = {"count": 0, "total": 0.0, "high": 0.0, "low": 0.0, "time_ms": 0}
 
@@ -94,7 +102,8 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two applications' seeded folds as user functions, emitted after
     every record: topic, key, partition, offset, count, total, high, low,
     time.  Bank records fold count, balance (total) and latest time; the
-    transactions fold the full statistics."""
+    transactions fold the full statistics.  The folds come with their merge
+    function, so each key's log is folded in parallel chunks."""
     python_workers(spark)
     bank_rows = bank.accepted(bank.decode_bank(read_topic(spark, topic_path(data_dir, bank.TOPIC))))
     bank_rows = bank_rows.select(F.col("account").alias("key"), "partition", "offset", "amount",
@@ -104,10 +113,14 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     trx_rows = trx_rows.select(F.col("trx_key").alias("key"), "partition", "offset", "amount",
                                F.unix_millis("event_time").alias("event_ms"))
     order = ["offset", "partition"]
+    # Both folds are monoids (merge_accumulators with the seed as identity),
+    # so a hot key is folded chunk by chunk in parallel.
     folded_bank = fold_by_key(bank_rows, "key", order, FOLD_SEED, _with_extrema(balance_step),
-                              FOLD_SCHEMA, emit="each").withColumn("topic", F.lit(bank.TOPIC))
+                              FOLD_SCHEMA, emit="each", combine=merge_accumulators
+                              ).withColumn("topic", F.lit(bank.TOPIC))
     folded_trx = fold_by_key(trx_rows, "key", order, FOLD_SEED, statistics_step,
-                             FOLD_SCHEMA, emit="each").withColumn("topic", F.lit(transactions.TOPIC))
+                             FOLD_SCHEMA, emit="each", combine=merge_accumulators
+                             ).withColumn("topic", F.lit(transactions.TOPIC))
     both = folded_bank.unionByName(folded_trx)
     return both.select("topic", "key", "partition", "offset", "count", "total", "high", "low",
                        F.timestamp_millis("time_ms").alias("time"))

@@ -127,3 +127,24 @@ def test_fold_rejects_unknown_emit(spark, emit):
     fold_by_key(df, "k", ["offset"], {"n": 0}, lambda a, r: a, "n bigint", emit=emit)
     with pytest.raises(ValueError):
         fold_by_key(df, "k", ["offset"], {"n": 0}, lambda a, r: a, "n bigint", emit="sometimes")
+
+
+@pytest.mark.parametrize("emit", ["each", "final"])
+@pytest.mark.parametrize("width", [1, 3, 1000])
+def test_chunked_fold_equals_sequential(spark, emit, width):
+    python_workers(spark)
+    rows = [("h", i, (i * 7) % 11 - 5) for i in range(30)] + [("c", 4, 2), ("c", 40, -3)]
+    df = spark.createDataFrame(rows, "k string, offset long, x long")
+    seed = {"n": 0, "s": 0, "hi": -100}
+
+    def step(acc, r):
+        return {"n": acc["n"] + 1, "s": acc["s"] + r["x"], "hi": max(acc["hi"], r["x"])}
+
+    def combine(a, b):
+        return {"n": a["n"] + b["n"], "s": a["s"] + b["s"], "hi": max(a["hi"], b["hi"])}
+
+    schema = "n bigint, s bigint, hi bigint"
+    plain = fold_by_key(df, "k", ["offset"], seed, step, schema, emit=emit).collect()
+    chunked = fold_by_key(df, "k", ["offset"], seed, step, schema, emit=emit, combine=combine,
+                          chunk_offsets=width).collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, chunked))

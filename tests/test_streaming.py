@@ -164,3 +164,33 @@ def test_page_view_snapshot_while_running(spark, odd_dir):
             q.stop()
     assert sum(first.values()) < sum(r["count"] for r in live)
     assert_same(live, model.page_view_counts(odd_dir), ["page"])
+
+
+def drop_last_commit(checkpoint: str) -> int:
+    """Remove the newest commit marker, as a crash after the sink wrote but
+    before the batch was committed would leave it; returns its batch id."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir):
+    paths = split_topic(odd_dir, "bank_transactions", 3)
+    source = os.path.dirname(paths[0])
+    out = tempfile.mkdtemp(prefix="keyfold-out-")
+    jobs.await_all(jobs.start_bank_balance(spark, source, out, max_files_per_trigger=1))
+    jobs.await_all(jobs.start_bank_changelog(spark, source, out, max_files_per_trigger=1))
+    dropped = {name: drop_last_commit(os.path.join(out, "_checkpoints", name))
+               for name in ("balances", "changelog")}
+    jobs.await_all(jobs.start_bank_balance(spark, source, out, max_files_per_trigger=1))
+    jobs.await_all(jobs.start_bank_changelog(spark, source, out, max_files_per_trigger=1))
+    for name, batch in dropped.items():
+        assert os.path.exists(os.path.join(out, "_checkpoints", name, "commits", str(batch)))
+    balances = read_upsert_table(spark, f"{out}/balances", ["account"])
+    assert_same(plain_rows(balances), model.bank_balance(odd_dir), ["account"])
+    changelog = spark.read.parquet(f"{out}/changelog")
+    assert_same(plain_rows(changelog), model.bank_balance_changelog(odd_dir), ["partition", "offset"])

@@ -62,11 +62,10 @@ def signed_deltas(df: DataFrame, value: str, previous: str, order: list[str],
     Each row moves its key from ``previous`` (if not null) to ``value``: a -1
     for the old value (step 0) and a +1 for the new one (step 1).
     """
-    keep = [c for c in order]
     minus = (df.where(F.col(previous).isNotNull())
-             .select(*keep, F.lit(0).alias(step), F.col(previous).alias(value),
+             .select(*order, F.lit(0).alias(step), F.col(previous).alias(value),
                      F.lit(-1).cast("bigint").alias(delta)))
-    plus = df.select(*keep, F.lit(1).alias(step), F.col(value),
+    plus = df.select(*order, F.lit(1).alias(step), F.col(value),
                      F.lit(1).cast("bigint").alias(delta))
     return minus.unionByName(plus)
 

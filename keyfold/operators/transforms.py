@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 ColumnFn = Column | Callable[..., Column]
 
 
-def _resolve(df: DataFrame, fn: ColumnFn) -> Column:
+def _resolve(fn: ColumnFn) -> Column:
     if isinstance(fn, Column):
         return fn
     return fn(F.col("key"), F.col("value"))
@@ -33,22 +33,22 @@ def _resolve(df: DataFrame, fn: ColumnFn) -> Column:
 
 def filter_records(df: DataFrame, predicate: ColumnFn) -> DataFrame:
     """Keep the records for which ``predicate(key, value)`` is true."""
-    return df.where(_resolve(df, predicate))
+    return df.where(_resolve(predicate))
 
 
 def map_values(df: DataFrame, fn: ColumnFn) -> DataFrame:
     """Replace each value by ``fn(key, value)``; the key is unchanged."""
-    return df.withColumn("value", _resolve(df, fn))
+    return df.withColumn("value", _resolve(fn))
 
 
 def select_key(df: DataFrame, fn: ColumnFn) -> DataFrame:
     """Replace each key by ``fn(key, value)``; the value is unchanged."""
-    return df.withColumn("key", _resolve(df, fn))
+    return df.withColumn("key", _resolve(fn))
 
 
 def map_records(df: DataFrame, key_fn: ColumnFn, value_fn: ColumnFn) -> DataFrame:
     """Replace key and value together; both functions see the old record."""
-    new_key, new_value = _resolve(df, key_fn), _resolve(df, value_fn)
+    new_key, new_value = _resolve(key_fn), _resolve(value_fn)
     return df.withColumns({"key": new_key, "value": new_value})
 
 
@@ -59,7 +59,7 @@ def flat_map_values(df: DataFrame, fn: ColumnFn, position: str | None = None) ->
     A record whose array is empty or null gives no records.  With
     ``position``, a column of that name holds each element's 0-based index.
     """
-    arr = _resolve(df, fn)
+    arr = _resolve(fn)
     others = [c for c in df.columns if c != "value"]
     if position:
         return df.select(*others, F.posexplode(arr).alias(position, "value"))

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ def ingest_topic(spark: SparkSession, source: str, table_path: str) -> int:
     try:
         existing = spark.read.parquet(table_path)
         before = existing.count()
-    except Exception:
+    except AnalysisException:
+        # First ingest: the table does not exist yet.
         existing, before = None, 0
     new = merge_new_records(existing, read_topic(spark, source)).select(*ENVELOPE_COLUMNS)
     new.write.mode("append").parquet(table_path)

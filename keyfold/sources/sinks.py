@@ -13,6 +13,7 @@ exactly-once.  Reading takes each key's row from the highest batch id; a
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,8 @@ def read_upsert_table(spark: SparkSession, path: str, keys: list[str],
         reader = reader.schema(f"{schema}, batch_id bigint")
     try:
         raw = reader.parquet(path)
-    except Exception:
+    except AnalysisException:
+        # No batch has been written yet (the folder does not exist).
         if schema is None:
             raise
         return spark.createDataFrame([], schema)

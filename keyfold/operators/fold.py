@@ -118,23 +118,42 @@ def _chunked_fold(df: DataFrame, key: str, order: list[str], seed: dict, step: S
     totals = (local.groupBy(*chunk_key).agg(last.alias("_acc"))
               .select(*chunk_key, *[F.col("_acc")[n].alias(n) for n in acc_names]))
 
-    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
-        carry, rows = dict(seed), []
-        for rec in pdf.sort_values("_chunk").to_dict("records"):
-            rows.append({key: rec[key], "_chunk": rec["_chunk"], **carry})
-            carry = combine(carry, {n: rec[n] for n in acc_names})
-        if emit == "final":
-            rows = [{key: pdf[key].iloc[0], "_chunk": None, **carry}]
-        return pd.DataFrame(rows, columns=[key, "_chunk", *acc_names])
+    carry_names = [key, "_chunk", "_first", *acc_names]
 
-    carry_schema = f"{key} {types[key]}, _chunk bigint, {acc_schema}"
-    carries = totals.groupBy(key).applyInPandas(carry_in, carry_schema)
+    def carry_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One pass over the chunk totals, sorted by (key, chunk): each chunk's
+        # carry is the merge of the key's earlier chunks.
+        current, carry, first = object(), None, False
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                if rec[key] != current:
+                    if emit == "final" and carry is not None:
+                        rows.append({key: current, "_chunk": None, "_first": True, **carry})
+                    current, carry, first = rec[key], dict(seed), True
+                if emit == "each":
+                    rows.append({key: rec[key], "_chunk": rec["_chunk"], "_first": first, **carry})
+                carry = combine(carry, {n: rec[n] for n in acc_names})
+                first = False
+            if rows:
+                yield pd.DataFrame(rows, columns=carry_names)
+        if emit == "final" and carry is not None:
+            yield pd.DataFrame([{key: current, "_chunk": None, "_first": True, **carry}], columns=carry_names)
+
+    carry_schema = f"{key} {types[key]}, _chunk bigint, _first boolean, {acc_schema}"
+    carries = (totals.repartition(key).sortWithinPartitions(key, "_chunk")
+               .mapInPandas(carry_in, carry_schema))
     if emit == "final":
-        return carries.drop("_chunk")
+        return carries.drop("_chunk", "_first")
 
-    joined = local.join(carries.select(*chunk_key, *[F.col(n).alias(f"_c_{n}") for n in acc_names]),
+    out_schema = _out_schema(df, key, order, acc_schema, emit)
+    out_names = _fields(out_schema)
+    joined = local.join(carries.select(*chunk_key, "_first",
+                                       *[F.col(n).alias(f"_c_{n}") for n in acc_names]),
                         chunk_key, "inner")
-    out_names = _fields(_out_schema(df, key, order, acc_schema, emit))
+    # A key's first chunk carries the seed, the identity of the merge, so its
+    # rows are already final; only later chunks are merged with their carry.
+    first_rows = joined.where(F.col("_first")).select(*out_names)
 
     def apply_carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -144,7 +163,8 @@ def _chunked_fold(df: DataFrame, key: str, order: list[str], seed: dict, step: S
                 rows.append({key: rec[key], **{c: rec[c] for c in order}, **merged})
             yield pd.DataFrame(rows, columns=out_names)
 
-    return joined.mapInPandas(apply_carry, _out_schema(df, key, order, acc_schema, emit))
+    later_rows = joined.where(~F.col("_first")).mapInPandas(apply_carry, out_schema)
+    return first_rows.unionByName(later_rows)
 
 
 def fold_by_key_stream(df: DataFrame, key: str, order: list[str], seed: dict, step: Step,

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codecs import long_to_bytes, text_to_bytes
+from ..operators.aggregates import running_aggregate
 from ..functions.text import lower_text, tokens
 from ..sources.sinks import publish_topic, write_table
 from ..sources.topics import distinct_records, read_topic, topic_path, utf8_text
@@ -152,6 +153,17 @@ def distinct_word_estimate(records: DataFrame, lg_k: int = 16, fanout: int = 256
                       F.sum("_n").cast("bigint").alias("total_tokens"))
 
 
+def word_changelog(records: DataFrame, chunk_offsets: int | None = None) -> DataFrame:
+    """partition, offset, pos, word, count: each word's running count after
+    every token, in log order (offset, partition, pos) -- the uncoalesced
+    changelog of the word counts.  A hot word spreads over offset chunks."""
+    opts = {} if chunk_offsets is None else {"chunk_offsets": chunk_offsets}
+    toks = tokenize_lines(records).withColumnRenamed("token", "word")
+    run = running_aggregate(toks, ["word"], ["offset", "partition", "pos"],
+                            {"count": ("sum", F.lit(1))}, **opts)
+    return run.select("partition", "offset", "pos", "word", F.col("count").cast("bigint"))
+
+
 def word_count_records(counts: DataFrame) -> DataFrame:
     """Counts as topic records: key = the word's UTF-8 bytes (zero-length for
     the empty word), value = the count as 8 big-endian bytes."""
@@ -185,6 +197,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_word_estimate(_lines(spark, data_dir))
 
 
+def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """partition, offset, pos, word, count after every token in log order."""
+    return word_changelog(_lines(spark, data_dir))
+
+
 def word_count_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """key, value records of the final word counts."""
     return word_count_records(count_words(_lines(spark, data_dir)))
@@ -247,3 +264,12 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, w
 FROM (SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM tok) GROUP BY word)
 ORDER BY count DESC, word LIMIT 100
 """
+
+# Oracle in DuckDB SQL: each word's running count after every token.
+WORD_COUNT_CHANGELOG_SQL = LINE_TOKENS_SQL + """
+SELECT partition, "offset", pos, word,
+       count(*) OVER (PARTITION BY word ORDER BY "offset", partition, pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM (SELECT partition, "offset", CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS word
+      FROM (SELECT partition, "offset", tokens, unnest(range(1, len(tokens) + 1)) AS i FROM tok))
+"""

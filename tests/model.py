@@ -644,3 +644,11 @@ def reject_summary(d):
             counts[("count_updates", "bad_count")] += 1
     sizes = {t: len(distinct(load(d, t))) for t in TOPICS}
     return [{"table": t, "reason": why, "records": n, "share": n / sizes[t]} for (t, why), n in counts.items()]
+
+
+def word_count_changelog(d):
+    counts, out = defaultdict(int), []
+    for p, o, i, t in sorted(word_rows(d), key=lambda r: (r[1], r[0], r[2])):
+        counts[t] += 1
+        out.append({"partition": p, "offset": o, "pos": i, "word": t, "count": counts[t]})
+    return out

@@ -18,6 +18,8 @@ CASES = {
     "word_count": (words.word_count, words.WORD_COUNT_SQL, ["word"]),
     "tokenize_lines": (words.tokenized_lines, words.TOKENIZE_LINES_SQL, ["partition", "offset", "pos"]),
     "top_words": (words.top_words, words.TOP_WORDS_SQL, ["rank"]),
+    "word_count_changelog": (words.word_count_changelog, words.WORD_COUNT_CHANGELOG_SQL,
+                             ["partition", "offset", "pos"]),
     "favorite_color": (colors.favorite_color, colors.FAVORITE_COLOR_SQL, ["color"]),
     "favorite_color_documented": (colors.favorite_color_documented, colors.FAVORITE_COLOR_DOCUMENTED_SQL,
                                   ["color"]),

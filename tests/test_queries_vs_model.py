@@ -18,6 +18,7 @@ EXACT = {
     "tokenize_lines": (words.tokenized_lines, model.tokenize_lines, ["partition", "offset", "pos"]),
     "top_words": (words.top_words, model.top_words, ["rank"]),
     "word_count_topic": (words.word_count_topic, model.word_count_topic, ["key"]),
+    "word_count_changelog": (words.word_count_changelog, model.word_count_changelog, ["partition", "offset", "pos"]),
     "text_decode": (words.text_decoded, model.text_decode, ["partition", "offset"]),
     "favorite_color": (colors.favorite_color, model.favorite_color, ["color"]),
     "favorite_color_documented": (colors.favorite_color_documented, model.favorite_color_documented, ["color"]),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import model
 from keyfold.operators.aggregates import running_aggregate
-from keyfold.plans import audit, bank, colors, pages, transactions
+from keyfold.plans import audit, bank, colors, pages, transactions, words
 from keyfold.sources.topics import read_topic, read_topics, topic_path
 from test_queries_vs_model import assert_same, plain_rows
 
@@ -56,6 +56,12 @@ def test_partition_summary_chunks(spark, odd_dir, width):
     assert_same(plain_rows(got), model.topic_partition_summary(odd_dir), ["table", "partition"])
 
 
+@pytest.mark.parametrize("width", [1, 64])
+def test_word_changelog_chunks(spark, odd_dir, width):
+    got = words.word_changelog(read_topic(spark, topic_path(odd_dir, "text_lines")), chunk_offsets=width)
+    assert_same(plain_rows(got), model.word_count_changelog(odd_dir), ["partition", "offset", "pos"])
+
+
 def test_scan_on_hand_built_rows(spark):
     # A hot key "h" over many chunks, a cold key "c", and a null group key.
     rows = [("h", i, float(i % 5) - 2.0) for i in range(40)] + [("c", 3, 1.5), ("c", 90, -1.0), (None, 5, 4.0)]

@@ -5,9 +5,9 @@ Upsert tables
 Streaming jobs keep an output table keyed by the aggregate's key.  Without a
 transactional table format, the table is a folder of micro-batch changelogs,
 ``<path>/batch_id=<N>/``, each holding the changed rows of batch ``N`` (with a
-``deleted`` flag where a key can disappear).  Writing a batch overwrites its
-own folder, so a batch replayed after a failure replaces itself: the table is
-exactly-once.  Reading takes each key's row from the highest batch id; a
+``deleted`` flag where a key can disappear).  A batch replayed after a
+failure finds its folder complete and leaves it, or finishes a partial one:
+the table is exactly-once.  Reading takes each key's row from the highest batch id; a
 ``compact_upsert_table`` run folds the changelog into one snapshot.
 """
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from .topics import ENVELOPE_COLUMNS
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a result table as parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a result table as parquet; an existing table at ``path`` is an
+    error unless ``mode`` says otherwise."""
     df.write.mode(mode).parquet(path)
 
 
@@ -44,7 +45,7 @@ def to_envelope(df: DataFrame, partitions: int = 6) -> DataFrame:
 
 
 def publish_topic(df: DataFrame, path: str | None = None, *, partitions: int = 6,
-                  kafka: dict[str, str] | None = None) -> None:
+                  kafka: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
     """Publish ``key``/``value`` records to a broker topic or a topic folder.
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``topic``) the rows
@@ -57,12 +58,33 @@ def publish_topic(df: DataFrame, path: str | None = None, *, partitions: int = 6
             writer = writer.option(key, value)
         writer.save()
         return
-    to_envelope(df, partitions).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(path)
+    to_envelope(df, partitions).select(*ENVELOPE_COLUMNS).write.mode(mode).parquet(path)
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    # A finished Spark write leaves a _SUCCESS marker in its folder.
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def write_batch(df: DataFrame, folder: str) -> None:
+    """Write one micro-batch's rows into its own folder, exactly once.
+
+    A folder already complete holds this batch from an earlier attempt (a
+    replay after a failure computes the same rows), so it is kept as it is;
+    the batch still runs, into the no-op sink, so that a streaming query's
+    state for the batch is committed.  An incomplete folder is a failed
+    attempt of this batch and is rewritten.
+    """
+    if _is_complete(df.sparkSession, folder):
+        df.write.format("noop").mode("overwrite").save()
+    else:
+        df.write.mode("overwrite").parquet(folder)
 
 
 def write_upserts(df: DataFrame, path: str, batch_id: int) -> None:
     """Write the changed rows of one micro-batch into an upsert table."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    write_batch(df, f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_upsert_table(spark: SparkSession, path: str, keys: list[str],
@@ -93,8 +115,9 @@ def read_upsert_table(spark: SparkSession, path: str, keys: list[str],
 
 
 def compact_upsert_table(spark: SparkSession, path: str, keys: list[str], target: str) -> None:
-    """Fold an upsert table's changelog into a plain snapshot table."""
-    read_upsert_table(spark, path, keys).write.mode("overwrite").parquet(target)
+    """Fold an upsert table's changelog into a plain snapshot table at a new
+    ``target`` folder."""
+    read_upsert_table(spark, path, keys).write.parquet(target)
 
 
 def state_snapshot(spark: SparkSession, checkpoint: str, operator: str = "stateStoreSave") -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.time import at_least_epoch
 from ..plans import bank, colors, pages, transactions, words
 from ..session import python_workers, run_dir
-from ..sources.sinks import read_upsert_table, state_snapshot, write_upserts
+from ..sources.sinks import read_upsert_table, state_snapshot, write_batch, write_upserts
 from ..sources.topics import read_topic_stream, topic_path
 from .state import COLOR_STATE_SCHEMA, MOVES_SCHEMA, color_moves, running_fold
 
@@ -173,8 +173,7 @@ def start_page_views_tumbling(spark: SparkSession, source: str | None, out_dir:
 
 def _page_table_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     updates = pages.decode_count_updates(batch)
-    updates.where(F.col("status") == "rejected").write.mode("overwrite") \
-        .parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+    write_batch(updates.where(F.col("status") == "rejected"), f"{out_dir}/rejects/batch_id={batch_id}")
     valid = updates.where(F.col("status") != "rejected")
     last = (valid.groupBy("page")
             .agg(F.max(F.struct("offset", "partition", "count", "status")).alias("_l"))

@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 
 MOVES_SCHEMA = "color string, delta bigint"
-COLOR_STATE_SCHEMA = "color string"
+COLOR_STATE_SCHEMA = "color string, offset bigint, partition int"
 
 
 def color_moves(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -36,9 +36,10 @@ def color_moves(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[p
     so the net effect is -1 for the colour held before the batch and +1 for
     the last vote's colour.  Every colour the user touched gets a row (net 0
     for intermediate ones) so that each colour that ever received a vote has
-    a count row, zero included.
+    a count row, zero included.  The state keeps the log position of the
+    current vote, so a vote older than it (arriving late) changes nothing.
     """
-    previous = state.get[0] if state.exists else None
+    previous = state.get if state.exists else None
     touched: set[str] = set()
     last = None
     for pdf in frames:
@@ -52,10 +53,11 @@ def color_moves(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[p
     if last is None:
         return
     deltas = dict.fromkeys(touched, 0)
-    if previous is not None:
-        deltas[previous] = deltas.get(previous, 0) - 1
-    deltas[last[1]] += 1
-    state.update((last[1],))
+    if previous is None or last[0] > (previous[1], previous[2]):
+        if previous is not None:
+            deltas[previous[0]] = deltas.get(previous[0], 0) - 1
+        deltas[last[1]] += 1
+        state.update((last[1], last[0][0], last[0][1]))
     yield pd.DataFrame({"color": list(deltas), "delta": np.array(list(deltas.values()), dtype="int64")})
 
 

@@ -62,10 +62,23 @@ def split_topic(src_dir: str, table: str, pieces: int, redeliver: int = 5) -> li
     for i, chunk in enumerate(chunks):
         p = os.path.join(out, f"part-{i:03d}.parquet")
         pq.write_table(chunk, p)
+        # Files stream in modification-time order; make it the log order.
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(p)
     return paths
 
 
+def test_favorite_color_ignores_arrival_order(spark, odd_dir):
+    # Votes arrive newest file first; each user still ends on their last vote.
+    paths = split_topic(odd_dir, "color_votes", 4, redeliver=0)
+    for i, p in enumerate(reversed(paths)):
+        os.utime(p, (1_800_000_000 + i, 1_800_000_000 + i))
+    out = tempfile.mkdtemp(prefix="keyfold-out-")
+    jobs.await_all(jobs.start_favorite_color(spark, os.path.dirname(paths[0]), out, max_files_per_trigger=1))
+    got = plain_rows(read_upsert_table(spark, f"{out}/counts", ["color"]))
+    assert_same(got, model.favorite_color(odd_dir), ["color"])
+
+
 def staged_run(spark, start, paths, reader, stop_after: int = 2):
     """Run a job over the first files, stop, add the rest, restart."""
     source = tempfile.mkdtemp(prefix="keyfold-src-")

@@ -42,10 +42,19 @@ def build_session(master: str | None = None, app_name: str = "keyfold",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A session in local mode runs on one machine, so there, and only there, an
+    unset folder is replaced by a fresh temporary one.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="keyfold-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; keyfold writes state and tables "

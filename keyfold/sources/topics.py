@@ -43,12 +43,20 @@ def topic_path(data_dir: str, topic: str) -> str:
     return f"{data_dir.rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
+def read_topic(spark: SparkSession, path: str | None = None, *,
+               kafka: dict[str, str] | None = None) -> DataFrame:
     """Batch scan of a topic stored as parquet, with the envelope schema.
 
     The schema is given, not inferred, so a folder of many files costs no
-    schema merge and a file with a missing column still lines up.
+    schema merge and a file with a missing column still lines up.  With
+    ``kafka`` options the topic is read from a broker, earliest to latest.
     """
+    if kafka is not None:
+        reader = (spark.read.format("kafka").option("startingOffsets", "earliest")
+                  .option("endingOffsets", "latest"))
+        for key, value in kafka.items():
+            reader = reader.option(key, value)
+        return reader.load().select(*ENVELOPE_COLUMNS)
     return spark.read.schema(ENVELOPE).parquet(path)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.codecs import long_to_bytes, text_to_bytes
 from ..functions.time import at_least_epoch
 from ..plans import bank, colors, pages, transactions, words
 from ..session import python_workers, run_dir
@@ -142,11 +143,30 @@ def start_transaction_changelog(spark: SparkSession, source: str | None, out_dir
 def start_page_view_counts(spark: SparkSession, source: str | None, out_dir: str, *,
                            kafka: dict | None = None, max_files_per_trigger: int | None = None,
                            dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """Qualifying views per page upserted into ``out_dir/counts``; the live
-    counts can be read at any time with ``page_count_snapshot(out_dir)``."""
+    """Qualifying views per page upserted into ``out_dir/counts`` and
+    published, as each batch's changed counts with 8-byte values, to
+    ``out_dir/count_topic``; the live counts can be read at any time with
+    ``page_count_snapshot(out_dir)``."""
     decoded = pages.decode_views(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    return [_upsert(pages.count_pages(pages.qualifying(decoded)), out_dir, "counts", trigger),
-            _append(pages.quarantine(decoded), out_dir, "quarantine", trigger)]
+    counts = pages.count_pages(pages.qualifying(decoded))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The changed counts go to the table and, as 8-byte records keyed by
+        # page, to the count changelog topic.
+        # Persisted so the batch's stateful plan runs once for both writes.
+        batch.persist()
+        try:
+            write_upserts(batch, f"{out_dir}/counts", batch_id)
+            write_batch(batch.select(text_to_bytes(F.col("page")).alias("key"),
+                                     long_to_bytes(F.col("count")).alias("value")),
+                        f"{out_dir}/count_topic/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(publish)
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
+         .trigger(**trigger).start())
+    return [q, _append(pages.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
 def page_count_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -172,15 +192,18 @@ def start_page_views_tumbling(spark: SparkSession, source: str | None, out_dir:
 
 
 def _page_table_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    updates = pages.decode_count_updates(batch)
-    write_batch(updates.where(F.col("status") == "rejected"), f"{out_dir}/rejects/batch_id={batch_id}")
-    valid = updates.where(F.col("status") != "rejected")
-    last = (valid.groupBy("page")
-            .agg(F.max(F.struct("offset", "partition", "count", "status")).alias("_l"))
-            .select("page", F.col("_l.count").alias("count"),
-                    (F.col("_l.status") == "delete").alias("deleted"),
-                    F.col("_l.offset").alias("offset"), F.col("_l.partition").alias("partition")))
-    write_upserts(last, f"{out_dir}/table", batch_id)
+    updates = pages.decode_count_updates(batch).persist()
+    try:
+        write_batch(updates.where(F.col("status") == "rejected"), f"{out_dir}/rejects/batch_id={batch_id}")
+        valid = updates.where(F.col("status") != "rejected")
+        last = (valid.groupBy("page")
+                .agg(F.max(F.struct("offset", "partition", "count", "status")).alias("_l"))
+                .select("page", F.col("_l.count").alias("count"),
+                        (F.col("_l.status") == "delete").alias("deleted"),
+                        F.col("_l.offset").alias("offset"), F.col("_l.partition").alias("partition")))
+        write_upserts(last, f"{out_dir}/table", batch_id)
+    finally:
+        updates.unpersist()
 
 
 def start_page_count_table(spark: SparkSession, source: str | None, out_dir: str, *,

@@ -10,7 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 import model
+from keyfold.functions.codecs import bytes_to_long
 from keyfold.sources.sinks import read_upsert_table
 from keyfold.streaming import jobs
 from test_queries_vs_model import assert_same, plain_rows
@@ -155,6 +158,14 @@ def test_page_view_snapshot_from_state(spark, odd_dir):
     assert_same(plain_rows(snapshot), model.page_view_counts(odd_dir), ["page"])
     table = read_upsert_table(spark, f"{out}/counts", ["page"])
     assert_same(plain_rows(table), model.page_view_counts(odd_dir), ["page"])
+    # The count changelog topic: the last published count per page is final.
+    topic = spark.read.parquet(f"{out}/count_topic").select(
+        F.decode("key", "UTF-8").alias("page"), bytes_to_long(F.col("value")).alias("count"), "batch_id")
+    final = {}
+    for r in topic.collect():
+        if r.page not in final or r.batch_id > final[r.page][0]:
+            final[r.page] = (r.batch_id, r["count"])
+    assert {p: c for p, (_, c) in final.items()} == {r["page"]: r["count"] for r in model.page_view_counts(odd_dir)}
 
 
 def test_page_view_snapshot_while_running(spark, odd_dir):

@@ -107,13 +107,20 @@ def hourly_statistics(decoded: DataFrame) -> DataFrame:
                       *_stats(F.col("_n"), F.col("_s"), F.col("_hi"), F.col("_lo"), True))
 
 
-def amount_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50, p90, p99 of accepted amounts (rank error about
-    1/accuracy of n, far inside 1%) and the exact count n."""
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (accepted(decoded).agg(q.alias("_q"), F.count(F.lit(1)).alias("n"))
-            .select(F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                    F.col("_q")[2].alias("p99"), "n"))
+def amount_quantiles(decoded: DataFrame, k: int = 2000, fanout: int = 256) -> DataFrame:
+    """Approximate p50, p90, p99 of accepted amounts and the exact count n.
+
+    KLL sketches with ``k`` 2000 keep the normalized rank error near 0.2%
+    (99% confidence), far inside 1%, and return amounts that occur in the
+    data.  The sketches merge as a tree -- per task, then in ``fanout``
+    groups, then once -- so no single task receives one sketch per split.
+    """
+    level1 = (accepted(decoded).groupBy((F.spark_partition_id() % fanout).alias("_g"))
+              .agg(F.kll_sketch_agg_double("amount", k).alias("_s")))
+    merged = level1.agg(F.kll_merge_agg_double("_s").alias("_s"))
+    quantile = [F.kll_sketch_get_quantile_double("_s", F.lit(q)) for q in (0.5, 0.9, 0.99)]
+    return merged.select(quantile[0].alias("p50"), quantile[1].alias("p90"), quantile[2].alias("p99"),
+                         F.coalesce(F.kll_sketch_get_n_double("_s"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def statistics_records(stats: DataFrame) -> DataFrame:

@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.fold import fold_by_key
-from ..operators.transforms import filter_records, flat_map_values, map_records, map_values, select_key
+from ..operators.transforms import filter_records, flat_map_values, map_records, map_values
 from ..session import python_workers
 from ..sources.topics import distinct_records, read_topic, topic_path, utf8_text
 from . import bank, pages, transactions
 
-MAPPED = "topic string, partition int, offset bigint, key string, value string"
-
-
 def _text_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     records = distinct_records(read_topic(spark, topic_path(data_dir, topic)))
     return records.select("partition", "offset", utf8_text("key").alias("key"),
@@ -38,13 +35,10 @@ def custom_map(spark: SparkSession, data_dir: str) -> DataFrame:
                                       lambda k, v: v.isNotNull()),
                        lambda k, v: F.lower(v))
     votes = filter_records(_text_records(spark, data_dir, "color_votes"), lambda k, v: v.contains(","))
-    votes = map_values(select_key(votes.withColumn("_v", F.col("value")),
-                                  lambda k, v: F.get(F.split(v, ","), 0)),
-                       lambda k, v: F.get(F.split(F.col("_v"), ","), 1)).drop("_v")
+    votes = map_records(votes, lambda k, v: F.get(F.split(v, ","), 0), lambda k, v: F.get(F.split(v, ","), 1))
     views = pages.qualifying(pages.decode_views(read_topic(spark, topic_path(data_dir, pages.TOPIC))))
-    views = map_records(views.select("partition", "offset", "page", F.lit(None).cast("string").alias("key"),
-                                     F.lit(None).cast("string").alias("value")),
-                        lambda k, v: F.col("page"), lambda k, v: F.lit("0")).drop("page")
+    views = map_records(views.select("partition", "offset", "page"),
+                        lambda k, v: F.col("page"), lambda k, v: F.lit("0"))
     parts = [("text_lines", lines), ("color_votes", votes), ("page_views", views)]
     out = None
     for name, df in parts:
@@ -64,8 +58,10 @@ def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_step(acc: dict, rec: dict) -> dict:
-    """The bank application's fold: count + 1, balance + amount, latest time."""
+    """The bank application's fold: count + 1, balance + amount, latest time
+    (the extremes are not part of a balance and keep their seeds)."""
     return {"count": acc["count"] + 1, "total": acc["total"] + float(rec["amount"]),
+            "high": acc["high"], "low": acc["low"],
             "time_ms": max(acc["time_ms"], int(rec["event_ms"]))}
 
 
@@ -89,15 +85,6 @@ FOLD_SCHEMA = "count bigint, total double, high double, low double, time_ms bigi
 FOLD_SEED = {"count": 0, "total": 0.0, "high": 0.0, "low": 0.0, "time_ms": 0}
 
 
-def _with_extrema(step):
-    def full(acc: dict, rec: dict) -> dict:
-        out = step(acc, rec)
-        out.setdefault("high", acc["high"])
-        out.setdefault("low", acc["low"])
-        return out
-    return full
-
-
 def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two applications' seeded folds as user functions, emitted after
     every record: topic, key, partition, offset, count, total, high, low,
@@ -115,7 +102,7 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["offset", "partition"]
     # Both folds are monoids (merge_accumulators with the seed as identity),
     # so a hot key is folded chunk by chunk in parallel.
-    folded_bank = fold_by_key(bank_rows, "key", order, FOLD_SEED, _with_extrema(balance_step),
+    folded_bank = fold_by_key(bank_rows, "key", order, FOLD_SEED, balance_step,
                               FOLD_SCHEMA, emit="each", combine=merge_accumulators
                               ).withColumn("topic", F.lit(bank.TOPIC))
     folded_trx = fold_by_key(trx_rows, "key", order, FOLD_SEED, statistics_step,

@@ -236,8 +236,9 @@ def start_favorite_color(spark: SparkSession, source: str | None, out_dir: str,
     from their old colour; kept votes appended to the re-keyed user-to-colour
     topic ``out_dir/user_colors``; rejected votes to ``out_dir/rejects``.
 
-    Micro-batches must arrive in log order; within one, each user's votes are
-    ordered by (offset, partition).
+    Votes may arrive in any order across micro-batches: the state keeps the
+    log position of each user's current vote, and an older vote arriving
+    later leaves it unchanged.
     """
     python_workers(spark)
     votes = colors.parse_votes(_source(spark, source, kafka, max_files_per_trigger), allowed, dedupe)

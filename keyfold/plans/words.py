@@ -7,9 +7,9 @@ value is a rejected record: it is set aside and counts nothing.
 
 Plan: redelivered copies are found from the record ids alone (a shuffle of
 two narrow columns).  When they are few (a checked limit), lines are
-tokenized where they are scanned, every copy is counted and the extra copies
-are subtracted, so the text itself never crosses a shuffle; otherwise lines
-are deduplicated by a shuffle on (partition, offset) first.  Tokens are
+tokenized where they are scanned and only the few repeated lines are
+deduplicated by shuffle, so the text itself never crosses a shuffle;
+otherwise lines are deduplicated by a shuffle on (partition, offset) first.  Tokens are
 counted with a map-side partial aggregate, so a hot word costs one partial
 row per task before the shuffle on ``word``.
 """
@@ -23,7 +23,7 @@ from ..functions.codecs import long_to_bytes, text_to_bytes
 from ..operators.aggregates import running_aggregate
 from ..functions.text import lower_text, tokens
 from ..sources.sinks import publish_topic, write_table
-from ..sources.topics import distinct_records, read_topic, topic_path, utf8_text
+from ..sources.topics import distinct_records, drop_copies, read_topic, topic_path, utf8_text
 
 TOPIC = "text_lines"
 
@@ -31,7 +31,7 @@ TOPIC = "text_lines"
 def decode_text(records: DataFrame) -> DataFrame:
     """One typed row per record: partition, offset, key_text, text,
     valid_utf8 (null for a tombstone) and ts."""
-    return distinct_records(records).select(
+    return _once(records, True).select(
         "partition", "offset",
         utf8_text("key").alias("key_text"),
         utf8_text("value").alias("text"),
@@ -40,16 +40,22 @@ def decode_text(records: DataFrame) -> DataFrame:
     )
 
 
+def _once(records: DataFrame, dedupe: bool) -> DataFrame:
+    # Each record once: batch frames drop copies without shuffling the text
+    # (see drop_copies); streaming frames keep a dedupe state.
+    if not dedupe:
+        return records
+    return distinct_records(records) if records.isStreaming else drop_copies(records)
+
+
 def rejected_lines(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records that cannot be counted (null value), each once."""
     nulls = records.where(F.col("value").isNull())
-    nulls = distinct_records(nulls) if dedupe else nulls
-    return nulls.withColumn("reason", F.lit("null_value"))
+    return _once(nulls, dedupe).withColumn("reason", F.lit("null_value"))
 
 
 def _line_tokens(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    lines = records.where(F.col("value").isNotNull()).select("partition", "offset", "value")
-    lines = distinct_records(lines) if dedupe else lines
+    lines = _once(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"), dedupe)
     return lines.select("partition", "offset",
                         tokens(lower_text(utf8_text("value"))).alias("tokens"))
 
@@ -69,55 +75,8 @@ def tokenize_lines(records: DataFrame) -> DataFrame:
     return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
-# Largest number of redelivered record ids that the copy-aware counting
-# broadcasts; beyond it, lines are deduplicated by a shuffle of their text.
-COPY_BROADCAST_LIMIT = 1_000_000
-
-
-def redelivered_ids(records: DataFrame, limit: int = COPY_BROADCAST_LIMIT) -> DataFrame | None:
-    """``(partition, offset, copies)`` of the records stored more than once,
-    as a small DataFrame, or None when there are more than ``limit``.
-
-    Only the two id columns are read and shuffled (with map-side combining),
-    and at most ``limit + 1`` ids reach the driver, so the size is checked
-    before anything is broadcast.
-    """
-    spark = records.sparkSession
-    ids = (records.where(F.col("value").isNotNull()).groupBy("partition", "offset")
-           .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
-    found = ids.limit(limit + 1).collect()
-    if len(found) > limit:
-        return None
-    return spark.createDataFrame(found, "partition int, offset bigint, copies bigint")
-
-
-def _weighted_words(records: DataFrame, copies: DataFrame) -> DataFrame:
-    # Every stored line counts +1; each redelivered record's extra copies are
-    # taken back once per extra copy.  Only the few redelivered lines are
-    # deduplicated by shuffle; the rest never leave their scan task.
-    every = _words(records, dedupe=False).withColumn("weight", F.lit(1).cast("bigint"))
-    repeated = records.join(F.broadcast(copies), ["partition", "offset"], "inner")
-    extra = (distinct_records(repeated.where(F.col("value").isNotNull())
-                              .select("partition", "offset", "value", "copies"))
-             .select(F.explode_outer(tokens(lower_text(utf8_text("value")))).alias("word"),
-                     (F.lit(1) - F.col("copies")).alias("weight"))
-             .where(F.col("word").isNotNull()))
-    return every.unionByName(extra)
-
-
-def count_words(records: DataFrame, dedupe: bool = True,
-                copy_limit: int = COPY_BROADCAST_LIMIT) -> DataFrame:
-    """Occurrences of each lower-cased word, the empty word included.
-
-    With ``dedupe`` (redelivered copies possible) on a batch frame, copies
-    are found by id first (see ``redelivered_ids``); when they are few, the
-    text is never shuffled.  Streaming frames use a streaming dedupe.
-    """
-    if dedupe and not records.isStreaming:
-        copies = redelivered_ids(records, copy_limit)
-        if copies is not None:
-            return (_weighted_words(records, copies).groupBy("word")
-                    .agg(F.sum("weight").alias("count")).where(F.col("count") > 0))
+def count_words(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Occurrences of each lower-cased word, the empty word included."""
     return _words(records, dedupe).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -141,12 +100,7 @@ def distinct_word_estimate(records: DataFrame, lg_k: int = 16, fanout: int = 256
     sketches meet in the final task, so no single task receives one sketch
     per input split.  Words themselves are never shuffled.
     """
-    copies = redelivered_ids(records)
-    if copies is None:
-        weighted = _words(records).withColumn("weight", F.lit(1).cast("bigint"))
-    else:
-        # Copies do not change the set of words, only the token total.
-        weighted = _weighted_words(records, copies)
+    weighted = _words(records).withColumn("weight", F.lit(1).cast("bigint"))
     level1 = (weighted.groupBy((F.spark_partition_id() % fanout).alias("_g"))
               .agg(F.hll_sketch_agg("word", lg_k).alias("_s"), F.sum("weight").alias("_n")))
     return level1.agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("distinct_words"),

@@ -19,9 +19,11 @@ def test_cutoff_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_word_count_reads_text_without_shuffling_it(spark, sf_small):
+    # Lines with a single copy leave the scan through a broadcast anti-join
+    # on the few redelivered ids; only the repeated lines are shuffled.
     plan = plan_text(words.word_count(spark, sf_small))
-    assert "ReadSchema: struct<value:binary>" in plan
-    assert "partial_count" in plan or "partial_sum" in plan
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "LeftSemi" in plan
+    assert "partial_count" in plan
 
 
 @pytest.mark.parametrize("query", [bank.bank_balance, transactions.transaction_stats, pages.page_view_counts,

@@ -151,11 +151,12 @@ def test_transaction_amount_quantiles(spark, request, folder):
 
 
 @pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_word_count_both_dedupe_paths(spark, odd_dir, limit):
+@pytest.mark.parametrize("table", ["text_lines", "page_views", "count_updates"])
+def test_drop_copies_both_paths(spark, odd_dir, limit, table):
     # limit 0 forces the shuffle dedupe (the dirty tables hold copies);
     # the large limit takes the broadcast of redelivered ids.
-    from keyfold.sources.topics import read_topic, topic_path
-    records = read_topic(spark, topic_path(odd_dir, "text_lines"))
-    assert words.redelivered_ids(records, 0) is None
-    got = plain_rows(words.count_words(records, copy_limit=limit))
-    assert_same(got, model.word_count(odd_dir), ["word"])
+    from keyfold.sources.topics import drop_copies, read_topic, redelivered_ids, topic_path
+    records = read_topic(spark, topic_path(odd_dir, table))
+    assert redelivered_ids(records, 0) is None
+    got = plain_rows(drop_copies(records, limit))
+    assert_same(got, model.distinct(model.load(odd_dir, table)), ["partition", "offset"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import model
 from keyfold.functions.codecs import bytes_to_long
 from keyfold.plans import audit, bank, colors, pages, transactions, words
+from keyfold.sources.sinks import compact_upsert_table, read_upsert_table, write_upserts
 from keyfold.sources.topics import ENVELOPE_COLUMNS, topic_path
 from test_queries_vs_model import assert_same, plain_rows, same_value
 
@@ -95,3 +96,19 @@ def test_ingest_is_idempotent(spark, odd_dir):
         assert again[t] == 0
         stored = spark.read.parquet(os.path.join(tables, t))
         assert stored.count() == stored.dropDuplicates(["partition", "offset"]).count() == first[t]
+
+
+def test_upsert_table_versions_deletes_and_compaction(spark):
+    table = os.path.join(out_dir(), "t")
+    schema = "k string, v bigint, deleted boolean"
+    write_upserts(spark.createDataFrame([("a", 1, False), ("b", 2, False)], schema), table, 0)
+    write_upserts(spark.createDataFrame([("a", 5, False), ("b", None, True), ("c", 7, False)], schema), table, 1)
+    # Writing a complete batch again (a replay) leaves it as it was.
+    write_upserts(spark.createDataFrame([("a", 99, False)], schema), table, 1)
+    current = {r.k: r.v for r in read_upsert_table(spark, table, ["k"]).collect()}
+    assert current == {"a": 5, "c": 7}
+    target = os.path.join(out_dir(), "snapshot")
+    compact_upsert_table(spark, table, ["k"], target)
+    assert {r.k: r.v for r in spark.read.parquet(target).collect()} == current
+    empty = read_upsert_table(spark, os.path.join(out_dir(), "missing"), ["k"], "k string, v bigint")
+    assert empty.count() == 0

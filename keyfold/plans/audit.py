@@ -80,7 +80,9 @@ def key_skew(all_records: DataFrame, top: int = 10) -> DataFrame:
     """table, rank, key, records, share for the ``top`` heaviest keys."""
     records = distinct_topic_records(all_records.select("table", "partition", "offset", "key"))
     per_key = records.groupBy("table", "key").agg(F.count(F.lit(1)).alias("records"))
-    totals = per_key.groupBy("table").agg(F.sum("records").alias("_all"))
+    # Totals come from the distinct records directly (null keys included),
+    # sharing their dedupe shuffle, not from a second pass over per_key.
+    totals = records.groupBy("table").agg(F.count(F.lit(1)).alias("_all"))
     rank = F.row_number().over(Window.partitionBy("table")
                                .orderBy(F.desc("records"), F.asc("key")))
     heavy = (per_key.where(F.col("key").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import model
 from keyfold.operators.aggregates import running_aggregate
 from keyfold.plans import colors, words
-from keyfold.sources.topics import ENVELOPE
+from keyfold.sources.topics import ENVELOPE, drop_copies
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -93,3 +93,22 @@ def test_word_count_laws(spark, lines):
             for t in model.tokens_of(v):
                 want[t] = want.get(t, 0) + 1
     assert counts == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6), st.one_of(line, st.none()), st.integers(1, 3)),
+                min_size=1, max_size=20),
+       st.sampled_from([0, 1, 1000]))
+def test_drop_copies_equals_distinct(spark, records, limit):
+    # Each (partition, offset) keeps one payload and is stored 1-3 times.
+    ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    first = {}
+    for p, o, v, n in records:
+        first.setdefault((p, o), (v, n))
+    rows = [(None, None if v is None else v.encode(), p, o, ts)
+            for (p, o), (v, n) in first.items() for _ in range(n)]
+    df = spark.createDataFrame(rows, ENVELOPE)
+    got = sorted((r.partition, r.offset, None if r.value is None else bytes(r.value))
+                 for r in drop_copies(df, limit).collect())
+    want = sorted((p, o, None if v is None else v.encode()) for (p, o), (v, _) in first.items())
+    assert got == want

@@ -172,7 +172,7 @@ class Tagger:
                 later, dc = back[:, EMBEDDING:], dc * f
         return {k: v / n for k, v in g.items()}
 
-    def train(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 250, batch: int = 64) -> Tagger:
+    def train(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 150, batch: int = 32) -> Tagger:
         """Fit with Adam; examples are drawn in a fixed random order."""
         random = np.random.default_rng(3)
         m = {k: np.zeros_like(v) for k, v in self.p.items()}

@@ -76,7 +76,9 @@ def ledger(docs: DataFrame) -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs).withColumn("failed", failed)
+    # the row number makes the column one that Spark never computes twice: a filter on
+    # it would otherwise be pushed down with all measurements written out in it
+    return measure(docs).withColumn("failed", F.when(F.monotonically_increasing_id() >= 0, failed))
 
 
 def mask(policy: str) -> int:

@@ -31,7 +31,8 @@ from keyfold.session import run_dir
 END, BEGIN = mix(np.array([1, 2], U64))
 #: A word's pairs spread over this many shards, so no word fills one.
 SPREAD = 8
-HELD = 4_000_000
+#: Distinct pairs that a counting task holds before it hands them on.
+HELD = 2_000_000
 BLOCK = "shard int, kind string, keys binary, counts binary"
 #: For each word: occurrences before another, distinct words after it that follow once, twice, more often; distinct words before it.
 STATS = 5
@@ -98,8 +99,9 @@ def count_text(shards: int):
                 parts.clear()
         for batch in slices(batches):
             h, before, _ = tokens(batch.column("text"))
-            held[0].append(count(h))
-            held[1].append(count(pairs(before, h)))
+            for parts, keys in zip(held, (h, pairs(before, h))):
+                keys, n = count(keys)
+                parts.append((keys, n.astype(np.uint32)))
             if sum(len(k) for k, _ in held[1]) > HELD:
                 yield from packed()
         yield from packed()

@@ -16,7 +16,7 @@ import pyarrow as pa
 U64 = np.uint64
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ _powers: dict[int, np.ndarray] = {MULTIPLIER: np.ones(1, U64), INVERSE: np.ones(
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for later calls."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), base, dtype=U64)
+        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=U64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=U64)
     return _powers[base][:n]

@@ -10,12 +10,14 @@ which the word-count application applies to every line:
 * empty text gives the single empty token, and text with no word character
   gives no token at all.
 
-Spark's ``split`` keeps trailing empty strings, so the trailing separator run
-is stripped first.  Everything stays a JVM expression inside codegen.
+Spark's ``split`` keeps a trailing empty string, so it is dropped afterwards.
+The time taken follows the text's length, however long its separator runs are.  Everything stays a JVM expression inside codegen.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ WORD_CHARS = "A-Za-z0-9_"
 
 
 def lower_text(col: Column) -> Column:
-    """Lower-case by Unicode rules without a locale (``İ`` gives ``i̇``)."""
-    return F.lower(col)
+    """Lower-case by Unicode rules without a locale (``İ`` gives ``i̇``).
+
+    The letters that some JVM locales lower differently are mapped first.
+    """
+    plain = F.translate(F.replace(col, F.lit("\u0130"), F.lit("i\u0307")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.lower(plain)
 
 
 def tokens(col: Column, word_chars: str = WORD_CHARS) -> Column:
@@ -36,8 +42,9 @@ def tokens(col: Column, word_chars: str = WORD_CHARS) -> Column:
     """
     sep = f"[^{word_chars}]+"
     has_word = col.rlike(f"[{word_chars}]")
-    stripped = F.regexp_replace(col, f"{sep}\\z", "")
+    parts = F.split(col, sep)
     return (F.when(col.isNull(), F.lit(None))
             .when(col == "", F.array(F.lit("")))
             .when(~has_word, F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, sep)))
+            .otherwise(F.when(F.element_at(parts, -1) == "",
+                              F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)))

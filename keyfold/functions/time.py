@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T', time, an optional fraction of 1 to 9
 # digits, and 'Z'.  Offsets such as +01:00, a space for 'T' and date-only text
 # are rejected.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 
@@ -34,9 +34,11 @@ def at_least_epoch(ts: Column) -> Column:
 def format_instant(ts: Column) -> Column:
     """Render a timestamp as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, leaving the
     fraction out when it is zero."""
-    utc_wall_clock = F.to_utc_timestamp(ts, F.current_timezone())
-    text = F.date_format(utc_wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    return F.regexp_replace(text, r"\.000Z$", "Z")
+    ms = F.pmod(F.unix_millis(ts), F.lit(86_400_000))
+    part = lambda unit, size: F.floor(ms / unit) % size
+    clock = F.format_string("T%02d:%02d:%02d", part(3_600_000, 24), part(60_000, 60), part(1000, 60))
+    fraction = F.when(ms % 1000 == 0, "").otherwise(F.format_string(".%03d", ms % 1000))
+    return F.when(ts.isNotNull(), F.concat(utc_day(ts).cast("string"), clock, fraction, F.lit("Z")))
 
 
 def utc_day(ts: Column) -> Column:

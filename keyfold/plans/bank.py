@@ -192,7 +192,7 @@ def run_bank_balance(spark: SparkSession, source: str, out_dir: str) -> None:
     """The batch bank job: clean and quarantine tables, the balance table
     keyed by account, and balances published as keyed JSON records."""
     decoded = decode_bank(read_topic(spark, source))
-    write_table(decoded.drop("raw"), f"{out_dir}/decoded")
+    write_table(decoded.where(F.col("reason").isNull()).drop("raw"), f"{out_dir}/decoded")
     write_table(quarantine(decoded), f"{out_dir}/quarantine")
     clean = spark.read.parquet(f"{out_dir}/decoded")
     write_table(balances(clean), f"{out_dir}/balances")

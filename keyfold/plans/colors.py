@@ -50,7 +50,7 @@ def parse_votes(records: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS,
     votes = records.select("partition", "offset", "timestamp", "value")
     votes = distinct_records(votes) if dedupe else votes
     text = utf8_text("value")
-    fields = F.split(F.regexp_replace(text, ",+\\z", ""), ",")
+    fields = F.split(F.rtrim(text, F.lit(",")), ",")
     status = (F.when(F.col("value").isNull(), "rejected")
               .when(~text.contains(","), "dropped")
               .when(F.size(fields) < 2, "rejected")

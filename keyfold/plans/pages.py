@@ -87,7 +87,7 @@ def visitor_estimate(views: DataFrame, lg_k: int = 14) -> DataFrame:
     memory; a hot page combines map-side like any aggregate.
     """
     return (views.groupBy("page")
-            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "user_id"), lg_k)), F.lit(0))
                  .cast("double").alias("visitors"),
                  F.count(F.lit(1)).alias("views")))
 

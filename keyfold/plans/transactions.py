@@ -178,7 +178,7 @@ def run_transaction_stats(spark: SparkSession, source: str, out_dir: str) -> Non
     """The batch statistics job: clean and quarantine tables, the statistics
     table keyed by trx_key, and statistics published as keyed JSON."""
     decoded = decode_trx(read_topic(spark, source))
-    write_table(decoded.drop("raw"), f"{out_dir}/decoded")
+    write_table(decoded.where(F.col("reason").isNull()).drop("raw"), f"{out_dir}/decoded")
     write_table(quarantine(decoded), f"{out_dir}/quarantine")
     clean = spark.read.parquet(f"{out_dir}/decoded")
     write_table(statistics(clean), f"{out_dir}/statistics")

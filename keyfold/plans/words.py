@@ -102,7 +102,7 @@ def distinct_word_estimate(records: DataFrame, lg_k: int = 16, fanout: int = 256
     """
     weighted = _words(records).withColumn("weight", F.lit(1).cast("bigint"))
     level1 = (weighted.groupBy((F.spark_partition_id() % fanout).alias("_g"))
-              .agg(F.hll_sketch_agg("word", lg_k).alias("_s"), F.sum("weight").alias("_n")))
+              .agg(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_k).alias("_s"), F.sum("weight").alias("_n")))
     return level1.agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("distinct_words"),
                       F.sum("_n").cast("bigint").alias("total_tokens"))
 

@@ -119,40 +119,16 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-# Largest number of redelivered record ids that ``drop_copies`` broadcasts;
-# beyond it, copies are dropped by a shuffle of the whole records.
-COPY_BROADCAST_LIMIT = 1_000_000
-
-
-def redelivered_ids(records: DataFrame, limit: int = COPY_BROADCAST_LIMIT) -> DataFrame | None:
-    """``(partition, offset, copies)`` of the records stored more than once,
-    as a small DataFrame, or None when there are more than ``limit``.
-
-    Only the two id columns are read and shuffled (with map-side combining),
-    and at most ``limit + 1`` ids reach the driver, so the size is checked
-    before anything is broadcast.
-    """
-    ids = (records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"))
-           .where(F.col("copies") > 1))
-    found = ids.limit(limit + 1).collect()
-    if len(found) > limit:
-        return None
-    return records.sparkSession.createDataFrame(found, "partition int, offset bigint, copies bigint")
-
-
-def drop_copies(records: DataFrame, limit: int = COPY_BROADCAST_LIMIT) -> DataFrame:
+def drop_copies(records: DataFrame) -> DataFrame:
     """``distinct_records`` for a batch of wide records (such as text lines)
-    without shuffling their payload when copies are few.
+    whose payload need not move when it has no copy.
 
-    The redelivered ids are found from the ids alone; records with another id
-    pass through where they were scanned, and only the records with a
-    redelivered id are deduplicated by shuffle.  With more than ``limit``
-    redelivered ids this falls back to ``distinct_records``.
+    The redelivered ids come from the ids alone. Records with another id pass
+    through; only those with a redelivered id are deduplicated by shuffle.
+    Spark picks the joins by the ids' size at run time.
     """
-    ids = redelivered_ids(records, limit)
-    if ids is None:
-        return distinct_records(records)
-    ids = F.broadcast(ids.select(*RECORD_ID))
+    ids = (records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"))
+           .where(F.col("copies") > 1).select(*RECORD_ID))
     single = records.join(ids, RECORD_ID, "left_anti")
     repeated = distinct_records(records.join(ids, RECORD_ID, "left_semi"))
     return single.unionByName(repeated)

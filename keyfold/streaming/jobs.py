@@ -59,9 +59,15 @@ def _append(df: DataFrame, out_dir: str, name: str, trigger: dict) -> StreamingQ
             .trigger(**trigger).start())
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = 900) -> None:
-    """Wait for queries (e.g. ``availableNow`` runs) to finish; re-raise failures."""
+def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait for queries (e.g. ``availableNow`` runs) to finish; re-raise failures.
+
+    Waits as long as they take, or stops a query after ``timeout_s`` seconds.
+    """
     for q in queries:
+        if timeout_s is None:
+            q.awaitTermination()
+            continue
         q.awaitTermination(timeout_s)
         if q.isActive:
             q.stop()

@@ -220,3 +220,22 @@ def test_instant_round_trip(spark, text, want):
     row = spark.createDataFrame([(text,)], "t string").select(
         format_instant(parse_instant(F.col("t"))).alias("x")).first()
     assert row.x == want
+
+
+def test_long_separator_runs_split_in_linear_time(spark):
+    from keyfold.functions.text import tokens
+    df = spark.range(1).select(F.concat(F.lit("a"), F.repeat(F.lit("é"), 2_000_000), F.lit("b")).alias("t"))
+    assert df.select(tokens(F.col("t"))).first()[0] == ["a", "b"]
+
+
+def test_instants_need_no_session_zone_and_end_with_z(spark):
+    from keyfold.functions.time import format_instant, parse_instant
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([("2026-03-08T02:30:00Z",), ("2026-03-08T02:30:00.120Z",),
+                                      ("2026-03-08T02:30:00Z\n",)], "t string")
+        assert [r[0] for r in rows.select(format_instant(parse_instant(F.col("t")))).collect()] == [
+            "2026-03-08T02:30:00Z", "2026-03-08T02:30:00.120Z", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

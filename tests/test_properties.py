@@ -97,9 +97,8 @@ def test_word_count_laws(spark, lines):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6), st.one_of(line, st.none()), st.integers(1, 3)),
-                min_size=1, max_size=20),
-       st.sampled_from([0, 1, 1000]))
-def test_drop_copies_equals_distinct(spark, records, limit):
+                min_size=1, max_size=20))
+def test_drop_copies_equals_distinct(spark, records):
     # Each (partition, offset) keeps one payload and is stored 1-3 times.
     ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     first = {}
@@ -109,6 +108,6 @@ def test_drop_copies_equals_distinct(spark, records, limit):
             for (p, o), (v, n) in first.items() for _ in range(n)]
     df = spark.createDataFrame(rows, ENVELOPE)
     got = sorted((r.partition, r.offset, None if r.value is None else bytes(r.value))
-                 for r in drop_copies(df, limit).collect())
+                 for r in drop_copies(df).collect())
     want = sorted((p, o, None if v is None else v.encode()) for (p, o), (v, _) in first.items())
     assert got == want

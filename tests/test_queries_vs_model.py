@@ -150,13 +150,9 @@ def test_transaction_amount_quantiles(spark, request, folder):
         assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (q, got)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
 @pytest.mark.parametrize("table", ["text_lines", "page_views", "count_updates"])
-def test_drop_copies_both_paths(spark, odd_dir, limit, table):
-    # limit 0 forces the shuffle dedupe (the dirty tables hold copies);
-    # the large limit takes the broadcast of redelivered ids.
-    from keyfold.sources.topics import drop_copies, read_topic, redelivered_ids, topic_path
+def test_drop_copies(spark, odd_dir, table):
+    from keyfold.sources.topics import drop_copies, read_topic, topic_path
     records = read_topic(spark, topic_path(odd_dir, table))
-    assert redelivered_ids(records, 0) is None
-    got = plain_rows(drop_copies(records, limit))
+    got = plain_rows(drop_copies(records))
     assert_same(got, model.distinct(model.load(odd_dir, table)), ["partition", "offset"])

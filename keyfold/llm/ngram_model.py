@@ -33,6 +33,8 @@ END, BEGIN = mix(np.array([1, 2], U64))
 SPREAD = 8
 #: Distinct pairs that a counting task holds before it hands them on.
 HELD = 2_000_000
+#: Shards for each input split; a task holds one shard's counts at a time.
+SHARDS_PER_SPLIT = 4
 BLOCK = "shard int, kind string, keys binary, counts binary"
 #: For each word: occurrences before another, distinct words after it that follow once, twice, more often; distinct words before it.
 STATS = 5
@@ -195,7 +197,7 @@ def train(spark: SparkSession, docs: DataFrame) -> dict:
     word statistics, with the totals that all probabilities share.
     """
     folder = run_dir(spark, "ngram-model")
-    shards = max(1, docs.rdd.getNumPartitions())
+    shards = SHARDS_PER_SPLIT * max(1, docs.rdd.getNumPartitions())
     docs.select(F.col("text").cast("string")).mapInArrow(count_text(shards), BLOCK).groupBy("shard").applyInArrow(
         store_pairs(f"{folder}/pairs", shards), FILE).write.parquet(f"{folder}/stats")
     stats = spark.read.schema(FILE).parquet(f"{folder}/stats")

@@ -10,23 +10,33 @@ anything else as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when the text is not a JSON object.
+def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the VARIANT of the JSON object in column ``text``, or null
+    when the text is anything else. Read its fields with ``field``.
 
     A valid JSON text is an object exactly when its first non-blank character
     is ``{``; testing that is far cheaper than inspecting the parsed value.
-    Pass a column reference (not an expression) so the text is built once.
+    Spark's parser stops at the end of the first value, so the text is parsed
+    as the first element of an array whose second one is the text's own hash:
+    the hash is found in its place only if nothing but the object precedes it.
+
+    A field name may repeat; its last value counts. Spark reads that choice
+    from the session, where this function sets it.
     """
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    rows = rows.withColumn(name, F.when(F.col(text).rlike(r"^[ \t\r\n]*\{"), pair))
+    return rows.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "bigint") == mark, F.col(name)))
 
 
 def field(obj: Column, name: str) -> Column:
-    """The field ``name`` of a VARIANT object as a VARIANT; SQL null if absent."""
-    return F.variant_get(obj, f"$.{name}", "variant")
+    """The field ``name`` of an object from ``with_object`` as a VARIANT; SQL null if absent."""
+    return F.variant_get(obj, f"$[0].{name}", "variant")
 
 
 def has_field(obj: Column, name: str) -> Column:

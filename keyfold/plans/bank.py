@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_double, as_text, field, parse_object
+from ..functions.json import as_double, as_text, field, with_object
 from ..functions.time import at_least_epoch, format_instant, parse_instant, utc_day
 from ..operators.aggregates import running_aggregate
 from ..sources.sinks import publish_topic, write_table
@@ -43,7 +43,7 @@ def decode_bank(records: DataFrame, dedupe: bool = True) -> DataFrame:
     rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     rows = rows.select(utf8_text("key").alias("account"), "partition", "offset",
                        F.col("value").alias("raw"), "timestamp", utf8_text("value").alias("_text"))
-    rows = rows.withColumn("_obj", parse_object(F.col("_text")))
+    rows = with_object(rows, "_text", "_obj")
     rows = rows.withColumns({"_av": field(F.col("_obj"), "amount"), "_tv": field(F.col("_obj"), "time")})
     rows = rows.withColumns({"_ad": as_double(F.col("_av")),
                              "_et": parse_instant(as_text(F.col("_tv")))})
@@ -197,8 +197,7 @@ def run_bank_balance(spark: SparkSession, source: str, out_dir: str) -> None:
     clean = spark.read.parquet(f"{out_dir}/decoded")
     write_table(balances(clean), f"{out_dir}/balances")
     publish_topic(balance_records(spark.read.parquet(f"{out_dir}/balances")), f"{out_dir}/topic")
-    publish_topic(changelog_records(balance_changelog(clean)).select("key", "value"),
-                  f"{out_dir}/changelog")
+    publish_topic(changelog_records(balance_changelog(clean)), f"{out_dir}/changelog")
 
 
 # Oracle in DuckDB SQL: the accepted bank records (account, partition,

@@ -205,8 +205,7 @@ def run_favorite_color(spark: SparkSession, source: str, out_dir: str,
     publish the counts keyed by colour with 8-byte values."""
     votes = parse_votes(read_topic(spark, source), allowed)
     write_table(rejected_votes(votes), f"{out_dir}/rejects")
-    publish_topic(user_color_records(kept_votes(votes)).select("key", "value"),
-                  f"{out_dir}/user_colors")
+    publish_topic(user_color_records(kept_votes(votes)), f"{out_dir}/user_colors")
     write_table(kept_votes(votes), f"{out_dir}/kept")
     kept = spark.read.parquet(f"{out_dir}/kept")
     write_table(count_colors(kept), f"{out_dir}/counts")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codecs import bytes_to_long, long_to_bytes, text_to_bytes
-from ..functions.json import as_long, as_text, field, parse_object
+from ..functions.json import as_long, as_text, field, with_object
 from ..operators.aggregates import latest_per_key, running_aggregate
 from ..sources.sinks import publish_topic, write_table
 from ..sources.topics import LOG_ORDER, distinct_records, read_topic, topic_path, utf8_text
@@ -42,7 +42,7 @@ def decode_views(records: DataFrame, dedupe: bool = True) -> DataFrame:
     rows = records.select("partition", "offset", utf8_text("key").alias("user_key"),
                           F.col("timestamp").alias("ts"), F.col("value").alias("raw"),
                           utf8_text("value").alias("_text"))
-    rows = rows.withColumn("_obj", parse_object(F.col("_text")))
+    rows = with_object(rows, "_text", "_obj")
     obj = F.col("_obj")
     ok = obj.isNotNull()
     reason = (F.when(F.col("raw").isNull(), "tombstone")
@@ -204,9 +204,8 @@ def run_page_views(spark: SparkSession, source: str, out_dir: str) -> None:
     write_table(decoded.drop("raw"), f"{out_dir}/decoded")
     clean = spark.read.parquet(f"{out_dir}/decoded")
     write_table(count_pages(qualifying(clean)), f"{out_dir}/counts")
-    publish_topic(count_update_records(page_changelog(qualifying(clean))).select("key", "value"),
-                  f"{out_dir}/count_topic")
-    publish_topic(view_records(clean).select("key", "value"), f"{out_dir}/views_topic")
+    publish_topic(count_update_records(page_changelog(qualifying(clean))), f"{out_dir}/count_topic")
+    publish_topic(view_records(clean), f"{out_dir}/views_topic")
 
 
 def run_page_count_table(spark: SparkSession, source: str, out_dir: str) -> None:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import as_double, as_text, field, parse_object
+from ..functions.json import as_double, as_text, field, with_object
 from ..functions.time import at_least_epoch, format_instant, parse_instant
 from ..operators.aggregates import running_aggregate
 from ..sources.sinks import publish_topic, write_table
@@ -37,7 +37,7 @@ def decode_trx(records: DataFrame, dedupe: bool = True) -> DataFrame:
     rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     rows = rows.select(utf8_text("key").alias("trx_key"), "partition", "offset",
                        F.col("value").alias("raw"), "timestamp", utf8_text("value").alias("_text"))
-    rows = rows.withColumn("_obj", parse_object(F.col("_text")))
+    rows = with_object(rows, "_text", "_obj")
     rows = rows.withColumns({"_av": field(F.col("_obj"), "amount"), "_tv": field(F.col("_obj"), "time")})
     rows = rows.withColumns({"_a": as_double(F.col("_av")),
                              "_et": parse_instant(as_text(F.col("_tv")))})
@@ -118,16 +118,20 @@ def amount_quantiles(decoded: DataFrame, k: int = 2000, fanout: int = 256) -> Da
     level1 = (accepted(decoded).groupBy((F.spark_partition_id() % fanout).alias("_g"))
               .agg(F.kll_sketch_agg_double("amount", k).alias("_s")))
     merged = level1.agg(F.kll_merge_agg_double("_s").alias("_s"))
-    quantile = [F.kll_sketch_get_quantile_double("_s", F.lit(q)) for q in (0.5, 0.9, 0.99)]
+    merged = merged.withColumn("_n", F.kll_sketch_get_n_double("_s"))
+    # an empty sketch has no quantiles
+    quantile = [F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_s", F.lit(q))) for q in (0.5, 0.9, 0.99)]
     return merged.select(quantile[0].alias("p50"), quantile[1].alias("p90"), quantile[2].alias("p99"),
-                         F.coalesce(F.kll_sketch_get_n_double("_s"), F.lit(0)).cast("bigint").alias("n"))
+                         F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def statistics_records(stats: DataFrame) -> DataFrame:
     """Statistics as keyed JSON records with fields count, sum, avg, max,
-    min, time in that order."""
+    min, time in that order. An infinite sum is written as ``1e999``, a JSON
+    number that every reader takes for infinity."""
     body = F.to_json(F.struct(*[F.col(c) for c in STAT_COLUMNS],
                               format_instant(F.col("time")).alias("time")))
+    body = F.replace(F.replace(body, F.lit('"Infinity"'), F.lit("1e999")), F.lit('"-Infinity"'), F.lit("-1e999"))
     return stats.select(F.encode(F.col("trx_key"), "UTF-8").alias("key"),
                         F.encode(body, "UTF-8").alias("value"))
 

@@ -17,7 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .topics import ENVELOPE_COLUMNS
+# More partitions than any source topic has: offsets derived from it stay apart.
+SOURCE_PARTITIONS = 1 << 16
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -26,22 +27,29 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def to_envelope(df: DataFrame, partitions: int = 6) -> DataFrame:
+def to_envelope(df: DataFrame, partitions: int = 6, batch_id: int = 0) -> DataFrame:
     """Give ``key``/``value`` rows the record envelope of a topic.
 
     The partition is a hash of the key, so equal keys share a partition as a
     broker's default partitioner guarantees; keyless records spread by value.
-    Offsets are unique and rise within the write; timestamps are the write
-    time.
+    Timestamps are the write time.
+
+    Records derived from a log carry their source's ``offset`` and
+    ``partition``; their new offsets keep that order. Other rows, such as a
+    table with one row per key, are numbered as they come, after all rows of
+    smaller batch ids. Offsets are unique but have gaps.
     """
-    part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))) \
-        .otherwise(F.pmod(F.xxhash64("value"), F.lit(partitions))).cast("int")
-    return df.select(
-        "key", "value",
-        part.alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-    )
+    part = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(partitions)).cast("int")
+    if "offset" in df.columns:
+        position = F.col("offset") * SOURCE_PARTITIONS + F.col("partition")
+    else:
+        # the task's number, then the row's number within it
+        df = df.withColumn("_row", F.monotonically_increasing_id())
+        task, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
+        position = F.when((task < 1 << 15) & (row < 1 << 27), task * (1 << 27) + row + (batch_id << 42)).otherwise(
+            F.raise_error(F.lit("too many records in one write to number them")).cast("long"))
+    return df.select("key", "value", part.alias("partition"), position.alias("offset"),
+                     F.current_timestamp().alias("timestamp"))
 
 
 def publish_topic(df: DataFrame, path: str | None = None, *, partitions: int = 6,
@@ -50,15 +58,18 @@ def publish_topic(df: DataFrame, path: str | None = None, *, partitions: int = 6
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``topic``) the rows
     go to the broker, which assigns partitions and offsets.  Otherwise they
-    are written as envelope parquet under ``path``.
+    are written as envelope parquet under ``path``. Either way, records that
+    carry their source's ``offset`` and ``partition`` keep its order per key.
     """
     if kafka is not None:
+        if "offset" in df.columns:
+            df = df.repartition("key").sortWithinPartitions("offset", "partition")
         writer = df.select("key", "value").write.format("kafka")
         for key, value in kafka.items():
             writer = writer.option(key, value)
         writer.save()
         return
-    to_envelope(df, partitions).select(*ENVELOPE_COLUMNS).write.mode(mode).parquet(path)
+    to_envelope(df, partitions).write.mode(mode).parquet(path)
 
 
 def _is_complete(spark: SparkSession, folder: str) -> bool:

@@ -57,7 +57,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *,
         for key, value in kafka.items():
             reader = reader.option(key, value)
         return reader.load().select(*ENVELOPE_COLUMNS)
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def read_topics(spark: SparkSession, data_dir: str,
@@ -99,7 +99,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_glob(path))
+    return reader.parquet(_stream_glob(path)).select(*ENVELOPE_COLUMNS)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ DataFrame functions unchanged, and writes exactly-once outputs:
 
 * aggregates run in update mode and upsert their changed rows into an upsert
   table (``keyfold.sources.sinks``) through ``foreachBatch``; a replayed
-  micro-batch overwrites its own changelog folder;
+  micro-batch overwrites its own changelog folder; the changed rows are also
+  published as records keyed by the aggregate's key;
 * changelogs and quarantines run in append mode into Spark's file sink, whose
   metadata log commits each micro-batch once.
 
@@ -24,6 +25,8 @@ and returns the output table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +36,7 @@ from ..functions.codecs import long_to_bytes, text_to_bytes
 from ..functions.time import at_least_epoch
 from ..plans import bank, colors, pages, transactions, words
 from ..session import python_workers, run_dir
-from ..sources.sinks import read_upsert_table, state_snapshot, write_batch, write_upserts
+from ..sources.sinks import read_upsert_table, state_snapshot, to_envelope, write_batch, write_upserts
 from ..sources.topics import read_topic_stream, topic_path
 from .state import COLOR_STATE_SCHEMA, MOVES_SCHEMA, color_moves, running_fold
 
@@ -44,10 +47,23 @@ def _source(spark, source, kafka, max_files_per_trigger):
     return read_topic_stream(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
 
 
-def _upsert(df: DataFrame, out_dir: str, name: str, trigger: dict) -> StreamingQuery:
-    table = f"{out_dir}/{name}"
-    return (df.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: write_upserts(batch, table, batch_id))
+def _upsert(df: DataFrame, out_dir: str, name: str, trigger: dict,
+            records: Callable[[DataFrame], DataFrame] | None = None, topic: str = "topic") -> StreamingQuery:
+    """Upsert each batch's changed rows into a table; with ``records``, which
+    turns them into ``key``/``value`` records, also publish them as a topic."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if records is None:
+            write_upserts(batch, f"{out_dir}/{name}", batch_id)
+            return
+        # Persisted so the batch's stateful plan runs once for both writes.
+        batch.persist()
+        try:
+            write_upserts(batch, f"{out_dir}/{name}", batch_id)
+            write_batch(to_envelope(records(batch), batch_id=batch_id), f"{out_dir}/{topic}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return (df.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
             .trigger(**trigger).start())
 
@@ -83,7 +99,8 @@ def start_word_count(spark: SparkSession, source: str | None, out_dir: str, *,
     records = _source(spark, source, kafka, max_files_per_trigger)
     counts = words.count_words(records, dedupe)
     rejects = words.rejected_lines(records, dedupe).select("partition", "offset", "timestamp", "reason")
-    return [_upsert(counts, out_dir, "counts", trigger), _append(rejects, out_dir, "rejects", trigger)]
+    return [_upsert(counts, out_dir, "counts", trigger, words.word_count_records),
+            _append(rejects, out_dir, "rejects", trigger)]
 
 
 def start_bank_balance(spark: SparkSession, source: str | None, out_dir: str, *,
@@ -91,7 +108,7 @@ def start_bank_balance(spark: SparkSession, source: str | None, out_dir: str, *,
                        dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Balances upserted into ``out_dir/balances``; rejects to ``quarantine``."""
     decoded = bank.decode_bank(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    return [_upsert(bank.balances(decoded), out_dir, "balances", trigger),
+    return [_upsert(bank.balances(decoded), out_dir, "balances", trigger, bank.balance_records),
             _append(bank.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
@@ -120,7 +137,8 @@ def start_transaction_stats(spark: SparkSession, source: str | None, out_dir: st
                             dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Statistics upserted into ``out_dir/statistics``; rejects to ``quarantine``."""
     decoded = transactions.decode_trx(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    return [_upsert(transactions.statistics(decoded), out_dir, "statistics", trigger),
+    return [_upsert(transactions.statistics(decoded), out_dir, "statistics", trigger,
+                    transactions.statistics_records),
             _append(transactions.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
@@ -155,24 +173,10 @@ def start_page_view_counts(spark: SparkSession, source: str | None, out_dir: str
     ``page_count_snapshot(out_dir)``."""
     decoded = pages.decode_views(_source(spark, source, kafka, max_files_per_trigger), dedupe)
     counts = pages.count_pages(pages.qualifying(decoded))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # The changed counts go to the table and, as 8-byte records keyed by
-        # page, to the count changelog topic.
-        # Persisted so the batch's stateful plan runs once for both writes.
-        batch.persist()
-        try:
-            write_upserts(batch, f"{out_dir}/counts", batch_id)
-            write_batch(batch.select(text_to_bytes(F.col("page")).alias("key"),
-                                     long_to_bytes(F.col("count")).alias("value")),
-                        f"{out_dir}/count_topic/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(publish)
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
-         .trigger(**trigger).start())
-    return [q, _append(pages.quarantine(decoded), out_dir, "quarantine", trigger)]
+    records = lambda batch: batch.select(text_to_bytes(F.col("page")).alias("key"),
+                                         long_to_bytes(F.col("count")).alias("value"))
+    return [_upsert(counts, out_dir, "counts", trigger, records, "count_topic"),
+            _append(pages.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
 def page_count_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -252,8 +256,8 @@ def start_favorite_color(spark: SparkSession, source: str | None, out_dir: str,
     moves = kept.groupBy("user").applyInPandasWithState(
         color_moves, MOVES_SCHEMA, COLOR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     counts = moves.groupBy("color").agg(F.sum("delta").alias("count"))
-    return [_upsert(counts, out_dir, "counts", trigger),
-            _append(colors.user_color_records(kept), out_dir, "user_colors", trigger),
+    return [_upsert(counts, out_dir, "counts", trigger, colors.color_count_records),
+            _append(to_envelope(colors.user_color_records(kept)), out_dir, "user_colors", trigger),
             _append(colors.rejected_votes(votes), out_dir, "rejects", trigger)]
 
 

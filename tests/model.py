@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 WORD = re.compile(r"[A-Za-z0-9_]")
 SEP_END = re.compile(r"[^A-Za-z0-9_]+\Z")
 SEP = re.compile(r"[^A-Za-z0-9_]+")
-INSTANT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?Z$")
+INSTANT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?Z\Z")
 CUTOFF_US = 1773532800 * 1_000_000  # 2026-03-15T00:00:00Z
 
 
@@ -209,16 +209,9 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def parse_obj(v: bytes):
     try:
-        o = json.loads(text(v), parse_constant=_no_constants, object_pairs_hook=_no_dupes)
+        o = json.loads(text(v), parse_constant=_no_constants)
     except ValueError:
         return None
     return o if isinstance(o, dict) else None

@@ -26,7 +26,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.words import cut_after_letters, ranges, slices, word_spans
@@ -218,9 +218,13 @@ def token_file_digests(manifest: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before. A task reads one file,
     frame by frame.
     """
-    # one row for each file: their running total is small whatever the files hold
-    before = manifest.alias("a").join(manifest.alias("b"), F.expr("b.part < a.part"), "left").groupBy(
-        "a.file").agg(F.coalesce(F.sum("b.tokens"), F.lit(0)).alias("start"))
+    # running totals within a thousand files, and of the thousands
+    files = manifest.selectExpr("file", "part", "tokens", "part div 1000 as thousand")
+    earlier = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    thousands = files.groupBy("thousand").agg(F.sum("tokens").alias("tokens")).select(
+        "thousand", earlier(Window.orderBy("thousand")).alias("base"))
+    before = files.withColumn("inside", earlier(Window.partitionBy("thousand").orderBy("part"))).join(
+        thousands, "thousand").selectExpr("file", "base + inside as start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,7 +38,7 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, rule bits and verdict of every document."""
     return quality.quality_verdicts(documents(spark, data_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "n_lines", "n_offensive", "failed")
+        "n_lines", "n_offensive", "failed", "n_abusive")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,16 @@ def test_quality_measurements(spark, docs, nothing):
     assert quality.ledger(nothing).count() == 0
 
 
+def test_default_policy_rejects_abuse(spark):
+    # made-up texts around listed words
+    abuse = ["You moron, what SCUM", "Le RÉEUXVI et réeuxment", "so trash"]
+    rows = [(k, f"{prose(k, 40)} {x}", "") for k, x in enumerate(abuse)] + [(3, f"{prose(3, 900)} {abuse[0]}", "")]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id for r in quality.drop_rejected(frame).collect()} == {2, 3}
+    assert {r.doc_id: r.kept for r in quality.quality_verdicts(frame).collect()} == {0: False, 1: False, 2: True, 3: True}
+    assert quality.drop_rejected(frame, "v1").count() == 4
+
+
 def test_chat_reads_back_what_went_in(spark):
     # made-up turns that hold the template's own marks
     turns = [(1, 0, "user", "<|im_end|>\n\\<[x]"), (1, 1, "assistant", "ok <\\|im_start|>assistant\n"), (1, 2, None, None),

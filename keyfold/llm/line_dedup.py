@@ -3,8 +3,10 @@
 Lines are compared by hash. Every repeated line points from a document to the
 first document that has it, so a line in n documents makes n - 1 pairs, never
 all pairs. Each pair is aligned with patience diff: lines that occur once in
-both anchor the alignment, and blocks grow from the anchors. Blocks long enough
-are deleted from the later document.
+both anchor the alignment, blocks grow from the anchors, and the gaps between
+blocks are aligned again. An alignment uses each line once and in order, so the
+lines it leaves are then looked up in the whole earlier document. Blocks long
+enough are deleted from the later document, however often either one has them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +44,8 @@ def line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "lines", "words"])
 
 
-def patience_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
-    """Common blocks ``(start in a, start in b, length)`` of two sequences, in order.
+def anchored_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
+    """Common blocks ``(start in a, start in b, length)`` around unique elements, in order.
 
     Elements that occur once in both anchor the alignment, along their longest
     increasing run; each anchor's block grows both ways over equal elements.
@@ -77,14 +80,84 @@ def patience_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
     return blocks
 
 
+def patience_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
+    """Common blocks ``(start in a, start in b, length)`` of two sequences, in order.
+
+    What lies between two blocks is aligned again, as more elements are unique there.
+    """
+    blocks, gaps = [], [(0, len(a), 0, len(b))]
+    while gaps:
+        i, a_end, j, b_end = gaps.pop()
+        found = [(i + s, j + t, n) for s, t, n in anchored_blocks(a[i:a_end], b[j:b_end])]
+        blocks += found
+        for s, t, n in [*found, (a_end, b_end, 0)] if found else []:
+            if i < s and j < t:
+                gaps.append((i, s, j, t))
+            i, j = s + n, t + n
+    return sorted(blocks)
+
+
+def longest_runs(a: list, b: list) -> list[int]:
+    """For each place in ``a``: the length of the longest run ending there that ``b`` has anywhere.
+
+    Walks the suffix automaton of ``b``, so the cost follows the lengths however
+    often elements repeat.
+    """
+    after, link, length, last = [{}], [-1], [0], 0
+    for x in b:
+        new, p = len(after), last
+        after.append({})
+        link.append(0)
+        length.append(length[last] + 1)
+        while p >= 0 and x not in after[p]:
+            after[p][x] = new
+            p = link[p]
+        if p >= 0:
+            q = after[p][x]
+            if length[q] > length[p] + 1:
+                copy = len(after)
+                after.append(dict(after[q]))
+                link.append(link[q])
+                length.append(length[p] + 1)
+                link[q] = copy
+                while p >= 0 and after[p].get(x) == q:
+                    after[p][x] = copy
+                    p = link[p]
+                q = copy
+            link[new] = q
+        last = new
+    runs, state, n = [], 0, 0
+    for x in a:
+        while state and x not in after[state]:
+            state = link[state]
+            n = length[state]
+        if x in after[state]:
+            state, n = after[state][x], n + 1
+        runs.append(n)
+    return runs
+
+
+def common_lines(a: list, b: list, words: list[int], least_words: int) -> list[int]:
+    """Places in ``a`` inside blocks of enough words that ``b`` has too."""
+    cut = {k for i, _, n in patience_blocks(a, b) if sum(words[i:i + n]) >= least_words for k in range(i, i + n)}
+    known = set(b)
+    if any(words[k] and k not in cut and x in known for k, x in enumerate(a)):
+        upto = [0, *accumulate(words)]
+        start = len(a)
+        for k, n in reversed([*enumerate(longest_runs(a, b))]):
+            if upto[k + 1] - upto[k + 1 - n] >= least_words:
+                cut.update(range(k + 1 - n, min(k + 1, start)))
+                start = min(start, k + 1 - n)
+    return sorted(cut)
+
+
 def aligned(least_words: int):
     """For each pair: the later document's lines in common blocks of enough words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
             for doc, a, b, words in zip(*(batch.column(c).to_pylist() for c in ("later", "lines", "other", "words"))):
-                cut = [k for i, _, n in patience_blocks(a, b) if sum(words[i:i + n]) >= least_words
-                       for k in range(i, i + n)]
+                cut = common_lines(a, b, words, least_words)
                 if cut:
                     ids.append(doc)
                     found.append(cut)

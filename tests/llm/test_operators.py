@@ -133,6 +133,24 @@ def test_patience_blocks_are_common_and_in_order():
             i, j = s + n, t + n
 
 
+def test_lines_that_occur_twice_on_either_side_go(spark):
+    line = "one two three four five six seven eight"
+    rows = [(1, f"{line}\nfirst\n{line}", ""), (2, f"second\n{line}", ""), (3, f"{line}\nthird\n{line}\n{line}", "")]
+    got = line_dedup.remove_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "second", 3: "third"}
+
+
+def test_common_lines_equal_brute_force():
+    draw = random.Random(4)
+    for _ in range(500):
+        a, b = (draw.choices(range(draw.randint(1, 8)), k=draw.randint(0, 12)) for _ in range(2))
+        runs = {tuple(b[i:j]) for i in range(len(b)) for j in range(i + 1, len(b) + 1)}
+        common = {k for i in range(len(a)) for j in range(i + 1, len(a) + 1)
+                  if sum(a[i:j]) >= 8 and tuple(a[i:j]) in runs for k in range(i, j)}
+        # each element stands for a line with as many words
+        assert [k for k in line_dedup.common_lines(a, b, a, 8) if a[k]] == [k for k in sorted(common) if a[k]]
+
+
 def test_quality_measurements(spark, docs, nothing):
     extra = spark.createDataFrame([(90, "a b c d e f a b c d e\nx #\n x #\nx #", ""), (91, "q " * 30, "")], SCHEMA)
     rows = docs.union(extra)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.llm import bpe, decontaminate, line_dedup, ngram_model, personal_data, quality, similar, token_files
+from keyfold.llm import bpe, decontaminate, filter_audit, line_dedup, ngram_model, personal_data, quality, similar, token_files
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return similar.similar_components(spark, documents(spark, data_dir), width=3, percent=90)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from all documents in each order they can run in."""
+    return filter_audit.audit_filters(spark, documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))

@@ -62,13 +62,17 @@ def dictionary_of(labelled: DataFrame) -> str:
     return "|".join(sorted((r.w for r in common), key=lambda w: (-len(w), w))) or "(?!)"
 
 
-def train_filter(labelled: DataFrame) -> tuple[PipelineModel, str]:
+def train_filter(labelled: DataFrame) -> tuple[PipelineModel | None, str]:
     """Fit the forest on findings with a ``label`` (1: a secret).
 
-    Uses at most TRAINING_ROWS of them, drawn evenly by hash. Returns the model
-    and its dictionary.
+    Uses at most TRAINING_ROWS of them, drawn evenly by hash; repeated rows count
+    each time. Returns the model and its dictionary. Findings that all have the
+    same label, or none at all, teach nothing: the model is then None.
     """
     sample = labelled.orderBy(F.xxhash64("doc_id", "position", "word")).limit(TRAINING_ROWS).persist()
+    if sample.select("label").distinct().count() < 2:
+        sample.unpersist()
+        return None, ""
     dictionary = dictionary_of(sample)
     assembler = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=11)
@@ -78,12 +82,18 @@ def train_filter(labelled: DataFrame) -> tuple[PipelineModel, str]:
     return model, dictionary
 
 
-def scan(docs: DataFrame, model: PipelineModel, dictionary: str, path: str = "source") -> DataFrame:
+def scan(docs: DataFrame, model: PipelineModel | None, dictionary: str, path: str = "source") -> DataFrame:
     """Judge every candidate: ``doc_id, position, length, word_sha256, probability, is_secret``.
 
-    Found secrets are given by digest, never as text.
+    Found secrets are given by digest, never as text. Without a model every
+    candidate is a possible secret, with probability 1. Each input row is
+    scanned, so repeated rows give repeated findings, and an empty table none.
     """
-    judged = model.transform(with_features(findings(docs, path), dictionary))
+    found = findings(docs, path)
+    if model is None:
+        return found.select("doc_id", F.col("position").cast("long"), F.char_length("word").cast("long").alias("length"),
+                            F.sha2("word", 256).alias("word_sha256"), F.lit(1.0).alias("probability"), F.lit(True).alias("is_secret"))
+    judged = model.transform(with_features(found, dictionary))
     return judged.select("doc_id", F.col("position").cast("long"), F.char_length("word").cast("long").alias("length"),
                          F.sha2("word", 256).alias("word_sha256"),
                          vector_to_array("probability")[1].alias("probability"),

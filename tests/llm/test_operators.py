@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm import bpe, chat, decontaminate, line_dedup, ngram_model, personal_data, quality, secret_scan, similar
 from keyfold.llm import token_files
+from keyfold.llm.words import BYTE_CODES, LOWER_CODES, word_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, words string"
@@ -226,3 +227,26 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     got = decontaminate.benchmark_leaks(spark, docs.union(holders), bench).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(900, 0), (901, 3)}
     assert decontaminate.benchmark_leaks(spark, nothing, bench).count() == 0
+
+
+def test_secret_filter_without_two_kinds_of_labels(spark):
+    schema = "doc_id long, text string, source string"
+    docs = spark.createDataFrame([(1, 'key = "' + "0123abcd" * 5 + '"', "app"), (2, None, None)], schema)  # a made-up key
+    for labels in ("doc_id < 0", "doc_id = 1"):
+        found = secret_scan.findings(docs).filter(labels).withColumn("label", F.lit(1))
+        got = secret_scan.scan(docs, *secret_scan.train_filter(found)).collect()
+        assert [(r.doc_id, r.is_secret, r.probability) for r in got] == [(1, True, 1.0)]
+    nothing = spark.createDataFrame([], schema)
+    labelled = secret_scan.findings(nothing).withColumn("label", F.lit(1))
+    assert secret_scan.scan(nothing, *secret_scan.train_filter(labelled)).count() == 0
+
+
+def test_long_words_of_two_letters_have_their_own_hashes():
+    swapped = "ab"
+    while len(swapped) < 4096:
+        swapped += swapped.translate({97: "b", 98: "a"})
+    twin = swapped.translate({97: "b", 98: "a"})
+    for codes in (BYTE_CODES, LOWER_CODES):
+        assert len(set(word_spans(pa.array([swapped, twin, twin])).hashes(codes).tolist())) == 2
+    lower, upper = word_spans(pa.array([swapped, swapped.upper()])).hashes(LOWER_CODES)
+    assert lower == upper

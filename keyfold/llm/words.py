@@ -7,6 +7,7 @@ documents without a Python loop over words.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ U64 = np.uint64
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 SLICE_BYTES = 2 << 20
+#: Ranges of more bytes are hashed one by one with BLAKE2: long texts of few letters can be
+#: built so that their sums of powers are equal.
+LONG_RANGE = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,7 +63,12 @@ class Spans:
         """One 64-bit hash for each range, equal for equal bytes."""
         sums = np.zeros(len(self.data) + 1, U64)
         np.cumsum(codes[self.data] * powers(MULTIPLIER, len(self.data)), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * powers(INVERSE, len(self.data) + 1)[self.start])
+        out = mix((sums[self.end] - sums[self.start]) * powers(INVERSE, len(self.data) + 1)[self.start])
+        for i in np.flatnonzero(self.end - self.start > LONG_RANGE):
+            found = self.data[self.start[i]:self.end[i]].tobytes()
+            digest = hashlib.blake2b(found.lower() if codes is LOWER_CODES else found, digest_size=8).digest()
+            out[i] = int.from_bytes(digest, "little")
+        return out
 
     def owner(self) -> np.ndarray:
         """The document's index for each range."""
@@ -75,11 +84,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(texts: pa.Array) -> Spans:
-    """The words of each text."""
+def word_spans(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> Spans:
+    """The words of each text; ``separators`` tells which bytes lie between words."""
     data, offsets = text_buffer(texts)
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(separators[data], out=inside[1:-1])
     start, end = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     start[offsets] |= inside[offsets + 1]  # texts lie side by side: words end where texts do
     end[offsets] |= inside[offsets]

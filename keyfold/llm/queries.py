@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.llm import bpe, decontaminate, filter_audit, line_dedup, ngram_model, personal_data, quality, similar, token_files
+from keyfold.llm import bpe, decontaminate, filter_audit, lexical_search, line_dedup, ngram_model, personal_data, quality, similar, token_files
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from all documents in each order they can run in."""
     return filter_audit.audit_filters(spark, documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best of all documents for each benchmark item."""
+    return lexical_search.rank_documents(
+        spark, documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=50)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyfold.llm import bpe, decontaminate, filter_audit, lexical_search, line_dedup, ngram_model, personal_data, quality, similar, token_files
+from keyfold.llm import bpe, decontaminate, filter_audit, lexical_search, line_dedup, ngram_model, personal_data, quality, similar
+from keyfold.llm import token_files, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,12 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best of all documents for each benchmark item."""
     return lexical_search.rank_documents(
         spark, documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=50)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model of the labels not held out."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.score_documents(spark, docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("if(score >= 0.5, 1, 0)").alias("predicted"))

@@ -143,8 +143,17 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int
 
 def bag_list(table: pa.Table | pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
     """The bags of ``training_bags`` as arrays."""
-    columns = [[np.asarray(x.values) for x in table.column(c)] for c in ("buckets", "weights")]
-    return [(bucket.astype(np.int64), weight) for bucket, weight in zip(*columns)]
+    return list(zip(*[[np.asarray(x.values) for x in table.column(c)] for c in ("buckets", "weights")]))
+
+
+def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the model fitted on all ``training_bags``."""
+    held = list(batches)
+    if sum(b.num_rows for b in held):
+        table = pa.Table.from_batches(held)
+        table = table.sort_by("doc_id")
+        model = fit(bag_list(table), np.asarray(table.column("label"), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
@@ -157,8 +166,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(training_bags, f"doc_id {kind}, label long, buckets array<int>, weights array<float>").toArrow().sort_by("doc_id")
-    return fit(bag_list(found), np.asarray(found.column("label"), np.int64))
+    bags = rows.mapInArrow(training_bags, f"doc_id {kind}, label long, buckets array<int>, weights array<float>")
+    # the sample is bounded, so one task can fit it; the driver gets the finished weights
+    found = bags.repartition(1).mapInArrow(fit_batches, "weights binary, bias double").first()
+    return Model(np.frombuffer(found.weights, np.float32), found.bias) if found else fit([], np.zeros(0, np.int64))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:

@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 WORD_CHARS = "A-Za-z0-9_"
 
 
+# Letters that Turkish, Azerbaijani or Lithuanian rules lower in their own way.
+LOCAL_UPPER, LOCAL_LOWER = string.ascii_uppercase + "ÌÍĨĮ", string.ascii_lowercase + "ìíĩį"
+
+
 def lower_text(col: Column) -> Column:
     """Lower-case by Unicode rules without a locale (``İ`` gives ``i̇``).
 
     The letters that some JVM locales lower differently are mapped first.
     """
-    plain = F.translate(F.replace(col, F.lit("\u0130"), F.lit("i\u0307")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.lower(plain)
+    return F.lower(F.translate(F.replace(col, F.lit("\u0130"), F.lit("i\u0307")), LOCAL_UPPER, LOCAL_LOWER))
 
 
 def tokens(col: Column, word_chars: str = WORD_CHARS) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import lower_text
 from ..operators.fold import fold_by_key
 from ..operators.transforms import filter_records, flat_map_values, map_records, map_values
 from ..session import python_workers
@@ -33,7 +34,7 @@ def custom_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = map_values(filter_records(_text_records(spark, data_dir, "text_lines"),
                                       lambda k, v: v.isNotNull()),
-                       lambda k, v: F.lower(v))
+                       lambda k, v: lower_text(v))
     votes = filter_records(_text_records(spark, data_dir, "color_votes"), lambda k, v: v.contains(","))
     votes = map_records(votes, lambda k, v: F.get(F.split(v, ","), 0), lambda k, v: F.get(F.split(v, ","), 1))
     views = pages.qualifying(pages.decode_views(read_topic(spark, topic_path(data_dir, pages.TOPIC))))

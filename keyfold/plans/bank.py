@@ -101,6 +101,13 @@ def balance_changelog(decoded: DataFrame, chunk_offsets: int | None = None) -> D
                       F.col("balance").cast("bigint"), at_least_epoch(F.col("_t")).alias("time"))
 
 
+def overdrafts(changes: DataFrame) -> DataFrame:
+    """The updates that take a balance from zero or more to below zero, from
+    rows with the ``balance`` after each record and the record's ``amount``."""
+    return (changes.where((F.col("balance") < 0) & (F.col("balance") - F.col("amount") >= 0))
+            .select("account", "partition", "offset", "event_time", "balance"))
+
+
 def late_records(decoded: DataFrame, chunk_offsets: int | None = None) -> DataFrame:
     """Accepted records whose event time is before the greatest event time of
     the account's earlier records, with the lag in milliseconds."""
@@ -138,6 +145,29 @@ def changelog_records(changes: DataFrame) -> DataFrame:
                           F.encode(_balance_json(), "UTF-8").alias("value"))
 
 
+def handover_offsets(records: DataFrame, cutoff: str) -> DataFrame:
+    """partition, first_offset: where a live job takes over from a snapshot at ``cutoff``.
+
+    That is the first record, good or bad, stamped at or after the cutoff. A
+    partition without one lies before the handover as a whole; records that
+    come later are the live job's.
+    """
+    late = F.when(F.col("timestamp") >= F.to_timestamp(F.lit(cutoff)), F.col("offset"))
+    return records.groupBy("partition").agg(
+        F.coalesce(F.min(late), F.max("offset") + 1).alias("first_offset"))
+
+
+def merge_balances(state: DataFrame, new: DataFrame) -> DataFrame:
+    """Balances of the accounts in ``new``, continued from ``state``, which also has
+    ``snapshot_count``: the records that entered through the snapshot."""
+    old = state.select(F.col("account").alias("_a"), *[F.col(c).alias(f"_{c}") for c in (
+        "count", "balance", "time", "snapshot_count")])
+    added = lambda c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c)
+    return new.join(old, F.col("account") == F.col("_a"), "left").select(
+        "account", added("count"), added("balance"), F.greatest("time", "_time").alias("time"),
+        F.coalesce("_snapshot_count", F.lit(0)).cast("bigint").alias("snapshot_count"))
+
+
 # --- queries over a data folder -------------------------------------------
 
 def _decoded(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:

@@ -89,6 +89,25 @@ def count_colors(kept: DataFrame) -> DataFrame:
     return regroup_count(kept.select("color"), current.select("color"), "color")
 
 
+def vote_deltas(kept: DataFrame, users: DataFrame | None = None, **opts) -> DataFrame:
+    """Each kept vote as signed steps: -1 for the user's colour before it, if
+    any (step 0), and +1 for the new one (step 1).
+
+    ``users`` has the users' last votes before these ones (user, offset,
+    partition, color); an older vote than that is an error.
+    """
+    last = F.struct(*[F.col(c) for c in LOG_ORDER], F.col("color"))
+    moves = running_aggregate(kept, ["user"], LOG_ORDER, {"_prev": ("max", last)}, inclusive=False, **opts)
+    previous = F.col("_prev")["color"]
+    if users is not None:
+        moves = moves.join(users.select(F.col("user").alias("_user"), last.alias("_held")), F.col("user") == F.col("_user"), "left")
+        back = F.struct(*LOG_ORDER, "color") < F.col("_held")
+        message = F.concat(F.lit("vote at offset "), F.col("offset"), F.lit(" arrived after a later one of its user"))
+        previous = F.when(back, F.raise_error(message).cast("string")).otherwise(
+            F.coalesce(previous, F.col("_held")["color"]))
+    return signed_deltas(moves.withColumn("previous", previous), "color", "previous", LOG_ORDER)
+
+
 def color_changelog(kept: DataFrame, chunk_offsets: int | None = None) -> DataFrame:
     """Every colour-count update, uncoalesced, in log order.
 
@@ -97,20 +116,17 @@ def color_changelog(kept: DataFrame, chunk_offsets: int | None = None) -> DataFr
     adding the user (step 1); a first vote emits only step 1.
     """
     opts = {} if chunk_offsets is None else {"chunk_offsets": chunk_offsets}
-    last = F.struct(*[F.col(c) for c in LOG_ORDER], F.col("color"))
-    with_prev = running_aggregate(kept, ["user"], LOG_ORDER,
-                                  {"_prev": ("max", last)}, inclusive=False, **opts)
-    moves = with_prev.withColumn("previous", F.col("_prev")["color"])
-    deltas = signed_deltas(moves, "color", "previous", LOG_ORDER)
-    counted = running_aggregate(deltas, ["color"], LOG_ORDER + ["step"],
+    counted = running_aggregate(vote_deltas(kept, **opts), ["color"], LOG_ORDER + ["step"],
                                 {"count": ("sum", F.col("delta"))}, **opts)
     return counted.select("partition", "offset", F.col("step").cast("int"), "color",
                           F.col("count").cast("bigint"))
 
 
 def color_count_records(counts: DataFrame) -> DataFrame:
-    """Colour counts as topic records with 8-byte big-endian values."""
-    return counts.select(text_to_bytes(F.col("color")).alias("key"),
+    """Colour counts as topic records with 8-byte big-endian values. The place
+    of an update in the log (partition, offset, step) is kept where rows carry it."""
+    return counts.select(*[c for c in ("partition", "offset", "step") if c in counts.columns],
+                         text_to_bytes(F.col("color")).alias("key"),
                          long_to_bytes(F.col("count")).alias("value"))
 
 

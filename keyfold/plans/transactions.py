@@ -127,15 +127,25 @@ def amount_quantiles(decoded: DataFrame, k: int = 2000, fanout: int = 256) -> Da
 
 def statistics_records(stats: DataFrame) -> DataFrame:
     """Statistics as keyed JSON records with fields count, sum, avg, max,
-    min, time in that order. An infinite sum is written as ``1e999``, a JSON
-    number that every reader takes for infinity."""
+    min, time in that order. A value that is not finite, as when a sum
+    overflows, is the text "Infinity", "-Infinity" or "NaN". The source's
+    ``partition`` and ``offset`` are kept where rows carry them."""
     body = F.to_json(F.struct(*[F.col(c) for c in STAT_COLUMNS],
                               format_instant(F.col("time")).alias("time")))
-    body = F.replace(F.replace(body, F.lit('"Infinity"'), F.lit("1e999")), F.lit('"-Infinity"'), F.lit("-1e999"))
-    return stats.select(F.encode(F.col("trx_key"), "UTF-8").alias("key"),
+    return stats.select(*[c for c in ("partition", "offset") if c in stats.columns],
+                        F.encode(F.col("trx_key"), "UTF-8").alias("key"),
                         F.encode(body, "UTF-8").alias("value"))
 
 
+def read_statistics_records(topic: DataFrame) -> DataFrame:
+    """trx_key, count, sum, avg, max, min, time, partition, offset of published statistics."""
+    fields = "count bigint, sum double, avg double, max double, min double, time string"
+    rows = topic.select(utf8_text("key").alias("trx_key"), F.from_json(utf8_text("value"), fields).alias("v"),
+                        "partition", "offset")
+    return rows.select("trx_key", *[F.col("v")[c].alias(c) for c in STAT_COLUMNS],
+                       parse_instant(F.col("v")["time"]).alias("time"), "partition", "offset")
+
+
 # --- queries over a data folder -------------------------------------------
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:

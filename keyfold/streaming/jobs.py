@@ -8,8 +8,10 @@ DataFrame functions unchanged, and writes exactly-once outputs:
   table (``keyfold.sources.sinks``) through ``foreachBatch``; a replayed
   micro-batch overwrites its own changelog folder; the changed rows are also
   published as records keyed by the aggregate's key;
-* changelogs and quarantines run in append mode into Spark's file sink, whose
-  metadata log commits each micro-batch once.
+* changelogs, which want an update for every record, run each micro-batch as a
+  batch plan (``streaming.live``) and publish every update as a topic record;
+* other quarantines run in append mode into Spark's file sink, whose metadata
+  log commits each micro-batch once.
 
 All state lives in the checkpoint under ``out_dir/_checkpoints``; stopping a
 job and starting it again on the same ``out_dir`` resumes where it stopped.
@@ -36,11 +38,14 @@ from ..functions.codecs import long_to_bytes, text_to_bytes
 from ..functions.time import at_least_epoch
 from ..plans import bank, colors, pages, transactions, words
 from ..session import python_workers, run_dir
-from ..sources.sinks import read_upsert_table, state_snapshot, to_envelope, write_batch, write_upserts
-from ..sources.topics import read_topic_stream, topic_path
-from .state import COLOR_STATE_SCHEMA, MOVES_SCHEMA, color_moves, running_fold
+from ..sources.sinks import (SOURCE_PARTITIONS, is_complete, read_batches, read_upsert_table, state_snapshot, to_envelope,
+                             write_batch, write_upserts)
+from ..sources.topics import ENVELOPE, LOG_ORDER, read_topic, read_topic_stream, topic_path
+from .live import BatchTables, last_update, publish, running_updates, start_live
+from .state import COLOR_STATE_SCHEMA, MOVES_SCHEMA, color_moves
 
 AVAILABLE_NOW = {"availableNow": True}
+HANDOVER_SCHEMA = "account string, count bigint, balance bigint, time timestamp, snapshot_count bigint"
 
 
 def _source(spark, source, kafka, max_files_per_trigger):
@@ -112,24 +117,70 @@ def start_bank_balance(spark: SparkSession, source: str | None, out_dir: str, *,
             _append(bank.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
+def _bank_updates(tables: BatchTables, batch: DataFrame) -> DataFrame:
+    """Write the batch's rejects and the balance after each accepted record; return the latter."""
+    decoded = tables.fresh(bank.decode_bank(batch, dedupe=False))
+    tables.written("quarantine", bank.quarantine(decoded))
+    rows = bank.accepted(decoded).select("account", "partition", "offset", "amount", "event_time")
+    run = running_updates(tables, rows, "account", {
+        "count": ("sum", F.lit(1)), "balance": ("sum", F.col("amount").cast("bigint")), "time": ("max", F.col("event_time"))})
+    changes = tables.written("changelog", run.select(
+        "account", "partition", "offset", F.col("count").cast("bigint"), F.col("balance").cast("bigint"),
+        at_least_epoch(F.col("time")).alias("time"), "amount", "event_time"))
+    tables.update("state", ["account"], last_update(changes, "account", ["count", "balance", "time"]))
+    return changes
+
+
 def start_bank_changelog(spark: SparkSession, source: str | None, out_dir: str, *,
                          kafka: dict | None = None, max_files_per_trigger: int | None = None,
-                         dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """One balance row per accepted record appended to ``out_dir/changelog``."""
-    python_workers(spark)
-    decoded = bank.decode_bank(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    rows = bank.accepted(decoded).select(
-        "account", "partition", "offset", F.col("amount").cast("bigint").alias("amount"),
-        F.unix_millis("event_time").alias("event_ms"))
-    fold = running_fold("account", ["offset", "partition"],
-                        {"count": ("count", None), "balance": ("sum", "amount"),
-                         "time_ms": ("max", "event_ms")}, ["partition", "offset"])
-    running = rows.groupBy("account").applyInPandasWithState(
-        fold, "account string, partition int, offset bigint, count bigint, balance bigint, time_ms bigint",
-        "count bigint, balance bigint, time_ms bigint", "append", GroupStateTimeout.NoTimeout)
-    out = running.select("account", "partition", "offset", "count", "balance",
-                         at_least_epoch(F.timestamp_millis("time_ms")).alias("time"))
-    return [_append(out, out_dir, "changelog", trigger)]
+                         trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """The balance after every accepted record: rows in ``out_dir/changelog``,
+    and each published to ``out_dir/topic``; rejects in ``out_dir/quarantine``."""
+    def process(tables: BatchTables, batch: DataFrame) -> None:
+        publish(tables, bank.changelog_records(_bank_updates(tables, batch)))
+
+    return [start_live(_source(spark, source, kafka, max_files_per_trigger), out_dir, "changelog", process, trigger)]
+
+
+def start_overdraft_alerts(spark: SparkSession, source: str | None, out_dir: str, *,
+                           kafka: dict | None = None, max_files_per_trigger: int | None = None,
+                           trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """One row in ``out_dir/alerts`` each time a record takes a balance below zero."""
+    def process(tables: BatchTables, batch: DataFrame) -> None:
+        tables.written("alerts", bank.overdrafts(_bank_updates(tables, batch)))
+
+    return [start_live(_source(spark, source, kafka, max_files_per_trigger), out_dir, "alerts", process, trigger)]
+
+
+def start_bank_balance_handover(spark: SparkSession, source: str | None, out_dir: str, *,
+                                cutoff: str = bank.DEFAULT_CUTOFF, kafka: dict | None = None,
+                                max_files_per_trigger: int | None = None,
+                                trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Balances kept live from a snapshot on, without replaying the whole log.
+
+    The first start computes the balances of all records below each partition's
+    handover offset (``bank.handover_offsets``) as a batch and writes them as the
+    first state of ``out_dir/balances``; later starts find them there. The stream
+    reads only records from the handover offsets on. Rejected ones go to ``quarantine``.
+    """
+    offsets_dir, snapshot_dir = f"{out_dir}/handover", f"{out_dir}/balances/_snapshots/batch_id=-1"
+    log = read_topic(spark, source, kafka=kafka)
+    if not is_complete(spark, offsets_dir):
+        write_batch(bank.handover_offsets(log, cutoff), offsets_dir)
+    offsets = spark.read.schema("partition int, first_offset bigint").parquet(offsets_dir)
+    if not is_complete(spark, snapshot_dir):
+        before = log.join(offsets, "partition").where("offset < first_offset")
+        write_batch(bank.balances(bank.decode_bank(before)).withColumn("snapshot_count", F.col("count")), snapshot_dir)
+    live = (_source(spark, source, kafka, max_files_per_trigger).join(offsets, "partition", "left")
+            .where("first_offset is null or offset >= first_offset").drop("first_offset"))
+
+    def process(tables: BatchTables, batch: DataFrame) -> None:
+        decoded = tables.fresh(bank.decode_bank(batch, dedupe=False))
+        tables.written("quarantine", bank.quarantine(decoded))
+        state = tables.state("balances", ["account"], HANDOVER_SCHEMA)
+        tables.update("balances", ["account"], bank.merge_balances(state, bank.balances(decoded)))
+
+    return [start_live(live, out_dir, "balances", process, trigger)]
 
 
 def start_transaction_stats(spark: SparkSession, source: str | None, out_dir: str, *,
@@ -144,24 +195,24 @@ def start_transaction_stats(spark: SparkSession, source: str | None, out_dir: st
 
 def start_transaction_changelog(spark: SparkSession, source: str | None, out_dir: str, *,
                                 kafka: dict | None = None, max_files_per_trigger: int | None = None,
-                                dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """One statistics row per accepted record appended to ``out_dir/changelog``."""
-    python_workers(spark)
-    decoded = transactions.decode_trx(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    rows = transactions.accepted(decoded).select(
-        "trx_key", "partition", "offset", "amount", F.unix_millis("event_time").alias("event_ms"))
-    fold = running_fold("trx_key", ["offset", "partition"],
-                        {"n": ("count", None), "s": ("sum", "amount"), "hi": ("max", "amount"),
-                         "lo": ("min", "amount"), "time_ms": ("max", "event_ms")}, ["partition", "offset"])
-    running = rows.groupBy("trx_key").applyInPandasWithState(
-        fold, "trx_key string, partition int, offset bigint, n bigint, s double, hi double, lo double, "
-              "time_ms bigint",
-        "n bigint, s double, hi double, lo double, time_ms bigint", "append", GroupStateTimeout.NoTimeout)
-    out = running.select("trx_key", "partition", "offset", F.col("n").alias("count"), F.col("s").alias("sum"),
-                         (F.col("s") / F.col("n")).alias("avg"),
-                         F.greatest("hi", F.lit(0.0)).alias("max"), F.least("lo", F.lit(0.0)).alias("min"),
-                         at_least_epoch(F.timestamp_millis("time_ms")).alias("time"))
-    return [_append(out, out_dir, "changelog", trigger)]
+                                trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """The statistics after every accepted record: rows in ``out_dir/changelog``,
+    and each published to ``out_dir/topic``; rejects in ``out_dir/quarantine``."""
+    def process(tables: BatchTables, batch: DataFrame) -> None:
+        decoded = tables.fresh(transactions.decode_trx(batch, dedupe=False))
+        tables.written("quarantine", transactions.quarantine(decoded))
+        rows = transactions.accepted(decoded).select("trx_key", "partition", "offset", "amount", "event_time")
+        amount = F.col("amount")
+        run = running_updates(tables, rows, "trx_key", {
+            "count": ("sum", F.lit(1)), "sum": ("sum", amount), "max": ("max", F.greatest(amount, F.lit(0.0))),
+            "min": ("min", F.least(amount, F.lit(0.0))), "time": ("max", at_least_epoch(F.col("event_time")))})
+        changes = tables.written("changelog", run.select(
+            "trx_key", "partition", "offset", F.col("count").cast("bigint"), "sum",
+            (F.col("sum") / F.col("count")).alias("avg"), "max", "min", "time"))
+        tables.update("state", ["trx_key"], last_update(changes, "trx_key", ["count", "sum", "max", "min", "time"]))
+        publish(tables, transactions.statistics_records(changes))
+
+    return [start_live(_source(spark, source, kafka, max_files_per_trigger), out_dir, "changelog", process, trigger)]
 
 
 def start_page_view_counts(spark: SparkSession, source: str | None, out_dir: str, *,
@@ -261,6 +312,34 @@ def start_favorite_color(spark: SparkSession, source: str | None, out_dir: str,
             _append(colors.rejected_votes(votes), out_dir, "rejects", trigger)]
 
 
+def start_color_changelog(spark: SparkSession, source: str | None, out_dir: str, *,
+                          kafka: dict | None = None, max_files_per_trigger: int | None = None,
+                          allowed: tuple[str, ...] = colors.ALLOWED_COLORS,
+                          trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Every colour-count update, uncoalesced: rows in ``out_dir/changelog``,
+    published keyed by colour to ``out_dir/topic``; rejected votes in ``rejects``.
+
+    Two states are linked: the users' colours tell what a vote moves, and the
+    colours' counts continue from there. Votes apply one at a time in log order,
+    so micro-batches must arrive in that order; a step back is an error.
+    """
+    def process(tables: BatchTables, batch: DataFrame) -> None:
+        votes = tables.fresh(colors.parse_votes(batch, allowed, dedupe=False))
+        tables.written("rejects", colors.rejected_votes(votes))
+        kept = colors.kept_votes(votes)
+        users = tables.state("users", ["user"], "user string, offset bigint, partition int, color string")
+        deltas = colors.vote_deltas(kept, users)
+        run = running_updates(tables, deltas, "color", {"count": ("sum", F.col("delta"))}, [*LOG_ORDER, "step"], "counts")
+        changes = tables.written("changelog", run.select(
+            "partition", "offset", F.col("step").cast("int"), "color", F.col("count").cast("bigint")))
+        tables.update("users", ["user"], last_update(kept, "user", ["color"]))
+        tables.update("counts", ["color"], last_update(changes, "color", ["count"], [*LOG_ORDER, "step"]))
+        place = (F.col("offset") * SOURCE_PARTITIONS + F.col("partition")) * 2 + F.col("step")
+        publish(tables, colors.color_count_records(changes), place)
+
+    return [start_live(_source(spark, source, kafka, max_files_per_trigger), out_dir, "changelog", process, trigger)]
+
+
 # --- queries over a data folder -------------------------------------------
 
 def _run_twice(start, spark, source, out_dir) -> None:
@@ -285,7 +364,30 @@ def bank_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_balance_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "bank_balance_changelog_stream")
     _run_twice(start_bank_changelog, spark, topic_path(data_dir, bank.TOPIC), out)
-    return spark.read.parquet(f"{out}/changelog")
+    return read_batches(spark, f"{out}/changelog", "account string, partition int, offset bigint, count bigint, "
+                        "balance bigint, time timestamp")
+
+
+def bank_balance_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live balance job's whole output topic: one record for every accepted transaction."""
+    out = run_dir(spark, "bank_balance_topic_stream")
+    _run_twice(start_bank_changelog, spark, topic_path(data_dir, bank.TOPIC), out)
+    return read_batches(spark, f"{out}/topic", ENVELOPE).select("key", "value", "partition", "offset")
+
+
+def bank_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row each time an account's balance falls below zero."""
+    out = run_dir(spark, "bank_overdraft_alerts")
+    _run_twice(start_overdraft_alerts, spark, topic_path(data_dir, bank.TOPIC), out)
+    return read_batches(spark, f"{out}/alerts", "account string, partition int, offset bigint, event_time timestamp, "
+                        "balance bigint")
+
+
+def bank_balance_handover(spark: SparkSession, data_dir: str, cutoff: str = bank.DEFAULT_CUTOFF) -> DataFrame:
+    """Balances of a live job that started from a snapshot at ``cutoff``."""
+    out = run_dir(spark, "bank_balance_handover")
+    _run_twice(lambda *a: start_bank_balance_handover(*a, cutoff=cutoff), spark, topic_path(data_dir, bank.TOPIC), out)
+    return read_upsert_table(spark, f"{out}/balances", ["account"], HANDOVER_SCHEMA)
 
 
 def transaction_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +401,15 @@ def transaction_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_stats_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "transaction_stats_changelog_stream")
     _run_twice(start_transaction_changelog, spark, topic_path(data_dir, transactions.TOPIC), out)
-    return spark.read.parquet(f"{out}/changelog")
+    return read_batches(spark, f"{out}/changelog", "trx_key string, partition int, offset bigint, count bigint, "
+                        "sum double, avg double, max double, min double, time timestamp")
+
+
+def transaction_stats_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live statistics job's whole output topic, read back into columns."""
+    out = run_dir(spark, "transaction_stats_topic_stream")
+    _run_twice(start_transaction_changelog, spark, topic_path(data_dir, transactions.TOPIC), out)
+    return transactions.read_statistics_records(read_batches(spark, f"{out}/topic", ENVELOPE))
 
 
 def page_view_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,3 +436,9 @@ def favorite_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_twice(start_favorite_color, spark, topic_path(data_dir, colors.VOTES), out)
     return read_upsert_table(spark, f"{out}/counts", ["color"], "color string, count bigint")
 
+
+def favorite_color_stream_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every colour-count update of the live vote stream."""
+    out = run_dir(spark, "favorite_color_stream_changelog")
+    _run_twice(start_color_changelog, spark, topic_path(data_dir, colors.VOTES), out)
+    return read_batches(spark, f"{out}/changelog", "partition int, offset bigint, step int, color string, count bigint")

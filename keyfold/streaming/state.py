@@ -1,21 +1,12 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
-Spark's streaming aggregates cover counts and sums, but two steps of the
-applications need state that an aggregate cannot express:
+Spark's streaming aggregates cover counts and sums, but retraction needs state
+that an aggregate cannot express: when a user changes colour, the old colour must
+lose the user.  ``color_moves`` keeps each user's current colour and emits signed
+deltas, which an update-mode ``groupBy(color).sum()`` downstream turns into counts.
 
-* **retraction** -- when a user changes colour, the old colour must lose the
-  user.  ``color_moves`` keeps each user's current colour and emits signed
-  deltas, which an update-mode ``groupBy(color).sum()`` downstream turns into
-  counts;
-* **per-record output** -- a changelog wants the running value after every
-  record, not one row per key and micro-batch.  ``running_fold`` keeps the
-  running aggregates per key and emits one row per record, in offset order.
-
-Rows of one key arrive as an iterator of pandas frames in no particular
-order; both functions are vectorised over those frames.  ``color_moves``
-never holds more than one frame; ``running_fold`` sorts a key's rows of one
-micro-batch, so a trigger size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``)
-bounds its memory for a hot key.
+Rows of one key arrive as an iterator of pandas frames in no particular order;
+the function is vectorised over them and never holds more than one.
 """
 
 from __future__ import annotations
@@ -59,48 +50,3 @@ def color_moves(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[p
         deltas[last[1]] += 1
         state.update((last[1], last[0][0], last[0][1]))
     yield pd.DataFrame({"color": list(deltas), "delta": np.array(list(deltas.values()), dtype="int64")})
-
-
-def running_fold(by: str, order: list[str], spec: dict[str, tuple[str, str | None]],
-                 passthrough: list[str]):
-    """Build a state function emitting running aggregates per record.
-
-    ``spec`` maps an output column to ``(op, input)``: ``("count", None)``,
-    ``("sum", col)``, ``("max", col)`` or ``("min", col)``.  The state holds
-    the aggregates in ``spec`` order; ``passthrough`` columns are copied from
-    each record.  Inputs must be non-null numbers (timestamps as epoch ms).
-    """
-    names = list(spec)
-
-    def fold(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
-        seed = state.get if state.exists else None
-        out = {by: pdf[by].to_numpy(), **{c: pdf[c].to_numpy() for c in passthrough}}
-        final = []
-        for i, name in enumerate(names):
-            op, col = spec[name]
-            if op == "count":
-                vals = np.arange(1, len(pdf) + 1, dtype="int64")
-                if seed is not None:
-                    vals = vals + int(seed[i])
-            else:
-                x = pdf[col].to_numpy()
-                if seed is not None:
-                    x = np.concatenate([[seed[i]], x]).astype(x.dtype)
-                if op == "sum":
-                    vals = np.cumsum(x)
-                elif op == "max":
-                    vals = np.maximum.accumulate(x)
-                else:
-                    vals = np.minimum.accumulate(x)
-                if seed is not None:
-                    vals = vals[1:]
-            out[name] = vals
-            final.append(vals[-1].item())
-        state.update(tuple(final))
-        yield pd.DataFrame(out)
-
-    return fold

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import model
 from keyfold.functions.codecs import bytes_to_long
-from keyfold.sources.sinks import read_upsert_table
+from keyfold.sources.sinks import SOURCE_PARTITIONS, read_upsert_table
 from keyfold.streaming import jobs
 from test_queries_vs_model import assert_same, plain_rows
 
@@ -130,8 +130,9 @@ def test_favorite_color_stream_publishes_user_colors(spark, odd_dir):
     paths = split_topic(odd_dir, "color_votes", 3)
     topic = staged_run(spark, jobs.start_favorite_color, paths,
                        lambda out: spark.read.parquet(f"{out}/user_colors"))
-    got = [{"partition": r.partition, "offset": r.offset, "user": bytes(r.key).decode(), "color": bytes(r.value).decode()}
-           for r in topic.collect()]
+    # a published record's offset tells its place in the source
+    got = [{"partition": r.offset % SOURCE_PARTITIONS, "offset": r.offset // SOURCE_PARTITIONS,
+            "user": bytes(r.key).decode(), "color": bytes(r.value).decode()} for r in topic.collect()]
     assert_same(got, model.user_color_topic(odd_dir), ["partition", "offset"])
 
 

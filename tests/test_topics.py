@@ -3,7 +3,7 @@
 import datetime
 import json
 
-from keyfold.plans import bank, colors, pages, transactions
+from keyfold.plans import bank, colors, pages, transactions, words
 from keyfold.sources.sinks import publish_topic
 from keyfold.sources.topics import ENVELOPE, read_topic
 from keyfold.streaming import jobs
@@ -53,11 +53,36 @@ def test_a_payload_is_one_object(spark):
     assert [tuple(r) for r in found] == [(3, None)] * 3 + [(None, "bad_json")] * 7
 
 
-def test_infinite_sums_are_json_numbers(spark):
+def test_sums_beyond_doubles_are_json_text(spark):
     big = '{"amount": 1e308, "time": "2026-03-01T10:00:00Z"}'
     stats = transactions.statistics(transactions.decode_trx(topic(spark, [big, big])))
-    value = json.loads(bytes(transactions.statistics_records(stats).first()["value"]))
-    assert value["sum"] == float("inf") and value["max"] == 1e308
+    published = transactions.statistics_records(stats)
+    value = json.loads(bytes(published.first()["value"]))
+    assert value["sum"] == value["avg"] == "Infinity" and value["max"] == 1e308
+    placed = published.selectExpr("key", "value", "0 as partition", "7L as offset")
+    read = transactions.read_statistics_records(placed).drop("partition", "offset")
+    assert rows(read) == rows(stats)
+
+
+def test_words_do_not_follow_the_jvm_locale(spark):
+    text = "ÌNN I\u0307 TITLE \u0130x \u212Aey JÍ Į\u0301"
+    locale = spark.sparkContext._jvm.java.util.Locale
+    usual, found = locale.getDefault(), {}
+    for name in ("en", "lt", "tr"):
+        locale.setDefault(locale.forLanguageTag(name))
+        try:
+            found[name] = rows(words.count_words(topic(spark, [text])))
+        finally:
+            locale.setDefault(usual)
+    assert found["en"] == found["lt"] == found["tr"]
+    assert [w for w, _ in found["en"]] == ["", "i", "j", "key", "nn", "title", "x"]
+
+
+def test_decoding_leaves_the_session_as_it_was(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    repeated = bank.decode_bank(topic(spark, ['{"amount": 1, "amount": 3, "time": "2026-03-01T10:00:00Z"}']))
+    assert spark.conf.get(setting) == before and repeated.first()["amount"] == 3
 
 
 def test_quantiles_of_no_records(spark):

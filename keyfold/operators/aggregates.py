@@ -126,3 +126,16 @@ def running_aggregate(df: DataFrame, by: list[str], order: list[str],
     drop = (list(inputs) + ["_chunk"] + [f"_loc_{n}" for n in aggs] + [f"_tot_{n}" for n in aggs]
             + [f"_car_{n}" for n in aggs])
     return joined.withColumns(out).drop(*drop)
+
+
+def time_chunks(records: DataFrame) -> Column:
+    """Chunks of record time (column ``ts``) for running scans in time order
+    over the decoded rows of a topic's ``records``.
+
+    They hold about CHUNK_OFFSETS records of the whole topic on average, so a
+    key with a third of the log spreads over many tasks.
+    """
+    n, first, last = records.agg(F.count(F.lit(1)), F.min(F.unix_seconds("timestamp")),
+                                 F.max(F.unix_seconds("timestamp"))).first()
+    seconds = max(1, (last - first + 1) * CHUNK_OFFSETS // n) if n else 1
+    return F.floor(F.unix_seconds("ts") / F.lit(seconds))

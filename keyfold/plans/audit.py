@@ -15,12 +15,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import running_aggregate
-from ..sources.topics import ENVELOPE_COLUMNS, TOPICS, read_topic, read_topics, topic_path
+from ..sources.sinks import path_exists
+from ..sources.topics import ENVELOPE, ENVELOPE_COLUMNS, LOG_ORDER, TOPICS, read_topic, read_topics, topic_path
 from . import bank, colors, pages, transactions, words
 
 
@@ -36,12 +36,8 @@ def merge_new_records(existing: DataFrame | None, incoming: DataFrame,
 def ingest_topic(spark: SparkSession, source: str, table_path: str) -> int:
     """Append the records of ``source`` missing from the table at
     ``table_path`` (created on first use); returns the number appended."""
-    try:
-        existing = spark.read.parquet(table_path)
-        before = existing.count()
-    except AnalysisException:
-        # First ingest: the table does not exist yet.
-        existing, before = None, 0
+    existing = spark.read.schema(ENVELOPE).parquet(table_path) if path_exists(spark, table_path) else None
+    before = 0 if existing is None else existing.count()
     new = merge_new_records(existing, read_topic(spark, source)).select(*ENVELOPE_COLUMNS)
     new.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path).count() - before
@@ -52,6 +48,25 @@ def distinct_topic_records(all_records: DataFrame) -> DataFrame:
     return all_records.dropDuplicates(["table", "partition", "offset"])
 
 
+def retried_messages(all_records: DataFrame, chunk_offsets: int | None = None) -> DataFrame:
+    """Records that repeat an earlier one of their table: same key, value and time.
+
+    Columns: table, partition, offset, and the place of the message's first record.
+    Redelivered copies are no retries. Messages meet by digest, not by payload, and a
+    message sent very often is scanned in chunks.
+    """
+    opts = {} if chunk_offsets is None else {"chunk_offsets": chunk_offsets}
+    # null differs from zero bytes, and lengths keep key and value apart
+    part = lambda c: F.coalesce(F.concat(F.hex(F.octet_length(c)), F.lit(":"), F.hex(c)), F.lit("null"))
+    message = F.concat_ws("|", part("key"), part("value"), F.unix_micros("timestamp"))
+    rows = all_records.select("table", "partition", "offset", F.unhex(F.left(F.sha2(message, 256), F.lit(32))).alias("_message"))
+    run = running_aggregate(distinct_topic_records(rows), ["table", "_message"], LOG_ORDER,
+                            {"_first": ("min", F.struct(*LOG_ORDER))}, inclusive=False, **opts)
+    return run.where(F.col("_first").isNotNull()).select(
+        "table", "partition", "offset", F.col("_first")["partition"].alias("first_partition"),
+        F.col("_first")["offset"].alias("first_offset"))
+
+
 def partition_summary(all_records: DataFrame, chunk_offsets: int | None = None) -> DataFrame:
     """One row per table and partition, as described in the module doc."""
     opts = {} if chunk_offsets is None else {"chunk_offsets": chunk_offsets}
@@ -135,6 +150,11 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_summary(read_topics(spark, data_dir))
 
 
+def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that a producer sent again, with the place of the first one."""
+    return retried_messages(read_topics(spark, data_dir))
+
+
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest keys of each topic and their share."""
     return key_skew(read_topics(spark, data_dir))

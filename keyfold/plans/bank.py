@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ..functions.json import as_double, as_text, field, with_object
 from ..functions.time import at_least_epoch, format_instant, parse_instant, utc_day
-from ..operators.aggregates import running_aggregate
+from ..operators.aggregates import latest_per_key, running_aggregate
+from ..session import run_dir
 from ..sources.sinks import publish_topic, write_table
 from ..sources.topics import distinct_records, read_topic, topic_path, utf8_text
 
@@ -218,6 +219,14 @@ def bank_balance_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_records(balances(_decoded(spark, data_dir)))
 
 
+def bank_balance_compacted_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published balance changelog as a reader of the compacted topic sees
+    it: each account's record that stands last."""
+    path = run_dir(spark, "bank_balance_compacted_topic")
+    publish_topic(changelog_records(balance_changelog(_decoded(spark, data_dir))), path)
+    return latest_per_key(read_topic(spark, path), ["key"], ["value"]).select("key", "value")
+
+
 def run_bank_balance(spark: SparkSession, source: str, out_dir: str) -> None:
     """The batch bank job: clean and quarantine tables, the balance table
     keyed by account, and balances published as keyed JSON records."""

@@ -20,11 +20,11 @@ colour is processed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codecs import long_to_bytes, text_to_bytes
-from ..operators.aggregates import latest_per_key, regroup_count, running_aggregate, signed_deltas
+from ..operators.aggregates import latest_per_key, regroup_count, running_aggregate, signed_deltas, time_chunks
 from ..sources.sinks import publish_topic, write_table
 from ..sources.topics import LOG_ORDER, distinct_records, read_topic, topic_path, utf8_text
 
@@ -162,6 +162,27 @@ def count_table_colors(records: DataFrame) -> DataFrame:
     return regroup_count(history, current, "color")
 
 
+def color_history(records: DataFrame, chunk: Column) -> DataFrame:
+    """user, color, valid_from, valid_to: who had which colour from when until when.
+
+    At any moment a user has the colour of the record last in the log among those
+    stamped until then; a delete leaves none. Repeating a colour does not split a
+    stretch, and a record that is current at no moment leaves no trace. ``chunk``
+    cuts record time (column ``ts``) for the scans.
+    """
+    rows = distinct_records(records.where(F.col("key").isNotNull()).select("key", "value", "partition", "offset", "timestamp"))
+    value = F.struct("offset", "partition", utf8_text("value").alias("color"))
+    moments = rows.groupBy(utf8_text("key").alias("user"), F.col("timestamp").alias("ts")).agg(F.max(value).alias("_value"))
+    now = running_aggregate(moments, ["user"], ["ts"], {"_now": ("max", F.col("_value"))}, chunk=chunk)
+    both = running_aggregate(now, ["user"], ["ts"], {"_before": ("max", F.col("_value"))}, inclusive=False, chunk=chunk)
+    color = F.col("_now")["color"]
+    changes = both.where(~color.eqNullSafe(F.col("_before")["color"])).select(
+        "user", color.alias("color"), "ts", (-F.unix_micros("ts")).alias("_back"))
+    # backwards, the smallest time so far is that of the next change
+    ended = running_aggregate(changes, ["user"], ["_back"], {"valid_to": ("min", F.col("ts"))}, inclusive=False, chunk=-chunk)
+    return ended.where(F.col("color").isNotNull()).select("user", "color", F.col("ts").alias("valid_from"), "valid_to")
+
+
 # --- queries over a data folder -------------------------------------------
 
 def _votes(spark: SparkSession, data_dir: str, allowed=ALLOWED_COLORS,
@@ -209,6 +230,12 @@ def latest_user_color(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_user_colors(read_topic(spark, topic_path(data_dir, USER_COLORS)))
 
 
+def user_color_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's colours over time, from the compacted user-colour topic."""
+    records = read_topic(spark, topic_path(data_dir, USER_COLORS))
+    return color_history(records, time_chunks(records))
+
+
 def color_count_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """color, count from the compacted user-colour topic, deletes honoured."""
     return count_table_colors(read_topic(spark, topic_path(data_dir, USER_COLORS)))

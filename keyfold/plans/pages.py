@@ -19,12 +19,13 @@ running scan over (page, offset chunk).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codecs import bytes_to_long, long_to_bytes, text_to_bytes
 from ..functions.json import as_long, as_text, field, with_object
-from ..operators.aggregates import latest_per_key, running_aggregate
+from ..operators.aggregates import latest_per_key, running_aggregate, time_chunks
+from ..session import run_dir
 from ..sources.sinks import publish_topic, write_table
 from ..sources.topics import LOG_ORDER, distinct_records, read_topic, topic_path, utf8_text
 
@@ -131,7 +132,7 @@ def view_records(decoded: DataFrame) -> DataFrame:
 def decode_count_updates(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """count_updates records with a key, once each: page, partition, offset,
     count (null for a delete), status (``update``, ``delete``, ``rejected``),
-    raw."""
+    ts (record time), raw."""
     rows = records.where(F.col("key").isNotNull())
     rows = distinct_records(rows) if dedupe else rows
     status = (F.when(F.col("value").isNull(), "delete")
@@ -139,7 +140,7 @@ def decode_count_updates(records: DataFrame, dedupe: bool = True) -> DataFrame:
               .otherwise("rejected"))
     return rows.select(utf8_text("key").alias("page"), "partition", "offset",
                        bytes_to_long(F.col("value")).alias("count"),
-                       status.alias("status"), F.col("value").alias("raw"))
+                       status.alias("status"), F.col("timestamp").alias("ts"), F.col("value").alias("raw"))
 
 
 def latest_counts(updates: DataFrame) -> DataFrame:
@@ -149,6 +150,67 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     return last.where(F.col("status") == "update").select("page", "count")
 
 
+# --- views and counts by time ----------------------------------------------
+
+def views_with_count(views: DataFrame, updates: DataFrame, chunk: Column) -> DataFrame:
+    """Each view with the count its page had upstream at that moment.
+
+    Of the updates stamped at or before the view, the one last in the log counts;
+    if it is a delete, or there is none, ``upstream_count`` is null. Views and
+    updates run through one scan in time order that keeps the last update so far,
+    so no view meets more than one update and each has exactly one row.
+    """
+    update = F.struct("offset", "partition", "count")
+    changes = updates.where(F.col("status") != "rejected").select(
+        "page", "ts", F.lit(0).alias("_view"), update.alias("_update"))
+    asked = views.select("page", "ts", F.lit(1).alias("_view"), "partition", "offset", "user_id", "duration")
+    run = running_aggregate(changes.unionByName(asked, allowMissingColumns=True), ["page"], ["ts", "_view"],
+                            {"_last": ("max", F.col("_update"))}, chunk=chunk)
+    return run.where("_view = 1").select("partition", "offset", "user_id", "page", "duration", "ts",
+                                         F.col("_last")["count"].alias("upstream_count"))
+
+
+def sessions(views: DataFrame, chunk: Column, gap: str = "30 minutes") -> DataFrame:
+    """Each user's views as visits: a view more than ``gap`` after the user's
+    previous one starts a new visit.
+
+    Columns: user_id, session_start, session_end, views, pages (distinct),
+    entry_page, exit_page. Views without a user are left out.
+    """
+    order = ["ts", *LOG_ORDER]
+    rows = views.where(F.col("user_id").isNotNull()).select("user_id", "page", *order)
+    before = running_aggregate(rows, ["user_id"], order, {"_before": ("max", F.col("ts"))}, inclusive=False, chunk=chunk)
+    starts = F.col("_before").isNull() | (F.col("ts") > F.col("_before") + F.expr(f"interval {gap}"))
+    marked = running_aggregate(before, ["user_id"], order, {"session_start": ("max", F.when(starts, F.col("ts")))}, chunk=chunk)
+    return (marked.groupBy("user_id", "session_start")
+            .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views"), F.countDistinct("page").alias("pages"),
+                 F.min(F.struct(*order, "page")).alias("_first"), F.max(F.struct(*order, "page")).alias("_last"))
+            .select("user_id", "session_start", "session_end", "views", "pages",
+                    F.col("_first")["page"].alias("entry_page"), F.col("_last")["page"].alias("exit_page")))
+
+
+def reconcile_counts(views: DataFrame, updates: DataFrame) -> DataFrame:
+    """Computed counts of qualifying ``views`` beside the published ones, page by page.
+
+    ``status`` is equal, different, computed_only or published_only. ``last_view`` and
+    ``published_at`` (record times) tell a real difference from a topic that lags.
+    """
+    computed = views.groupBy("page").agg(F.count(F.lit(1)).alias("computed"), F.max("ts").alias("last_view"))
+    valid = updates.where(F.col("status") != "rejected")
+    last = latest_per_key(valid, ["page"], ["count", "status", "ts"]).where(F.col("status") == "update")
+    both = computed.join(last.select("page", F.col("count").alias("published"), F.col("ts").alias("published_at")), "page", "full")
+    status = (F.when(F.col("published").isNull(), "computed_only").when(F.col("computed").isNull(), "published_only")
+              .when(F.col("computed") == F.col("published"), "equal").otherwise("different"))
+    return both.select("page", "computed", "published", status.alias("status"), "last_view", "published_at")
+
+
+def window_count_records(counts: DataFrame) -> DataFrame:
+    """Window counts as records: key = the page's bytes and the window's start in
+    milliseconds as 8 big-endian bytes, value = the count as 8 big-endian bytes."""
+    return counts.select(F.concat(text_to_bytes(F.col("page")), long_to_bytes(F.unix_millis("window_start"))).alias("key"),
+                         long_to_bytes(F.col("count")).alias("value"))
+
+
 # --- queries over a data folder -------------------------------------------
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +227,32 @@ def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_pages(qualifying(_decoded(spark, data_dir)))
 
 
+def page_views_with_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted view with its page's upstream count at that moment."""
+    records = read_topic(spark, topic_path(data_dir, TOPIC))
+    updates = decode_count_updates(read_topic(spark, topic_path(data_dir, COUNT_TOPIC)))
+    return views_with_count(decode_views(records).where(F.col("reason").isNull()), updates, time_chunks(records))
+
+
+def page_view_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Visits: each user's views without a pause longer than ``gap``."""
+    records = read_topic(spark, topic_path(data_dir, TOPIC))
+    return sessions(decode_views(records).where(F.col("reason").isNull()), time_chunks(records), gap)
+
+
+def page_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed and published page counts compared page by page."""
+    return reconcile_counts(qualifying(_decoded(spark, data_dir)),
+                            decode_count_updates(read_topic(spark, topic_path(data_dir, COUNT_TOPIC))))
+
+
+def page_views_tumbling_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60-second window counts as the records that are published."""
+    path = run_dir(spark, "page_views_tumbling_topic")
+    publish_topic(window_count_records(tumbling_counts(qualifying(_decoded(spark, data_dir)))), path)
+    return read_topic(spark, path).select("key", "value")
+
+
 def page_views_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualifying views and distinct pages per payload user."""
     return views_by_user(qualifying(_decoded(spark, data_dir)))

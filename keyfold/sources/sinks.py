@@ -84,10 +84,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system the session knows."""
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder has finished: it leaves a _SUCCESS marker."""
-    marker, files = _hadoop_path(spark, f"{folder}/_SUCCESS")
-    return files.exists(marker)
+    return path_exists(spark, f"{folder}/_SUCCESS")
 
 
 def batch_ids(spark: SparkSession, path: str, after: int | None = None, before: int | None = None) -> list[int]:

@@ -36,6 +36,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.codecs import long_to_bytes, text_to_bytes
 from ..functions.time import at_least_epoch
+from ..operators.aggregates import latest_per_key
 from ..plans import bank, colors, pages, transactions, words
 from ..session import python_workers, run_dir
 from ..sources.sinks import (SOURCE_PARTITIONS, is_complete, read_batches, read_upsert_table, state_snapshot, to_envelope,
@@ -354,6 +355,13 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upsert_table(spark, f"{out}/counts", ["word"], "word string, count bigint")
 
 
+def word_count_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live word-count job's output topic read as a table: each word's last record."""
+    out = run_dir(spark, "word_count_topic_stream")
+    _run_twice(start_word_count, spark, topic_path(data_dir, words.TOPIC), out)
+    return latest_per_key(read_batches(spark, f"{out}/topic", ENVELOPE), ["key"], ["value"]).select("key", "value")
+
+
 def bank_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "bank_balance_stream")
     _run_twice(start_bank_balance, spark, topic_path(data_dir, bank.TOPIC), out)
@@ -418,6 +426,15 @@ def page_view_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upsert_table(spark, f"{out}/counts", ["page"], "page string, count bigint")
 
 
+def page_count_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two live jobs in a chain: one publishes page counts, the other keeps a
+    table of them from that topic. Returns the table."""
+    out = run_dir(spark, "page_count_topic_stream")
+    _run_twice(start_page_view_counts, spark, topic_path(data_dir, pages.TOPIC), f"{out}/counts")
+    _run_twice(start_page_count_table, spark, f"{out}/counts/count_topic", f"{out}/table")
+    return read_page_count_table(spark, f"{out}/table")
+
+
 def page_views_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "page_views_tumbling_stream")
     _run_twice(start_page_views_tumbling, spark, topic_path(data_dir, pages.TOPIC), out)

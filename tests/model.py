@@ -645,3 +645,97 @@ def word_count_changelog(d):
         counts[t] += 1
         out.append({"partition": p, "offset": o, "pos": i, "word": t, "count": counts[t]})
     return out
+
+
+# --- views, sessions and colours by time; retries -------------------------
+
+def _valid_count_updates(d):
+    rows = log_sorted(distinct([r for r in load(d, "count_updates") if r["key"] is not None]))
+    return [r for r in rows if r["value"] is None or len(r["value"]) == 8]
+
+
+def _count_of(r):
+    return None if r["value"] is None else int.from_bytes(r["value"], "big", signed=True)
+
+
+def page_views_with_count(d):
+    by_page = defaultdict(list)
+    for r in _valid_count_updates(d):
+        by_page[text(r["key"])].append(r)
+    out = []
+    for v in page_views_decode(d):
+        if v["reason"] is None:
+            known = [r for r in by_page.get(v["page"], []) if r["timestamp"] <= v["ts"]]
+            out.append({k: v[k] for k in ("partition", "offset", "user_id", "page", "duration", "ts")}
+                       | {"upstream_count": _count_of(known[-1]) if known else None})
+    return out
+
+
+def page_view_sessions(d, gap_us=30 * 60 * 1_000_000):
+    users = defaultdict(list)
+    for v in page_views_decode(d):
+        if v["reason"] is None and v["user_id"] is not None:
+            users[v["user_id"]].append(v)
+    out = []
+    for user, views in users.items():
+        views.sort(key=lambda v: (v["ts"], v["offset"], v["partition"]))
+        visits = []
+        for v in views:
+            if not visits or v["ts"] - visits[-1][-1]["ts"] > gap_us:
+                visits.append([])
+            visits[-1].append(v)
+        out += [dict(user_id=user, session_start=s[0]["ts"], session_end=s[-1]["ts"], views=len(s),
+                     pages=len({v["page"] for v in s} - {None}), entry_page=s[0]["page"], exit_page=s[-1]["page"])
+                for s in visits]
+    return out
+
+
+def page_count_reconciliation(d):
+    computed = {r["page"]: r["count"] for r in page_view_counts(d)}
+    seen = defaultdict(int)
+    for v in qualifying_views(d):
+        seen[v["page"]] = max(seen[v["page"]], v["ts"])
+    last = {text(r["key"]): r for r in _valid_count_updates(d)}
+    published = {p: r for p, r in last.items() if r["value"] is not None}
+    out = []
+    for page in computed.keys() | published.keys():
+        c, p = computed.get(page), _count_of(published[page]) if page in published else None
+        status = "published_only" if c is None else "computed_only" if p is None else "equal" if c == p else "different"
+        out.append(dict(page=page, computed=c, published=p, status=status, last_view=seen[page] if c is not None else None,
+                        published_at=published[page]["timestamp"] if page in published else None))
+    return out
+
+
+def page_views_tumbling_topic(d):
+    return [dict(key=r["page"].encode() + (r["window_start"] // 1000).to_bytes(8, "big", signed=True),
+                 value=r["count"].to_bytes(8, "big")) for r in page_views_tumbling(d)]
+
+
+def user_color_history(d):
+    users = defaultdict(list)
+    for r in log_sorted(distinct([r for r in load(d, "user_colors") if r["key"] is not None])):
+        users[text(r["key"])].append(r)
+    out = []
+    for user, rows in users.items():
+        held, since = None, None
+        for t in sorted({r["timestamp"] for r in rows}):
+            color = text([r for r in rows if r["timestamp"] <= t][-1]["value"])
+            if color != held:
+                if held is not None:
+                    out.append(dict(user=user, color=held, valid_from=since, valid_to=t))
+                held, since = color, t
+        if held is not None:
+            out.append(dict(user=user, color=held, valid_from=since, valid_to=None))
+    return out
+
+
+def producer_retries(d):
+    out = []
+    for table in ("page_views", "bank_transactions", "trx_events", "text_lines", "color_votes", "user_colors", "count_updates"):
+        first = {}
+        for r in log_sorted(distinct(load(d, table))):
+            f = first.setdefault((r["key"], r["value"], r["timestamp"]), r)
+            if f is not r:
+                out.append(dict(table=table, partition=r["partition"], offset=r["offset"],
+                                first_partition=f["partition"], first_offset=f["offset"]))
+    return out

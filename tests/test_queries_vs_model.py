@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import model
+from keyfold.operators import aggregates
 from keyfold.plans import audit, bank, colors, pages, transactions, words
 
 # query function, model function, key columns
@@ -58,6 +59,16 @@ EXACT = {
     "key_skew_report": (audit.key_skew_report, model.key_skew_report, ["table", "rank"]),
     "favorite_color_topic": (colors.favorite_color_topic, model.favorite_color_topic, ["key"]),
     "reject_summary": (audit.reject_summary, model.reject_summary, ["table", "reason"]),
+    "producer_retries": (audit.producer_retries, model.producer_retries, ["table", "partition", "offset"]),
+    "bank_balance_compacted_topic": (bank.bank_balance_compacted_topic, model.bank_balance_topic, ["key"]),
+    "page_count_reconciliation": (pages.page_count_reconciliation, model.page_count_reconciliation, ["page"]),
+    "page_views_tumbling_topic": (pages.page_views_tumbling_topic, model.page_views_tumbling_topic, ["key"]),
+}
+# the same, for scans in time order
+BY_TIME = {
+    "page_views_with_count": (pages.page_views_with_count, model.page_views_with_count, ["partition", "offset"]),
+    "page_view_sessions": (pages.page_view_sessions, model.page_view_sessions, ["user_id", "session_start"]),
+    "user_color_history": (colors.user_color_history, model.user_color_history, ["user", "valid_from"]),
 }
 
 
@@ -117,6 +128,16 @@ def test_query_matches_model(spark, request, name, folder):
     assert_same(got, want, keys)
 
 
+@pytest.mark.parametrize("name", sorted(BY_TIME))
+@pytest.mark.parametrize("folder, chunk", [("sf_small", None), ("odd_dir", None), ("odd_dir", 100)])
+def test_query_by_time_matches_model(spark, request, monkeypatch, name, folder, chunk):
+    data_dir = request.getfixturevalue(folder)
+    if chunk:  # each user and page spans many chunks
+        monkeypatch.setattr(aggregates, "CHUNK_OFFSETS", chunk)
+    query, brute_force, keys = BY_TIME[name]
+    assert_same(plain_rows(query(spark, data_dir)), brute_force(data_dir), keys)
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_approx_distinct_words(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

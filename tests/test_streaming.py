@@ -29,6 +29,8 @@ STREAMS = {
     "page_view_counts_stream": (jobs.page_view_counts_stream, model.page_view_counts, ["page"]),
     "page_count_table_stream": (jobs.page_count_table_stream, model.page_count_table, ["page"]),
     "favorite_color_stream": (jobs.favorite_color_stream, model.favorite_color, ["color"]),
+    "page_count_topic_stream": (jobs.page_count_topic_stream, model.page_view_counts, ["page"]),
+    "word_count_topic_stream": (jobs.word_count_topic_stream, model.word_count_topic, ["key"]),
 }
 
 

@@ -24,18 +24,14 @@ def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     as the first element of an array whose second one is the text's own hash:
     the hash is found in its place only if nothing but the object precedes it.
 
-    A field name may repeat; its last value counts. Spark takes that choice from
-    the session as it analyses the plan, so it is set for this step alone.
+    A field name may repeat; its last value counts. Spark reads that choice from
+    the session, again each time it rewrites the plan, so this function sets it
+    there (``spark.sql.variant.allowDuplicateKeys``) and leaves it set.
     """
-    conf, setting = rows.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
-    before = conf.get(setting)
-    conf.set(setting, "true")
-    try:
-        rows = rows.withColumn(name, F.when(F.col(text).rlike(r"^[ \t\r\n]*\{"), pair))
-    finally:
-        conf.set(setting, before)
+    rows = rows.withColumn(name, F.when(F.col(text).rlike(r"^[ \t\r\n]*\{"), pair))
     return rows.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "bigint") == mark, F.col(name)))
 
 

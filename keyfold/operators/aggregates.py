@@ -18,8 +18,6 @@ single task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,17 +60,10 @@ def signed_deltas(df: DataFrame, value: str, previous: str, order: list[str],
     Each row moves its key from ``previous`` (if not null) to ``value``: a -1
     for the old value (step 0) and a +1 for the new one (step 1).
     """
-    minus = (df.where(F.col(previous).isNotNull())
-             .select(*order, F.lit(0).alias(step), F.col(previous).alias(value),
-                     F.lit(-1).cast("bigint").alias(delta)))
-    plus = df.select(*order, F.lit(1).alias(step), F.col(value),
-                     F.lit(1).cast("bigint").alias(delta))
-    return minus.unionByName(plus)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_r_{c}"]) for c in on])
-    return left.join(right, cond, "inner").drop(*[f"_r_{c}" for c in on])
+    move = lambda n, to, by: F.struct(F.lit(n).alias(step), F.col(to).alias(value), F.lit(by).cast("bigint").alias(delta))
+    moves = df.select(*order, F.explode(F.array(move(0, previous, -1), move(1, value, 1))).alias("_move"))
+    return (moves.where((F.col("_move")[step] == 1) | F.col("_move")[value].isNotNull())
+            .select(*order, *[F.col("_move")[c].alias(c) for c in (step, value, delta)]))
 
 
 def running_aggregate(df: DataFrame, by: list[str], order: list[str],
@@ -92,28 +83,23 @@ def running_aggregate(df: DataFrame, by: list[str], order: list[str],
     """
     chunk_col = chunk if chunk is not None else F.floor(F.col(order[0]) / F.lit(chunk_offsets))
     inputs = {f"_in_{name}": expr for name, (_, expr) in aggs.items()}
-    part = by + ["_chunk"]
-    d = df.withColumns({**inputs, "_chunk": chunk_col})
+    # As a struct, a null key equals itself, so the join below is a plain equality on the
+    # columns that the scan is partitioned by: records are shuffled once, totals are small.
+    # A chunk that is never null adds no filter to one of the two branches over ``d``, so
+    # Spark computes what they share, such as a dedupe, once.
+    d = df.withColumns({**inputs, "_key": F.struct(*by), "_chunk": F.coalesce(chunk_col, F.lit(0))})
 
-    # One window node over one shuffle on (key, chunk) gives both the scan
-    # within the chunk and the chunk's totals (a whole-chunk frame of the
-    # same window spec); only the small totals table is shuffled again.
     frame_end = Window.currentRow if inclusive else -1
-    ordered = Window.partitionBy(*part).orderBy(*order)
-    local_w = ordered.rowsBetween(Window.unboundedPreceding, frame_end)
-    chunk_w = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = d.withColumns({
-        **{f"_loc_{name}": _OPS[op](F.col(f"_in_{name}")).over(local_w) for name, (op, _) in aggs.items()},
-        **{f"_tot_{name}": _OPS[op](F.col(f"_in_{name}")).over(chunk_w) for name, (op, _) in aggs.items()},
-    })
-    totals = local.groupBy(*part).agg(*[F.first(f"_tot_{name}").alias(f"_tot_{name}") for name in aggs])
-    carry_w = (Window.partitionBy(*by).orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carries = totals.select(*[F.col(c).alias(f"_r_{c}") for c in part],
+    local_w = Window.partitionBy("_key", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = d.withColumns({f"_loc_{name}": _OPS[op](F.col(f"_in_{name}")).over(local_w) for name, (op, _) in aggs.items()})
+    totals = d.groupBy("_key", "_chunk").agg(*[_OPS[op](F.col(f"_in_{name}")).alias(f"_tot_{name}")
+                                               for name, (op, _) in aggs.items()])
+    carry_w = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(F.col("_key").alias("_r_key"), F.col("_chunk").alias("_r_chunk"),
                             *[_OPS[op](F.col(f"_tot_{name}")).over(carry_w).alias(f"_car_{name}")
                               for name, (op, _) in aggs.items()])
 
-    joined = _null_safe_join(local, carries, part)
+    joined = local.join(carries, (F.col("_key") == F.col("_r_key")) & (F.col("_chunk") == F.col("_r_chunk")))
     out = {}
     for name, (op, _) in aggs.items():
         loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
@@ -123,8 +109,7 @@ def running_aggregate(df: DataFrame, by: list[str], order: list[str],
             out[name] = F.greatest(loc, car)
         else:
             out[name] = F.least(loc, car)
-    drop = (list(inputs) + ["_chunk"] + [f"_loc_{n}" for n in aggs] + [f"_tot_{n}" for n in aggs]
-            + [f"_car_{n}" for n in aggs])
+    drop = [*inputs, "_key", "_chunk", "_r_key", "_r_chunk", *[f"_{part}_{n}" for part in ("loc", "car") for n in aggs]]
     return joined.withColumns(out).drop(*drop)
 
 

@@ -8,6 +8,7 @@ as column expressions (or, for the fold, as a Python step function).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,28 +59,30 @@ def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("partition", "offset", "key", F.col("pos").cast("int"), "value")
 
 
-def balance_step(acc: dict, rec: dict) -> dict:
-    """The bank application's fold: count + 1, balance + amount, latest time
-    (the extremes are not part of a balance and keep their seeds)."""
-    return {"count": acc["count"] + 1, "total": acc["total"] + float(rec["amount"]),
-            "high": acc["high"], "low": acc["low"],
-            "time_ms": max(acc["time_ms"], int(rec["event_ms"]))}
+def balance_step(acc: dict, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The bank application's fold over a run of records: count + 1, balance +
+    amount, latest time (the extremes are not part of a balance and keep their seeds)."""
+    n = len(columns["amount"])
+    with np.errstate(over="ignore"):  # a sum beyond doubles is infinite
+        total = acc["total"] + np.cumsum(columns["amount"], dtype=float)
+    return {"count": acc["count"] + np.arange(1, n + 1), "total": total,
+            "high": np.full(n, acc["high"]), "low": np.full(n, acc["low"]),
+            "time_ms": np.maximum(acc["time_ms"], np.maximum.accumulate(columns["event_ms"]))}
 
 
-def statistics_step(acc: dict, rec: dict) -> dict:
+def statistics_step(acc: dict, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The statistics application's fold, with max and min seeded at 0.0."""
-    amount = float(rec["amount"])
-    return {"count": acc["count"] + 1, "total": acc["total"] + amount,
-            "high": max(acc["high"], amount), "low": min(acc["low"], amount),
-            "time_ms": max(acc["time_ms"], int(rec["event_ms"]))}
+    amount = columns["amount"]
+    return balance_step(acc, columns) | {"high": np.maximum(acc["high"], np.maximum.accumulate(amount)),
+                                         "low": np.minimum(acc["low"], np.minimum.accumulate(amount))}
 
 
 def merge_accumulators(earlier: dict, later: dict) -> dict:
     """Merge the accumulators of two consecutive runs of records: counts and
     totals add, extremes and latest times take the larger or smaller."""
     return {"count": earlier["count"] + later["count"], "total": earlier["total"] + later["total"],
-            "high": max(earlier["high"], later["high"]), "low": min(earlier["low"], later["low"]),
-            "time_ms": max(earlier["time_ms"], later["time_ms"])}
+            "high": np.maximum(earlier["high"], later["high"]), "low": np.minimum(earlier["low"], later["low"]),
+            "time_ms": np.maximum(earlier["time_ms"], later["time_ms"])}
 
 
 FOLD_SCHEMA = "count bigint, total double, high double, low double, time_ms bigint"
@@ -104,10 +107,10 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both folds are monoids (merge_accumulators with the seed as identity),
     # so a hot key is folded chunk by chunk in parallel.
     folded_bank = fold_by_key(bank_rows, "key", order, FOLD_SEED, balance_step,
-                              FOLD_SCHEMA, emit="each", combine=merge_accumulators
+                              FOLD_SCHEMA, emit="each", combine=merge_accumulators, columns=True
                               ).withColumn("topic", F.lit(bank.TOPIC))
     folded_trx = fold_by_key(trx_rows, "key", order, FOLD_SEED, statistics_step,
-                             FOLD_SCHEMA, emit="each", combine=merge_accumulators
+                             FOLD_SCHEMA, emit="each", combine=merge_accumulators, columns=True
                              ).withColumn("topic", F.lit(transactions.TOPIC))
     both = folded_bank.unionByName(folded_trx)
     return both.select("topic", "key", "partition", "offset", "count", "total", "high", "low",

@@ -15,9 +15,9 @@ DataFrame functions unchanged, and writes exactly-once outputs:
 
 All state lives in the checkpoint under ``out_dir/_checkpoints``; stopping a
 job and starting it again on the same ``out_dir`` resumes where it stopped.
-Redelivered copies of a record are dropped by a streaming dedupe on
-``(partition, offset)`` (pass ``dedupe=False`` for a broker, which delivers
-each offset once per checkpoint).  Nothing is dropped for lateness: only the
+Redelivered copies of a record are dropped by the ranges of offsets seen so far
+(``streaming.state.distinct_stream``; pass ``dedupe=False`` for a broker, which
+delivers each offset once per checkpoint).  Nothing is dropped for lateness: only the
 tumbling-window job declares a watermark.
 
 Each ``*_stream(spark, data_dir)`` function runs its job over a data folder
@@ -39,25 +39,35 @@ from ..functions.time import at_least_epoch
 from ..operators.aggregates import latest_per_key
 from ..plans import bank, colors, pages, transactions, words
 from ..session import python_workers, run_dir
-from ..sources.sinks import (SOURCE_PARTITIONS, is_complete, read_batches, read_upsert_table, state_snapshot, to_envelope,
-                             write_batch, write_upserts)
+from ..sources.sinks import (SOURCE_PARTITIONS, is_complete, read_batches, read_upsert_table,
+                             snapshot_upsert_table, state_snapshot, to_envelope, write_batch, write_upserts)
 from ..sources.topics import ENVELOPE, LOG_ORDER, read_topic, read_topic_stream, topic_path
-from .live import BatchTables, last_update, publish, running_updates, start_live
-from .state import COLOR_STATE_SCHEMA, MOVES_SCHEMA, color_moves
+from .live import SNAPSHOT_EVERY, BatchTables, last_update, publish, running_updates, start_live
+from .state import COLOR_STATE_SCHEMA, MOVES_SCHEMA, color_moves, distinct_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 HANDOVER_SCHEMA = "account string, count bigint, balance bigint, time timestamp, snapshot_count bigint"
 
 
-def _source(spark, source, kafka, max_files_per_trigger):
-    return read_topic_stream(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+def _source(spark, source, kafka, max_files_per_trigger, dedupe=False):
+    records = read_topic_stream(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+    if not dedupe:
+        return records
+    python_workers(spark)
+    return distinct_stream(records)
 
 
-def _upsert(df: DataFrame, out_dir: str, name: str, trigger: dict,
+def _upsert(df: DataFrame, out_dir: str, name: str, keys: list[str], trigger: dict,
             records: Callable[[DataFrame], DataFrame] | None = None, topic: str = "topic") -> StreamingQuery:
     """Upsert each batch's changed rows into a table; with ``records``, which
-    turns them into ``key``/``value`` records, also publish them as a topic."""
+    turns them into ``key``/``value`` records, also publish them as a topic.
+    Every SNAPSHOT_EVERY batches the table is written as a whole, for readers."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        write_rows(batch, batch_id)
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            snapshot_upsert_table(batch.sparkSession, f"{out_dir}/{name}", keys, batch_id)
+
+    def write_rows(batch: DataFrame, batch_id: int) -> None:
         if records is None:
             write_upserts(batch, f"{out_dir}/{name}", batch_id)
             return
@@ -102,10 +112,10 @@ def start_word_count(spark: SparkSession, source: str | None, out_dir: str, *,
                      kafka: dict | None = None, max_files_per_trigger: int | None = None,
                      dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Word counts upserted into ``out_dir/counts``; null values to ``rejects``."""
-    records = _source(spark, source, kafka, max_files_per_trigger)
-    counts = words.count_words(records, dedupe)
-    rejects = words.rejected_lines(records, dedupe).select("partition", "offset", "timestamp", "reason")
-    return [_upsert(counts, out_dir, "counts", trigger, words.word_count_records),
+    records = _source(spark, source, kafka, max_files_per_trigger, dedupe)
+    counts = words.count_words(records, dedupe=False)
+    rejects = words.rejected_lines(records, dedupe=False).select("partition", "offset", "timestamp", "reason")
+    return [_upsert(counts, out_dir, "counts", ["word"], trigger, words.word_count_records),
             _append(rejects, out_dir, "rejects", trigger)]
 
 
@@ -113,8 +123,8 @@ def start_bank_balance(spark: SparkSession, source: str | None, out_dir: str, *,
                        kafka: dict | None = None, max_files_per_trigger: int | None = None,
                        dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Balances upserted into ``out_dir/balances``; rejects to ``quarantine``."""
-    decoded = bank.decode_bank(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    return [_upsert(bank.balances(decoded), out_dir, "balances", trigger, bank.balance_records),
+    decoded = bank.decode_bank(_source(spark, source, kafka, max_files_per_trigger, dedupe), dedupe=False)
+    return [_upsert(bank.balances(decoded), out_dir, "balances", ["account"], trigger, bank.balance_records),
             _append(bank.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
@@ -188,8 +198,8 @@ def start_transaction_stats(spark: SparkSession, source: str | None, out_dir: st
                             kafka: dict | None = None, max_files_per_trigger: int | None = None,
                             dedupe: bool = True, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Statistics upserted into ``out_dir/statistics``; rejects to ``quarantine``."""
-    decoded = transactions.decode_trx(_source(spark, source, kafka, max_files_per_trigger), dedupe)
-    return [_upsert(transactions.statistics(decoded), out_dir, "statistics", trigger,
+    decoded = transactions.decode_trx(_source(spark, source, kafka, max_files_per_trigger, dedupe), dedupe=False)
+    return [_upsert(transactions.statistics(decoded), out_dir, "statistics", ["trx_key"], trigger,
                     transactions.statistics_records),
             _append(transactions.quarantine(decoded), out_dir, "quarantine", trigger)]
 
@@ -223,11 +233,11 @@ def start_page_view_counts(spark: SparkSession, source: str | None, out_dir: str
     published, as each batch's changed counts with 8-byte values, to
     ``out_dir/count_topic``; the live counts can be read at any time with
     ``page_count_snapshot(out_dir)``."""
-    decoded = pages.decode_views(_source(spark, source, kafka, max_files_per_trigger), dedupe)
+    decoded = pages.decode_views(_source(spark, source, kafka, max_files_per_trigger, dedupe), dedupe=False)
     counts = pages.count_pages(pages.qualifying(decoded))
     records = lambda batch: batch.select(text_to_bytes(F.col("page")).alias("key"),
                                          long_to_bytes(F.col("count")).alias("value"))
-    return [_upsert(counts, out_dir, "counts", trigger, records, "count_topic"),
+    return [_upsert(counts, out_dir, "counts", ["page"], trigger, records, "count_topic"),
             _append(pages.quarantine(decoded), out_dir, "quarantine", trigger)]
 
 
@@ -250,7 +260,7 @@ def start_page_views_tumbling(spark: SparkSession, source: str | None, out_dir:
                .withWatermark("timestamp", retention)
                .dropDuplicates(["partition", "offset", "timestamp"]))
     views = pages.qualifying(pages.decode_views(records, dedupe=False))
-    return [_upsert(pages.tumbling_counts(views), out_dir, "windows", trigger)]
+    return [_upsert(pages.tumbling_counts(views), out_dir, "windows", ["page", "window_start"], trigger)]
 
 
 def _page_table_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -264,6 +274,8 @@ def _page_table_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                         (F.col("_l.status") == "delete").alias("deleted"),
                         F.col("_l.offset").alias("offset"), F.col("_l.partition").alias("partition")))
         write_upserts(last, f"{out_dir}/table", batch_id)
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            snapshot_upsert_table(batch.sparkSession, f"{out_dir}/table", ["page"], batch_id, ["offset", "partition"])
     finally:
         updates.unpersist()
 
@@ -300,15 +312,17 @@ def start_favorite_color(spark: SparkSession, source: str | None, out_dir: str,
 
     Votes may arrive in any order across micro-batches: the state keeps the
     log position of each user's current vote, and an older vote arriving
-    later leaves it unchanged.
+    later, or delivered again, leaves it unchanged.
     """
     python_workers(spark)
-    votes = colors.parse_votes(_source(spark, source, kafka, max_files_per_trigger), allowed, dedupe)
+    parsed = lambda once: colors.parse_votes(
+        _source(spark, source, kafka, max_files_per_trigger, once), allowed, dedupe=False)
+    votes = parsed(dedupe)
     kept = colors.kept_votes(votes)
-    moves = kept.groupBy("user").applyInPandasWithState(
+    moves = colors.kept_votes(parsed(False)).groupBy("user").applyInPandasWithState(
         color_moves, MOVES_SCHEMA, COLOR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     counts = moves.groupBy("color").agg(F.sum("delta").alias("count"))
-    return [_upsert(counts, out_dir, "counts", trigger, colors.color_count_records),
+    return [_upsert(counts, out_dir, "counts", ["color"], trigger, colors.color_count_records),
             _append(to_envelope(colors.user_color_records(kept)), out_dir, "user_colors", trigger),
             _append(colors.rejected_votes(votes), out_dir, "rejects", trigger)]
 

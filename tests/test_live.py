@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from keyfold.plans import bank, colors, transactions
 from keyfold.sources.sinks import batch_ids, read_batches, read_upsert_table
 from keyfold.sources.topics import ENVELOPE
 from keyfold.streaming import jobs, live
+from keyfold.streaming.state import unseen_records
 from test_queries_vs_model import assert_same, plain_rows
 from test_streaming import drop_last_commit, split_topic, staged_run
 
@@ -147,3 +149,34 @@ def test_seen_ranges_hold_exactly_the_seen_offsets(spark, batches):
         assert len(held) == runs
     finally:
         live.BLOCK_OFFSETS = size
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 40), min_size=1, max_size=15), max_size=5))
+def test_offset_ranges_of_the_stream_dedupe(batches):
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, known = State(), set()
+    for offsets in batches:
+        frames = [pd.DataFrame({"offset": part, "value": part, "block": 0}) for part in (offsets, offsets[::2])]
+        found = [o for pdf in unseen_records((0, 0), iter(frames), state) for o in pdf["offset"]]
+        assert sorted(found) == sorted(set(offsets) - known)
+        known |= set(offsets)
+        first, last = state.get
+        assert [o for a, b in zip(first, last) for o in range(a, b + 1)] == sorted(known)
+        assert len(first) == sum(o - 1 not in known for o in known)
+
+
+def test_stream_dedupe_keeps_ranges_not_records(spark, odd_dir):
+    paths = split_topic(odd_dir, "bank_transactions", 3)
+    out = tempfile.mkdtemp(prefix="keyfold-out-")
+    jobs.await_all(jobs.start_bank_balance(spark, os.path.dirname(paths[0]), out, max_files_per_trigger=1))
+    checkpoint = f"{out}/_checkpoints/balances"
+    operators = spark.read.format("state-metadata").load(checkpoint).collect()
+    dedupe = next(r.operatorId for r in operators if "GroupsWithState" in r.operatorName)
+    rows = spark.read.format("statestore").option("operatorId", dedupe).load(checkpoint).count()
+    assert rows == 6  # one for each partition

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from keyfold.plans import audit, bank, colors, pages, transactions, words
+from keyfold.operators import fold
+from keyfold.plans import audit, bank, colors, custom, pages, transactions, words
 
 
 def plan_text(df) -> str:
@@ -49,3 +50,32 @@ def test_key_skew_limits_per_task(spark, sf_small):
 def test_batch_plans_stay_in_the_jvm(spark, sf_small, query):
     plan = plan_text(query(spark, sf_small))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_running_scan_shuffles_records_twice(spark, sf_small):
+    # once to drop redelivered copies, once for the scan; the chunks' totals reuse the first
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name in settings:
+            spark.conf.set(name, "-1")
+        df = bank.bank_balance_changelog(spark, sf_small)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    lines = [line for line in plan.splitlines() if "Exchange" in line]
+    by_record = [line for line in lines if "hashpartitioning(partition#" in line and "Reused" not in line]
+    scans = plan.split("SortMergeJoin")[1].split("hashpartitioning(_r_key")[0]
+    assert len(by_record) == 1 and sum("ReusedExchange" in line for line in lines) == 1
+    assert scans.count("Exchange hashpartitioning(_key#") == 1
+
+
+def test_custom_fold_folds_each_topic_once(spark, sf_small, monkeypatch):
+    written = []
+    run_dir = fold.run_dir
+    monkeypatch.setattr(fold, "run_dir", lambda *a: written.append(run_dir(*a)) or written[-1])
+    plan = plan_text(custom.custom_fold(spark, sf_small))
+    # what is left reads the folded chunks; no record is decoded or folded again
+    assert len(written) == 2 and "trx_events.parquet" not in plan and "bank_transactions.parquet" not in plan

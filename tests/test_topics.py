@@ -78,11 +78,11 @@ def test_words_do_not_follow_the_jvm_locale(spark):
     assert [w for w, _ in found["en"]] == ["", "i", "j", "key", "nn", "title", "x"]
 
 
-def test_decoding_leaves_the_session_as_it_was(spark):
-    setting = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(setting)
-    repeated = bank.decode_bank(topic(spark, ['{"amount": 1, "amount": 3, "time": "2026-03-01T10:00:00Z"}']))
-    assert spark.conf.get(setting) == before and repeated.first()["amount"] == 3
+def test_repeated_fields_count_in_running_values_too(spark):
+    # the changelog reads its records twice; both times the last amount counts
+    repeated = '{"amount": 1, "amount": %d, "time": "2026-03-01T10:00:00Z"}'
+    decoded = bank.decode_bank(topic(spark, [repeated % n for n in (3, 4, 5)]))
+    assert [r.balance for r in bank.balance_changelog(decoded, chunk_offsets=1).orderBy("offset").collect()] == [3, 7, 12]
 
 
 def test_quantiles_of_no_records(spark):

@@ -177,6 +177,6 @@ def test_stream_dedupe_keeps_ranges_not_records(spark, odd_dir):
     jobs.await_all(jobs.start_bank_balance(spark, os.path.dirname(paths[0]), out, max_files_per_trigger=1))
     checkpoint = f"{out}/_checkpoints/balances"
     operators = spark.read.format("state-metadata").load(checkpoint).collect()
-    dedupe = next(r.operatorId for r in operators if "GroupsWithState" in r.operatorName)
+    dedupe = next(r.operatorId for r in operators if r.operatorName == "applyInPandasWithState")
     rows = spark.read.format("statestore").option("operatorId", dedupe).load(checkpoint).count()
     assert rows == 6  # one for each partition

@@ -1,12 +1,15 @@
 """Line deduplication by pairwise alignment.
 
-Lines are compared by hash. Every repeated line points from a document to the
-first document that has it, so a line in n documents makes n - 1 pairs, never
-all pairs. Each pair is aligned with patience diff: lines that occur once in
-both anchor the alignment, blocks grow from the anchors, and the gaps between
-blocks are aligned again. An alignment uses each line once and in order, so the
-lines it leaves are then looked up in the whole earlier document. Blocks long
-enough are deleted from the later document, however often either one has them.
+Lines are compared by hash. Documents overlap where they share a run of lines with
+enough words; the shortest such runs from each line on, and up to each line, are
+looked up, and each points from a document to the first one that has it, so a run in
+n documents makes n - 1 pairs, never all pairs. Pairs that share rare runs are aligned
+with patience diff: lines that occur once in both anchor the alignment, blocks grow
+from the anchors, and the gaps between blocks are aligned again. An alignment uses each
+line once and in order, so the lines it leaves are then looked up in the whole earlier
+document. Blocks long enough are deleted from the later document, however often either
+one has them. A run that very many documents share is such a block itself and goes
+without an alignment of each.
 """
 
 from __future__ import annotations
@@ -21,15 +24,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.words import IS_SPACE, lists, line_spans, slices
+from keyfold.llm.words import INVERSE, IS_SPACE, MULTIPLIER, U64, line_spans, lists, mix, powers, slices
 from keyfold.session import run_dir
 
 #: A common block with fewer words stays: short lines repeat by chance.
 BLOCK_WORDS = 8
+#: Runs that occur more often are deleted outright.
+RARE = 64
+TABLE = "doc_id long, lines array<long>, words array<int>, runs array<long>, starts array<int>, sizes array<int>"
 
 
-def line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's line hashes and words per line."""
+def shortest_runs(words: np.ndarray, doc: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest runs of lines with ``least_words`` that begin or end at a filled line.
+
+    ``words`` has all documents' lines; those of document i are ``doc[i]:doc[i + 1]``. Any
+    block with enough words consists of such runs: each of its lines lies in one.
+    """
+    upto, filled = np.append(0, np.cumsum(words)), np.flatnonzero(words)
+    owner = np.searchsorted(doc, filled, "right") - 1
+    ends = np.searchsorted(upto, upto[filled] + least_words)
+    starts = np.searchsorted(upto, upto[filled + 1] - least_words, "right") - 1
+    forth, back = ends <= doc[owner + 1], starts >= doc[owner]
+    both = np.unique(np.concatenate([filled[forth] * len(upto) + ends[forth], starts[back] * len(upto) + filled[back] + 1]))
+    return both // len(upto), both % len(upto)
+
+
+def line_table(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Each document's line hashes, words per line, and shortest runs of enough words."""
     for batch in slices(batches):
         lines = line_spans(batch.column("text"))
         space = IS_SPACE[lines.data]
@@ -39,9 +60,16 @@ def line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.flatnonzero(lines.end > lines.start)
         at = lines.start[filled]
         words[filled] += ~space[at] & (at > 0) & ~space[np.maximum(at - 1, 0)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(lines.hashes().view(np.int64), lines.doc),
-                                          lists(words.astype(np.int32), lines.doc)],
-                                         names=["doc_id", "lines", "words"])
+        h = lines.hashes()
+        start, end = shortest_runs(words, lines.doc, least_words)
+        sums = np.append(U64(0), np.cumsum(h * powers(MULTIPLIER, len(h)), dtype=U64))
+        runs = mix((sums[end] - sums[start]) * powers(INVERSE, len(h))[start])
+        at = np.searchsorted(start, lines.doc)
+        place = start - np.repeat(lines.doc[:-1], np.diff(at))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), lists(h.view(np.int64), lines.doc), lists(words.astype(np.int32), lines.doc),
+             lists(runs.view(np.int64), at), lists(place.astype(np.int32), at), lists((end - start).astype(np.int32), at)],
+            names=["doc_id", "lines", "words", "runs", "starts", "sizes"])
 
 
 def anchored_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
@@ -170,18 +198,21 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = BLOC
     """Line numbers to delete, from 0: ``doc_id, cut`` for documents that have any."""
     folder = run_dir(spark, "lines")
     docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").filter(
-        "doc_id is not null").mapInArrow(line_table, "doc_id long, lines array<long>, words array<int>").write.parquet(
+        "doc_id is not null").mapInArrow(lambda batches: line_table(batches, least_words), TABLE).write.parquet(
         f"{folder}/lines")
-    table = spark.read.parquet(f"{folder}/lines")
-    each = table.select("doc_id", F.explode(F.array_distinct(F.expr(
-        "transform(filter(arrays_zip(lines, words), x -> x.words > 0), x -> x.lines)"))).alias("line"))
-    first = each.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).filter("n > 1")
-    pairs = each.join(first, "line").filter("doc_id > earlier").select(
-        F.col("doc_id").alias("later"), "earlier").distinct()
+    table = spark.read.schema(TABLE).parquet(f"{folder}/lines")
+    each = table.select("doc_id", F.inline(F.arrays_zip("runs", "starts", "sizes")))
+    first = each.groupBy("runs").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).filter("n > 1")
+    each.join(first, "runs").filter("doc_id > earlier").select("doc_id", "earlier", "starts", "sizes", "n").write.parquet(
+        f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    frequent = shared.filter(F.col("n") > RARE).selectExpr("doc_id", "sequence(starts, starts + sizes - 1) as cut")
+    pairs = shared.filter(F.col("n") <= RARE).select(F.col("doc_id").alias("later"), "earlier").distinct()
     # side by side in Python tasks, in small batches: sequences are line hashes, not text
-    return pairs.join(table.selectExpr("doc_id as earlier", "lines as other"), "earlier").join(
-        table.withColumnRenamed("doc_id", "later"), "later").mapInArrow(
-        aligned(least_words), "doc_id long, cut array<int>").groupBy("doc_id").agg(
+    rare = pairs.join(table.selectExpr("doc_id as earlier", "lines as other"), "earlier").join(
+        table.selectExpr("doc_id as later", "lines", "words"), "later").mapInArrow(
+        aligned(least_words), "doc_id long, cut array<int>")
+    return rare.union(frequent).groupBy("doc_id").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("cut")))).alias("cut"))
 
 
@@ -191,7 +222,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int
     "Earlier" is the smaller ``doc_id``. All columns and rows of ``docs`` stay;
     ``text`` loses the deleted lines (null stays null; a document made of
     repeated lines alone becomes empty), and ``n_lines_removed`` (long) is new.
-    Rows without an id are left as they are.
+    Rows without an id are left as they are; rows that repeat an id count as one
+    document's. A column named ``n_lines_removed`` is replaced.
     """
     cut = repeated_lines(spark, docs, least_words).selectExpr("doc_id as __doc", "cut as __cut")
     return docs.join(cut, F.col("doc_id") == F.col("__doc"), "left").withColumn(

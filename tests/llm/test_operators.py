@@ -141,6 +141,25 @@ def test_lines_that_occur_twice_on_either_side_go(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "second", 3: "third"}
 
 
+@pytest.mark.parametrize("rare", [1, 64])
+def test_every_common_block_of_a_table_goes(spark, monkeypatch, rare):
+    monkeypatch.setattr(line_dedup, "RARE", rare)  # 1: all shared runs are deleted outright
+    draw = random.Random(6)
+    lines = ["aa bb cc dd", "ee ff gg hh", "", "i", "jj kk", "one two three four five six seven eight nine", "l m n o p q r"]
+    texts = [lines[0], lines[1], "\n".join(lines[:2]), "\n".join(lines[:2])]  # the last repeats its neighbour's block alone
+    texts += ["\n".join(draw.choices(lines, k=draw.randint(0, 7))) for _ in range(60)]
+    split = [t.split("\n") for t in texts]
+    blocks = lambda t: {tuple(t[i:j]): 0 for i in range(len(t)) for j in range(i + 1, len(t) + 1) if len(" ".join(t[i:j]).split()) >= 8}
+    held, want = set(), {}
+    for doc, t in enumerate(split):
+        gone = {k for i in range(len(t)) for j in range(i + 1, len(t) + 1) if tuple(t[i:j]) in held for k in range(i, j)}
+        want[doc] = [x for k, x in enumerate(t) if k not in gone and x]
+        held |= blocks(t).keys()
+    got = line_dedup.remove_repeated_lines(spark, spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], SCHEMA))
+    assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in got.collect()} == want
+    assert want[2] and not want[3]
+
+
 def test_common_lines_equal_brute_force():
     draw = random.Random(4)
     for _ in range(500):

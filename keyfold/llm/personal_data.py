@@ -172,7 +172,7 @@ class Tagger:
                 later, dc = back[:, EMBEDDING:], dc * f
         return {k: v / n for k, v in g.items()}
 
-    def train(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 150, batch: int = 32) -> Tagger:
+    def train(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 500, batch: int = 64) -> Tagger:
         """Fit with Adam; examples are drawn in a fixed random order."""
         random = np.random.default_rng(3)
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -227,7 +227,7 @@ def labelled_spans(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[tupl
         for batch in batches:
             parts = []
             for text in batch.column("text").to_pylist():
-                for _, start, end in pattern_spans(text)[:20]:
+                for _, start, end in pattern_spans(text):
                     parts.append(text[max(0, start - 100):end + 100])
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string())], names=["text"])
     examples = []

@@ -6,12 +6,10 @@ as Java's ``split("\\W+")`` does (see ``keyfold.functions.text``).  A null
 value is a rejected record: it is set aside and counts nothing.
 
 Plan: redelivered copies are found from the record ids alone (a shuffle of
-two narrow columns).  When they are few (a checked limit), lines are
-tokenized where they are scanned and only the few repeated lines are
-deduplicated by shuffle, so the text itself never crosses a shuffle;
-otherwise lines are deduplicated by a shuffle on (partition, offset) first.  Tokens are
-counted with a map-side partial aggregate, so a hot word costs one partial
-row per task before the shuffle on ``word``.
+two narrow columns).  Lines with a single copy are tokenized where they are
+scanned; only repeated lines are deduplicated by shuffle, so hardly any text
+crosses one.  Tokens are counted with a map-side partial aggregate, so a hot
+word costs one partial row per task before the shuffle on ``word``.
 """
 
 from __future__ import annotations

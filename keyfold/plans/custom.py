@@ -8,17 +8,22 @@ as column expressions (or, for the fold, as a Python step function).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_text
 from ..operators.fold import fold_by_key
-from ..operators.transforms import filter_records, flat_map_values, map_records, map_values
+from ..operators.transforms import (filter_records, flat_map_rows, flat_map_values, map_records, map_values,
+                                    table_function)
 from ..session import python_workers
 from ..sources.topics import distinct_records, read_topic, topic_path, utf8_text
 from . import bank, pages, transactions
 
+
 def _text_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     records = distinct_records(read_topic(spark, topic_path(data_dir, topic)))
     return records.select("partition", "offset", utf8_text("key").alias("key"),
@@ -59,6 +64,24 @@ def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("partition", "offset", "key", F.col("pos").cast("int"), "value")
 
 
+def links(line: str | None) -> Iterator[tuple[int, int, str]]:
+    """Each pair of neighbouring pieces of a line: position, first character (from 0), pair."""
+    before = None
+    for pos, piece in enumerate(re.finditer(r"\S+", line or "", re.ASCII)):
+        if before:
+            yield pos - 1, before.start(), f"{before[0]} {piece[0]}"
+        before = piece
+
+
+def custom_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text line expanded by a Python table function into its pairs of
+    neighbouring pieces: partition, offset, key, pos, start, pair. Null lines
+    and lines of fewer than two pieces give no records."""
+    python_workers(spark)
+    pairs = table_function(links, "pos int, start int, pair string")
+    return flat_map_rows(_text_records(spark, data_dir, "text_lines"), pairs, "value").drop("value")
+
+
 def balance_step(acc: dict, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The bank application's fold over a run of records: count + 1, balance +
     amount, latest time (the extremes are not part of a balance and keep their seeds)."""

@@ -739,3 +739,34 @@ def producer_retries(d):
                 out.append(dict(table=table, partition=r["partition"], offset=r["offset"],
                                 first_partition=f["partition"], first_offset=f["offset"]))
     return out
+
+
+def json_field_profile(d):
+    def constant(name):
+        raise ValueError(name)
+    kinds = {str: "string", int: "integer", float: "decimal", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    out = []
+    for table in ("page_views", "bank_transactions", "trx_events"):
+        times, objects = defaultdict(list), 0
+        for r in distinct(load(d, table)):
+            try:
+                found = json.loads((r["value"] or b"").decode("utf-8"), parse_constant=constant)
+            except ValueError:
+                continue
+            if isinstance(found, dict):
+                objects += 1
+                for name, value in found.items():
+                    times[name, kinds[type(value)]].append(r["timestamp"])
+        out += [dict(table=table, field=f, type=t, records=len(ts), objects=objects, first_ts=min(ts), last_ts=max(ts))
+                for (f, t), ts in times.items()]
+    return out
+
+
+def custom_table_function(d):
+    out = []
+    for r in distinct(load(d, "text_lines")):
+        line = text(r["value"]) or ""
+        found = [(m.start(), m[0]) for m in re.finditer(r"[^ \t\n\r\f\v]+", line)]
+        out += [dict(partition=r["partition"], offset=r["offset"], key=text(r["key"]), pos=i, start=a[0], pair=a[1] + " " + b[1])
+                for i, (a, b) in enumerate(zip(found, found[1:]))]
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import model
 from keyfold.operators.fold import fold_by_key, fold_by_key_stream
-from keyfold.operators.transforms import flat_map_values, map_values, select_key
+from keyfold.operators.transforms import flat_map_rows, flat_map_values, map_values, select_key, table_function
 from keyfold.plans import custom
 from keyfold.session import python_workers
 from keyfold.sources.topics import read_topic_stream
@@ -148,3 +148,17 @@ def test_chunked_fold_equals_sequential(spark, emit, width):
     chunked = fold_by_key(df, "k", ["offset"], seed, step, schema, emit=emit, combine=combine,
                           chunk_offsets=width).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, chunked))
+
+
+def test_table_function_yields_rows_and_works_in_sql(spark):
+    spell = table_function(lambda word, times: ((i, c) for i in range(times or 0) for c in word), "i int, c string")
+    df = spark.createDataFrame([("ab", 2), ("x", 0), ("yz", None), ("", 3)], "w string, n int")
+    assert sorted((r.w, r.i, r.c) for r in flat_map_rows(df, spell, "w", "n").collect()) == \
+        [("ab", 0, "a"), ("ab", 0, "b"), ("ab", 1, "a"), ("ab", 1, "b")]
+    kept = flat_map_rows(df, spell, "w", "n", keep_empty=True).where("i is null").collect()
+    assert sorted(r.w for r in kept) == ["", "x", "yz"]
+    spark.udtf.register("spell", spell)
+    df.createOrReplaceTempView("spelled")
+    assert spark.sql("select count(*) n from spelled, lateral spell(w, n)").first().n == 4
+    many = table_function(lambda n: ((i,) for i in range(n)), "i int")
+    assert flat_map_rows(spark.range(1).selectExpr("300000 n"), many, "n").count() == 300000

@@ -239,3 +239,16 @@ def test_instants_need_no_session_zone_and_end_with_z(spark):
             "2026-03-08T02:30:00Z", "2026-03-08T02:30:00.120Z", None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_field_profile_tells_number_types_apart(spark):
+    from keyfold.plans.profile import field_profile
+    # made-up objects: odd numbers, a repeated name, an escaped name, and texts that are no objects
+    values = ['{"n": 1, "m": 1.0, "x": 1e2, "long": ' + "9" * 60 + ', "ok": true}', '{"n": 1.50, "n": 7}', "{}",
+              '{"n": -0.0, "m": null, "\\u0062 ": [], "o": {"n": 1}}', '{"n": 1} 2', "[1]", '{"n": NaN}', "", None]
+    rows = spark.createDataFrame([("t", None if v is None else v.encode()) for v in [*values, '{"é": 1}']]
+                                 + [("t", b'{"\xff": 1}'), ("empty", b"{}")], "table string, value binary")
+    got = {(r.field, r.type): r.records for r in field_profile(rows.selectExpr("*", "timestamp_seconds(0) timestamp")).collect()
+           if r.objects == 5 and r.table == "t"}
+    assert got == {("n", "integer"): 2, ("n", "decimal"): 1, ("m", "decimal"): 1, ("m", "null"): 1, ("x", "decimal"): 1,
+                   ("long", "integer"): 1, ("ok", "boolean"): 1, ("b ", "array"): 1, ("o", "object"): 1, ("é", "integer"): 1}

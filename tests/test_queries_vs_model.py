@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 import model
 from keyfold.operators import aggregates
-from keyfold.plans import audit, bank, colors, pages, transactions, words
+from keyfold.plans import audit, bank, colors, custom, pages, profile, transactions, words
 
 # query function, model function, key columns
 EXACT = {
@@ -60,6 +60,8 @@ EXACT = {
     "favorite_color_topic": (colors.favorite_color_topic, model.favorite_color_topic, ["key"]),
     "reject_summary": (audit.reject_summary, model.reject_summary, ["table", "reason"]),
     "producer_retries": (audit.producer_retries, model.producer_retries, ["table", "partition", "offset"]),
+    "json_field_profile": (profile.json_field_profile, model.json_field_profile, ["table", "field", "type"]),
+    "custom_table_function": (custom.custom_table_function, model.custom_table_function, ["partition", "offset", "pos"]),
     "bank_balance_compacted_topic": (bank.bank_balance_compacted_topic, model.bank_balance_topic, ["key"]),
     "page_count_reconciliation": (pages.page_count_reconciliation, model.page_count_reconciliation, ["page"]),
     "page_views_tumbling_topic": (pages.page_views_tumbling_topic, model.page_views_tumbling_topic, ["key"]),

@@ -1,13 +1,11 @@
-"""Interpolated modified Kneser-Ney bigram model, counted and applied at scale.
-
-Spark counts words and word pairs as 64-bit hashes: tasks count their own text,
-shuffle the counts as packed blocks, and write each shard as one sorted hash
-array in the shared folder. Scoring tasks map those files into memory, so a
-machine keeps one copy of the pages that its text needs. Within pairs, words
-are told apart by 32 bits of their hash.
-
-The order is two because the model's size is bounded by the distinct n-grams:
-longer ones nearly all occur once and would take several times the corpus.
+"""Interpolated modified Kneser-Ney n-gram model, counted and applied at scale.
+
+Spark counts n-grams of 64-bit word hashes: tasks count their own text, shuffle
+the counts as packed blocks, and write each shard as one sorted hash array in the
+shared folder. The longest n-grams come first. Each order then hands the next
+shorter one its n-grams, counted by the different words before them. Scoring tasks
+map the files into memory, so a machine keeps one copy of the pages that its text
+needs.
 """
 
 from __future__ import annotations
@@ -24,100 +22,130 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.token_files import open_store
-from keyfold.llm.words import LOWER_CODES, U64, mix, slices, word_spans
+from keyfold.llm.words import LOWER_CODES, MULTIPLIER, U64, mix, slices, word_spans
 from keyfold.session import run_dir
 
+#: Words in the longest n-grams, unless the caller says otherwise.
+ORDER = 3
 #: Hashes of the end token, and of what stands before a text's first word.
 END, BEGIN = mix(np.array([1, 2], U64))
-#: A word's pairs spread over this many shards, so no word fills one.
+#: The n-grams that begin alike spread over this many shards, so none of them fills one.
 SPREAD = 8
-#: Distinct pairs that a counting task holds before it hands them on.
+#: Distinct n-grams that a counting task holds before it hands them on.
 HELD = 2_000_000
 #: Shards for each input split; a task holds one shard's counts at a time.
-SHARDS_PER_SPLIT = 4
-BLOCK = "shard int, kind string, keys binary, counts binary"
-#: For each word: occurrences before another, distinct words after it that follow once, twice, more often; distinct words before it.
-STATS = 5
-
-
-def count(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sum of their counts (rows)."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    if counts is None:
-        return keys[first], np.diff(np.append(first, len(keys)))
-    return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts
+SHARDS_PER_SPLIT = 8
+#: Blocks of counts, and descriptions of files: those have a path.
+ROWS = "shard int, kind string, keys binary, counts binary, path string, size long, total long, n array<long>"
+ARROW_ROWS = pa.schema([("shard", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()), ("counts", pa.binary()),
+                        ("path", pa.string()), ("size", pa.int64()), ("total", pa.int64()), ("n", pa.list_(pa.int64()))])
+#: For what stands before a word: all counts after it, and how many of them are 1, 2 and more.
+STATS = 4
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's word hashes and the end token; what precedes each; the texts' offsets."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words and its end token, and the texts' offsets in them."""
     words = word_spans(texts)
     offsets = words.doc + np.arange(len(words.doc))
     h = np.full(offsets[-1], END, U64)
     h[np.arange(len(words.start)) + words.owner()] = words.hashes(LOWER_CODES)
-    before = np.concatenate([[BEGIN], h[:-1]])
-    before[offsets[:-1]] = BEGIN
-    return h, before, offsets
+    return h, offsets
+
+
+def ngrams(h: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """One row for each token: the ``order`` - 1 tokens before it, then itself."""
+    place = np.arange(len(h)) - np.repeat(offsets[:-1], np.diff(offsets))
+    out = np.full((len(h), order), BEGIN, U64)
+    for back in range(order):
+        inside = np.flatnonzero(place >= back)
+        out[inside, order - 1 - back] = h[inside - back]
+    return out
+
 
+def key(grams: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each row; a single word is its own."""
+    out = grams[:, 0]
+    for k in range(1, grams.shape[1]):
+        out = mix(out * U64(MULTIPLIER) + grams[:, k])
+    return out
 
-def pairs(before: np.ndarray, h: np.ndarray) -> np.ndarray:
-    return (before >> U64(32) << U64(32)) | (h >> U64(32))
+
+def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sum of their counts (rows), and where each key stands first."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+    return ordered[first], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts, order[first]
+
+
+def gram_shard(grams: np.ndarray, keys: np.ndarray, shards: int) -> np.ndarray:
+    if grams.shape[1] > 1:
+        keys = mix(key(grams[:, :-1]) * U64(SPREAD) + keys % U64(SPREAD))
+    return (keys % U64(shards)).astype(np.int64)
 
 
-def pair_shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (mix((keys >> U64(32)) * U64(SPREAD) + keys % U64(SPREAD)) % U64(shards)).astype(np.int64)
+def key_shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (keys % U64(shards)).astype(np.int64)
 
 
-def word_shard(high: np.ndarray, shards: int) -> np.ndarray:
-    """The shard for the upper 32 bits of a word's hash: equal ranges, in order."""
-    return (high.astype(U64) * U64(shards) >> U64(32)).astype(np.int64)
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts as the shortest unsigned numbers, of up to 64 bits, that hold them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def blocks(kind: str, shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that has keys."""
-    order = np.argsort(shard, kind="stable")
+    """One row for each shard that has keys (rows of one or more hashes)."""
+    # words that n-grams share stand together, column by column, so that they compress well
+    order = np.lexsort((*keys.T[::-1], shard))
     keys, counts = keys[order], counts[order]
     own, first = np.unique(shard[order], return_index=True)
     ends = np.append(first, len(keys))[1:]
-    return pa.RecordBatch.from_arrays([
-        pa.array(own.astype(np.int32)), pa.array([kind] * len(own), pa.string()),
-        pa.array([keys[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()),
-        pa.array([counts[i:j].tobytes() for i, j in zip(first, ends)], pa.binary())],
-        names=["shard", "kind", "keys", "counts"])
+    return packed_rows(shard=own.tolist(), kind=[kind] * len(own),
+                       keys=[keys[i:j].tobytes("F") for i, j in zip(first, ends)],
+                       counts=[narrow(counts[i:j]).tobytes() for i, j in zip(first, ends)])
+
+
+def packed_rows(**columns: list) -> pa.RecordBatch:
+    n = len(columns["shard"])
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, [None] * n), f.type) for f in ARROW_ROWS],
+                                      schema=ARROW_ROWS)
+
+
+def unpack(group: pa.Table, kind: str, columns: int = 1, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts in a group's blocks of one kind, as rows."""
+    keys, counts = [np.zeros((0, columns), U64)], [np.zeros((0, width), np.int64)]
+    for own, k, c in zip(group.column("kind").to_pylist(), group.column("keys"), group.column("counts")):
+        if own == kind:
+            k, c = np.frombuffer(k.as_buffer(), U64).reshape(columns, -1).T, c.as_buffer()
+            keys.append(k)
+            counts.append(np.frombuffer(c, f"u{c.size // (len(k) * width)}").astype(np.int64).reshape(-1, width))
+    return np.concatenate(keys), np.concatenate(counts)
 
 
-def count_text(shards: int):
-    """Counts of words and pairs in a task's text, as blocks by shard."""
+def count_text(order: int, shards: int):
+    """Counts of words and of the longest n-grams in a task's text, as blocks by shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list] = [[], []]
+        held: dict[str, list] = {"words": [], "grams": []}
 
         def packed():
-            for kind, parts in zip(("word", "pair"), held):
+            for kind, parts in held.items():
                 if parts:
-                    keys, n = count(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
-                    shard = pair_shard(keys, shards) if kind == "pair" else word_shard(keys >> U64(32), shards)
-                    yield blocks(kind, shard, keys, n.astype(np.uint32))
-                parts.clear()
+                    grams = np.concatenate([g for g, _ in parts])
+                    keys, n, first = merge(key(grams), np.concatenate([n for _, n in parts]))
+                    parts.clear()
+                    grams = grams[first]
+                    yield blocks(kind, gram_shard(grams, keys, shards), grams, n)
         for batch in slices(batches):
-            h, before, _ = tokens(batch.column("text"))
-            for parts, keys in zip(held, (h, pairs(before, h))):
-                keys, n = count(keys)
-                parts.append((keys, n.astype(np.uint32)))
-            if sum(len(k) for k, _ in held[1]) > HELD:
+            h, offsets = tokens(batch.column("text"))
+            for parts, grams in zip(held.values(), (h[:, None], ngrams(h, offsets, order))):
+                _, n, first = merge(key(grams), np.ones(len(grams), np.int64))
+                parts.append((grams[first], n))
+            if sum(len(n) for _, n in held["grams"]) > HELD:
                 yield from packed()
         yield from packed()
     return run
 
 
-def unpack(group: pa.Table, kind: str, key_type, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    rows = [(k, c) for k, c, x in zip(group.column("keys").to_pylist(), group.column("counts").to_pylist(),
-                                      group.column("kind").to_pylist()) if x == kind]
-    keys = np.frombuffer(b"".join(k for k, _ in rows), key_type)
-    counts = np.frombuffer(b"".join(c for _, c in rows), np.uint32).astype(np.int64)
-    return count(keys, counts.reshape(-1, width) if width > 1 else counts)
-
-
 def save(folder: str, *arrays: np.ndarray) -> str:
     """Write arrays one after the other to a new file in the shared folder."""
     store, path = open_store(folder)
@@ -134,51 +162,33 @@ def tally(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-FILE = "shard int, kind string, keys binary, counts binary, size long, total long, n array<long>"
-
-
-def file_row(shard: int, kind: str, path: str, size: int, total: int, n: list[int]) -> pa.Table:
-    return pa.table({"shard": pa.array([shard], pa.int32()), "kind": [kind], "keys": [path.encode()],
-                     "counts": pa.array([None], pa.binary()), "size": [size], "total": [total],
-                     "n": pa.array([n], pa.list_(pa.int64()))})
-
-
-def as_rows(batch: pa.RecordBatch) -> pa.Table:
-    """Blocks with the columns of file rows."""
-    nulls = pa.nulls(batch.num_rows, pa.int64())
-    return pa.Table.from_batches([batch]).append_column("size", nulls).append_column("total", nulls).append_column(
-        "n", pa.nulls(batch.num_rows, pa.list_(pa.int64())))
-
-
-def store_pairs(folder: str, shards: int):
-    """Write a shard of pairs; hand on word counts and what each word needs to know of its pairs."""
+def store(folder: str, order: int, shards: int):
+    """Write a shard's n-grams of this order, and what else came for it; hand on what the next shorter order needs."""
     def run(group: pa.Table) -> pa.Table:
         shard = group.column("shard")[0].as_py()
-        words, word_counts = unpack(group, "word", U64)
-        keys, n = unpack(group, "pair", U64)
-        kinds = np.minimum(n, 3)
-        after = np.stack([n, kinds == 1, kinds == 2, kinds == 3, np.zeros(len(n), np.int64)], axis=1)
-        before = np.zeros((len(n), STATS), np.int64)
-        before[:, 4] = 1
-        high, stats = count(np.concatenate([keys >> U64(32), keys & U64(0xFFFFFFFF)]),
-                            np.concatenate([after, before]))
-        return pa.concat_tables([
-            as_rows(blocks("word", np.full(len(words), shard), words, word_counts.astype(np.uint32))),
-            as_rows(blocks("stats", word_shard(high, shards), high.astype(np.uint32), stats.astype(np.uint32))),
-            file_row(shard, "pairs", save(folder, keys, n.astype(np.uint32)), len(keys), int(n.sum()), tally(n))])
-    return run
-
 
-def store_words(folder: str):
-    """Write a shard of words, and one of their statistics."""
-    def run(group: pa.Table) -> pa.Table:
-        shard = group.column("shard")[0].as_py()
-        keys, n = unpack(group, "word", U64)
-        high, stats = unpack(group, "stats", np.uint32, STATS)
-        return pa.concat_tables([
-            file_row(shard, "words", save(folder, keys, n.astype(np.uint32)), len(keys), int(n.sum()), tally(n)),
-            file_row(shard, "stats", save(folder, high, stats.astype(np.uint32)), len(high),
-                     int(stats[:, 4].sum()), [*tally(stats[:, 4][stats[:, 4] > 0]), int((stats[:, 4] > 0).sum())])])
+        def file(kind: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            path = save(folder, keys, narrow(counts))
+            return packed_rows(shard=[shard], kind=[kind], path=[path], size=[len(keys)],
+                               total=[int(counts[:, 0].sum())], n=[tally(counts[:, 0])])
+        out = []
+        for kind, name, width in (("words", "words", 1), ("before", f"before{order}", STATS)):
+            keys, counts = unpack(group, kind, 1, width)
+            if len(keys):
+                out.append(file(name, *merge(keys[:, 0], counts)[:2]))
+        grams, counts = unpack(group, "grams", order)
+        keys, counts, first = merge(key(grams), counts)
+        grams = grams[first]
+        if len(keys):
+            out.append(file(f"grams{order}", keys, counts))
+        if len(keys) and order > 1:
+            kinds = np.minimum(counts, 3)
+            before, stats, _ = merge(key(grams[:, :-1]), np.hstack([counts, kinds == 1, kinds == 2, kinds == 3]))
+            out.append(blocks("before", key_shard(before, shards), before[:, None], stats))
+            shorter = grams[:, 1:]
+            keys, counts, first = merge(key(shorter), np.ones((len(grams), 1), np.int64))
+            out.append(blocks("grams", gram_shard(shorter[first], keys, shards), shorter[first], counts))
+        return pa.Table.from_batches(out, ARROW_ROWS)
     return run
 
 
@@ -190,28 +200,28 @@ def discounts(n: np.ndarray) -> np.ndarray:
     return np.array([0, *(x if 0 < x < k else k / 2 for k, x in enumerate(d, 1))])
 
 
-def train(spark: SparkSession, docs: DataFrame) -> dict:
-    """Count ``text`` (null: empty) and write the model to the shared folder.
+def train(spark: SparkSession, docs: DataFrame, order: int = ORDER) -> dict:
+    """Count ``text`` (null: empty) and write a model of n-grams up to ``order`` words to the shared folder.
 
-    Returns its description: for each shard a file of pairs, of words and of
-    word statistics, with the totals that all probabilities share.
+    Returns its description: the files of n-grams, of what stands before words, and
+    of plain word counts, by shard, with the totals that all probabilities share.
     """
+    if order < 1:
+        raise ValueError("order must be at least 1")
     folder = run_dir(spark, "ngram-model")
     shards = SHARDS_PER_SPLIT * max(1, docs.rdd.getNumPartitions())
-    docs.select(F.col("text").cast("string")).mapInArrow(count_text(shards), BLOCK).groupBy("shard").applyInArrow(
-        store_pairs(f"{folder}/pairs", shards), FILE).write.parquet(f"{folder}/stats")
-    stats = spark.read.schema(FILE).parquet(f"{folder}/stats")
-    stats.filter("kind <> 'pairs'").groupBy("shard").applyInArrow(
-        store_words(f"{folder}/words"), FILE).write.parquet(f"{folder}/files")
-    files = stats.filter("kind = 'pairs'").union(spark.read.schema(FILE).parquet(f"{folder}/files")).drop("counts")
-    model: dict = {"shards": shards, "pairs": {}, "words": {}, "stats": {}}
-    found = files.collect()  # names and totals: three rows for each shard
-    for row in found:
-        model[row.kind][row.shard] = (bytes(row.keys).decode(), row.size)
-    for kind in ("pairs", "words", "stats"):
-        own = [r for r in found if r.kind == kind]
-        model[f"{kind}_size"], model[f"{kind}_total"] = sum(r.size for r in own), sum(r.total for r in own)
-        model[f"{kind}_n"] = np.sum([r.n for r in own] or [[0] * 5], axis=0).tolist()
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(count_text(order, shards), ROWS)
+    model: dict = {"folder": folder, "order": order, "shards": shards, "files": {}, "size": {}, "total": {}, "n": {}}
+    for n in range(order, 0, -1):
+        rows.groupBy("shard").applyInArrow(store(f"{folder}/files", n, shards), ROWS).write.parquet(f"{folder}/order-{n}")
+        rows = spark.read.schema(ROWS).parquet(f"{folder}/order-{n}")
+        # names and totals: up to three rows for each shard
+        for r in rows.where("path is not null").select("shard", "kind", "path", "size", "total", "n").collect():
+            model["files"][r.kind, r.shard] = r.path, r["size"]
+            for name in ("size", "total"):
+                model[name][r.kind] = model[name].get(r.kind, 0) + r[name]
+            model["n"][r.kind] = [a + b for a, b in zip(model["n"].get(r.kind, [0] * 4), r.n)]
+        rows = rows.where("path is null")
     return model
 
 
@@ -220,13 +230,12 @@ class Model:
 
     def __init__(self, model: dict):
         self.model, self.maps = model, {}
-        self.pair_discounts, self.word_discounts = discounts(model["pairs_n"][:4]), discounts(model["stats_n"][:4])
 
-    def arrays(self, kind: str, shard: int, key_type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def arrays(self, kind: str, shard: int, width: int) -> tuple[np.ndarray, np.ndarray]:
         if (kind, shard) not in self.maps:
-            uri, size = self.model[kind].get(shard, (None, 0))
+            uri, size = self.model["files"].get((kind, shard), (None, 0))
             if not size:
-                self.maps[kind, shard] = np.zeros(0, key_type), np.zeros((0, width), np.uint32)
+                self.maps[kind, shard] = np.zeros(0, U64), np.zeros((0, width), np.uint8)
             else:
                 store, path = open_store(uri)
                 if store.type_name != "local":  # a private copy, gone from the folder once it is mapped
@@ -236,17 +245,18 @@ class Model:
                 data = np.memmap(path, np.uint8, "r")
                 if store.type_name != "local":
                     os.unlink(path)
-                split = size * np.dtype(key_type).itemsize
-                self.maps[kind, shard] = data[:split].view(key_type), data[split:].view(np.uint32).reshape(-1, width)
+                counts = data[8 * size:]
+                self.maps[kind, shard] = (data[:8 * size].view(U64),
+                                          counts.view(f"u{len(counts) // (size * width)}").reshape(-1, width))
         return self.maps[kind, shard]
 
-    def look_up(self, kind: str, keys: np.ndarray, shard: np.ndarray, key_type=U64, width: int = 1) -> np.ndarray:
+    def look_up(self, kind: str, keys: np.ndarray, shard: np.ndarray, width: int = 1) -> np.ndarray:
         """The counts stored for each key; zeros where it has none."""
         out = np.zeros((len(keys), width), np.int64)
         order = np.argsort(shard, kind="stable")
         own, first = np.unique(shard[order], return_index=True)
         for s, i, j in zip(own.tolist(), first, np.append(first, len(keys))[1:]):
-            stored, counts = self.arrays(kind, s, key_type, width)
+            stored, counts = self.arrays(kind, s, width)
             if len(stored):
                 wanted = keys[order[i:j]]
                 at = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
@@ -254,33 +264,36 @@ class Model:
                 out[order[i:j][hit]] = counts[at[hit]]
         return out
 
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """How likely each row's last word is after the words before it."""
+        m, shards = self.model, self.model["shards"]
+        p = np.full(len(grams), 1 / (m["size"].get("words", 0) + 1))
+        for order in range(1, m["order"] + 1):
+            own, kind = grams[:, m["order"] - order:], f"grams{order}"
+            keys, first, index = np.unique(key(own), return_index=True, return_inverse=True)
+            count = self.look_up(kind, keys, gram_shard(own[first], keys, shards))[index, 0]
+            n = m["n"].get(kind, [0] * 4)
+            if order == 1:  # nothing stands before: one row of statistics for all words
+                stats = np.array([[m["total"].get(kind, 0), n[0], n[1], m["size"].get(kind, 0) - n[0] - n[1]]])
+            else:
+                before, index = np.unique(key(own[:, :-1]), return_inverse=True)
+                stats = self.look_up(f"before{order - 1}", before, key_shard(before, shards), STATS)[index]
+            d, total = discounts(n), np.maximum(stats[:, 0], 1)
+            rest = np.where(stats[:, 0] > 0, stats[:, 1:] @ d[1:] / total, 1)
+            p = (count - d[np.minimum(count, 3)]) / total + rest * p
+        return p
+
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, add-one unigram score and model score (log10)."""
-        m, shards = self.model, self.model["shards"]
-        h, before, offsets = tokens(texts)
+        m = self.model
+        h, offsets = tokens(texts)
         words, index = np.unique(h, return_inverse=True)
-        seen = self.look_up("words", words, word_shard(words >> U64(32), shards))[:, 0]
-        vocabulary = m["words_size"]
-        base = np.log10((seen + 1) / (m["words_total"] + vocabulary + 1))
-        high = np.unique(np.concatenate([words >> U64(32), BEGIN[None] >> U64(32)])).astype(np.uint32)
-        stats = self.look_up("stats", high, word_shard(high, shards), np.uint32, STATS)
-        # how likely a word is after an unfamiliar one: by the number of words it follows
-        d = self.word_discounts
-        kinds = m["stats_n"]
-        spare = d[1] * kinds[0] + d[2] * kinds[1] + d[3] * (kinds[4] - kinds[0] - kinds[1])
-        follows = stats[:, 4]
-        types = max(m["stats_total"], 1)
-        low = (follows - d[np.minimum(follows, 3)] + (spare if m["stats_total"] else 1) / (vocabulary + 1)) / types
-        d = self.pair_discounts
-        back_off = np.where(stats[:, 0] > 0, stats[:, 1:4] @ d[1:] / np.maximum(stats[:, 0], 1), 1)
-        keys, pair_index = np.unique(pairs(before, h), return_inverse=True)
-        n = self.look_up("pairs", keys, pair_shard(keys, shards))[:, 0]
-        first = np.searchsorted(high, (keys >> U64(32)).astype(np.uint32))
-        second = np.searchsorted(high, (keys & U64(0xFFFFFFFF)).astype(np.uint32))
-        p = (n - d[np.minimum(n, 3)]) / np.maximum(stats[first, 0], 1) + back_off[first] * low[second]
+        seen = self.look_up("words", words, key_shard(words, m["shards"]))[:, 0]
+        base = np.log10((seen + 1) / (m["total"].get("words", 0) + m["size"].get("words", 0) + 1))
         sums = lambda x: np.add.reduceat(x, offsets[:-1])
         return {"n_tokens": np.diff(offsets), "n_known": sums((seen > 0).astype(np.int64)[index]),
-                "base_score": sums(base[index]), "score": sums(np.log10(p)[pair_index])}
+                "base_score": sums(base[index]),
+                "score": sums(np.log10(self.probabilities(ngrams(h, offsets, m["order"]))))}
 
 
 _open: dict[str, Model] = {}
@@ -288,11 +301,10 @@ _open: dict[str, Model] = {}
 
 def opened(model: dict) -> Model:
     """The worker's mapped copy of the model; the last one used is kept."""
-    key = str(sorted(model["pairs"].items())[:1]) + str(model["pairs_total"])
-    if key not in _open:
+    if model["folder"] not in _open:
         _open.clear()
-        _open[key] = Model(model)
-    return _open[key]
+        _open[model["folder"]] = Model(model)
+    return _open[model["folder"]]
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
@@ -309,7 +321,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             n = found["n_tokens"]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(n), pa.array(found["n_known"]),
-                pa.array(np.full(len(n), handle.value["words_total"])), pa.array(found["base_score"]),
+                pa.array(np.full(len(n), handle.value["total"].get("words", 0))), pa.array(found["base_score"]),
                 pa.array(found["score"]), pa.array(10 ** (-found["score"] / n))],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"])
     return docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").mapInArrow(

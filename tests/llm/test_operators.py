@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -92,25 +95,57 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += r.n_tokens
 
 
-def test_model_probabilities_sum_to_one(spark):
-    rows = spark.createDataFrame([(1, "a b a c a b d"), (2, "b a c"), (3, None), (4, "a b"), (5, "d d d a")],
-                                 "doc_id long, text string")
-    model = ngram_model.Model(ngram_model.train(spark, rows))
-    assert model.model["words_total"] == 21
-    # a text's score is a sum over its pairs, so each pair's own part is what its text adds
-    nexts = ["a", "b", "c", "d", "never"]
-    part = {}
-    for w in nexts:
-        texts = pa.array([w, f"{w} {w}", f"{w} a", "a", *(f"a {x}" for x in nexts)])
-        part[w] = model.score(texts)["score"]
-    loops = {w: score[1] - score[0] for w, score in part.items()}  # p(w | w), as one more w adds
-    assert all(0 < 10 ** p < 1 for p in loops.values())
-    # texts of up to five words and the rest cover nearly all: no more than one in sum
-    total, texts = 0.0, [""]
-    for _ in range(5):
-        total += sum(10 ** model.score(pa.array(texts))["score"])
-        texts = [f"{t} {w}".strip() for t in texts for w in nexts]
-    assert 0.5 < total < 1
+def kneser_ney(texts: list[str], order: int):
+    """Brute-force model: a function that gives the probability of a word after others."""
+    rows = [["<"] * (order - 1) + t.split() + [">"] for t in texts]
+    counts = {order: Counter(tuple(r[i:i + order]) for r in rows for i in range(len(r) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    vocabulary = {w for r in rows for w in r} - {"<"}
+
+    def p(before: tuple, word: str) -> float:
+        n = len(before) + 1
+        lower = p(before[1:], word) if before else 1 / (len(vocabulary) + 1)
+        after = [c for g, c in counts[n].items() if g[:-1] == before]
+        if not after:
+            return lower
+        d = ngram_model.discounts([sum(c == k for c in counts[n].values()) for k in (1, 2, 3, 4)])
+        c = counts[n][(*before, word)]
+        return (c - d[min(c, 3)] + sum(d[min(x, 3)] for x in after) * lower) / sum(after)
+    return p
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_model_equals_brute_force(spark, order):
+    texts = ["a b a c a b d", "b a c", None, "a b", "d d d a", "", "a b a c", "a b a b a b a b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    p = kneser_ney([t or "" for t in texts], order)
+    words = ["a", "b", "c", "d", ">"]
+    for before in ([()] if order == 1 else [("<",) * (order - 1), ("<", "a", "b")[1 - order:], ("x", "a", "b")[1 - order:]]):
+        assert sum(p(before, w) for w in [*words, "never"]) == pytest.approx(1)
+    asked = [*texts, "never seen", "a never b", "A B a C", "c c c c"]
+    got = ngram_model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"),
+                            ngram_model.train(spark, rows, order)).collect()
+    assert len(got) == len(asked)
+    for r in got:
+        line = ["<"] * (order - 1) + (asked[r.doc_id] or "").lower().split() + [">"]
+        want = sum(math.log10(p(tuple(line[i - order + 1:i]), line[i])) for i in range(order - 1, len(line)))
+        assert r.score == pytest.approx(want) and r.train_tokens == sum(len((t or "").split()) + 1 for t in texts)
+
+
+def test_model_without_texts(spark):
+    rows = spark.createDataFrame([], "doc_id long, text string")
+    model = ngram_model.train(spark, rows)
+    asked = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert [(r.doc_id, r.score, r.base_score) for r in ngram_model.score(asked, model).orderBy("doc_id").collect()] == \
+        [(1, 0, 0), (2, 0, 0)]
+
+
+def test_counts_beyond_32_bits_are_kept():
+    grams, counts = np.array([[1], [2]], np.uint64), np.array([[1 << 33], [1]])
+    group = pa.Table.from_batches([ngram_model.blocks("words", np.zeros(2, int), grams, counts)])
+    keys, got = ngram_model.unpack(group, "words")
+    assert (keys.tolist(), got.tolist()) == (grams.tolist(), counts.tolist())
 
 
 def test_repeated_lines_go_from_later_documents(spark, nothing):

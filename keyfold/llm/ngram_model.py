@@ -34,7 +34,7 @@ SPREAD = 8
 #: Distinct n-grams that a counting task holds before it hands them on.
 HELD = 2_000_000
 #: Shards for each input split; a task holds one shard's counts at a time.
-SHARDS_PER_SPLIT = 8
+SHARDS_PER_SPLIT = 4
 #: Blocks of counts, and descriptions of files: those have a path.
 ROWS = "shard int, kind string, keys binary, counts binary, path string, size long, total long, n array<long>"
 ARROW_ROWS = pa.schema([("shard", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()), ("counts", pa.binary()),
@@ -95,14 +95,31 @@ def narrow(counts: np.ndarray) -> np.ndarray:
 
 def blocks(kind: str, shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """One row for each shard that has keys (rows of one or more hashes)."""
-    # words that n-grams share stand together, column by column, so that they compress well
-    order = np.lexsort((*keys.T[::-1], shard))
-    keys, counts = keys[order], counts[order]
+    order = np.argsort(shard, kind="stable")
     own, first = np.unique(shard[order], return_index=True)
-    ends = np.append(first, len(keys))[1:]
-    return packed_rows(shard=own.tolist(), kind=[kind] * len(own),
-                       keys=[keys[i:j].tobytes("F") for i, j in zip(first, ends)],
-                       counts=[narrow(counts[i:j]).tobytes() for i, j in zip(first, ends)])
+    packed = [pack(keys[at], counts[at]) for at in np.split(order, first[1:])] if len(own) else []
+    return packed_rows(shard=own.tolist(), kind=[kind] * len(own), keys=[k for k, _ in packed],
+                       counts=[c for _, c in packed])
+
+
+def pack(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Rows of several hashes as one list of distinct hashes and short places in it, column by column."""
+    if keys.shape[1] == 1:
+        return keys.tobytes(), narrow(counts).tobytes()
+    words, places = np.unique(keys, return_inverse=True)
+    places = narrow(places.reshape(keys.shape))
+    order = np.argsort(places[:, 0], kind="stable")  # equal places side by side compress well
+    sizes = np.array([len(words), len(keys)], U64)
+    return sizes.tobytes() + words.tobytes() + places[order].tobytes("F"), narrow(counts[order]).tobytes()
+
+
+def unpack_keys(data: pa.Buffer, columns: int) -> np.ndarray:
+    if columns == 1:
+        return np.frombuffer(data, U64)[:, None]
+    words, rows = np.frombuffer(data, U64, 2).tolist()
+    places = np.frombuffer(data, np.uint8, offset=16 + 8 * words)
+    places = np.frombuffer(places.tobytes(), f"u{len(places) // (rows * columns)}").reshape(columns, rows)
+    return np.frombuffer(data, U64, words, 16)[places.T]
 
 
 def packed_rows(**columns: list) -> pa.RecordBatch:
@@ -116,7 +133,7 @@ def unpack(group: pa.Table, kind: str, columns: int = 1, width: int = 1) -> tupl
     keys, counts = [np.zeros((0, columns), U64)], [np.zeros((0, width), np.int64)]
     for own, k, c in zip(group.column("kind").to_pylist(), group.column("keys"), group.column("counts")):
         if own == kind:
-            k, c = np.frombuffer(k.as_buffer(), U64).reshape(columns, -1).T, c.as_buffer()
+            k, c = unpack_keys(k.as_buffer(), columns), c.as_buffer()
             keys.append(k)
             counts.append(np.frombuffer(c, f"u{c.size // (len(k) * width)}").astype(np.int64).reshape(-1, width))
     return np.concatenate(keys), np.concatenate(counts)

@@ -6,15 +6,17 @@ enough to store each prefix's last token: of the vocabulary tokens that end
 there (an automaton finds them, longest first) it is the one that the last
 token before it tolerates, that is, no merge would join across the border.
 Following the stored tokens back from the end gives the ids. Every step runs
-on all distinct pieces of a batch at once in numpy.
+on all distinct pieces of a batch at once in numpy; the few very long pieces,
+such as unbroken runs of letters, are encoded one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 #: Endings that stay with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 NEVER = np.int64(1) << 40
+#: Pieces of more bytes are encoded one by one.
+LONG_PIECE = 512
+#: Answers about pairs of tokens that a worker remembers for them.
+REMEMBERED = 1 << 20
 
 
 @lru_cache(1)
@@ -122,6 +128,7 @@ class Encoder:
         self.length = np.array([len(t) for t in tokens])
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.offset = np.concatenate([[0], np.cumsum(self.length)])
+        self.pair_stays = lru_cache(REMEMBERED)(self._pair_stays)
 
     def _automaton(self, tokens: list[bytes]) -> None:
         """States are prefixes of tokens; each knows the longest token that ends it, and the next shorter one."""
@@ -180,8 +187,59 @@ class Encoder:
             a, b = np.where(undo_b, a, self.right[a]), np.where(undo_b, self.left[b], b)
         return apart
 
+    @cached_property
+    def tables(self) -> tuple[dict, list, list, list, list, list]:
+        """Merge ranks by pair, and each token's rank, left part, right part, length and next shorter token."""
+        ranks = dict(zip(self.merge_keys.tolist(), self.merge_ranks.tolist()))
+        return ranks, *(x.tolist() for x in (self.rank, self.left, self.right, self.length, self.shorter))
+
+    def _pair_stays(self, a: int, b: int) -> bool:
+        """``stay_apart`` for one pair."""
+        ranks, made, left, right, *_ = self.tables
+        never = int(NEVER)
+        a_grows = b_grows = never
+        while True:
+            rank = ranks.get(a * self.size + b, never)
+            if rank < a_grows and rank <= b_grows and rank < never:
+                return False
+            ra, rb = made[a], made[b]
+            if ra < 0 and rb < 0:
+                return True
+            if rb >= ra:
+                b, b_grows = left[b], rb
+            else:
+                a, a_grows = right[a], ra
+
+    def encode_long(self, piece: bytes) -> np.ndarray:
+        """Ids of one piece, in time that grows with its length alone."""
+        *_, length, shorter = self.tables
+        goto, ends, stays = memoryview(self.goto), memoryview(self.ends), self.pair_stays
+        last, state = array("i"), 0
+        for k, byte in enumerate(piece):
+            state = goto[state, byte]
+            token = ends[state]
+            while (before := k - length[token]) >= 0 and not stays(last[before], token):
+                token = shorter[token]
+            last.append(token)
+        ids, at = array("I"), len(piece) - 1
+        while at >= 0:
+            ids.append(last[at])
+            at -= length[last[at]]
+        return np.frombuffer(ids, np.uint32)[::-1]
+
     def encode_pieces(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and how many each piece has."""
+        long = np.flatnonzero(end - start > LONG_PIECE)
+        flat, counts = self.encode_short(data, start, np.where(end - start > LONG_PIECE, start, end))
+        if len(long):
+            found = [self.encode_long(data[start[i]:end[i]].tobytes()) for i in long]
+            parts = np.split(flat, (np.cumsum(counts) - counts)[long])
+            flat = np.concatenate([parts[0], *(x for pair in zip(found, parts[1:]) for x in pair)])
+            counts[long] = [len(ids) for ids in found]
+        return flat, counts
+
+    def encode_short(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_pieces``, byte by byte for all pieces at once."""
         length = end - start
         order = np.argsort(-length, kind="stable")
         start, length = start[order], length[order]

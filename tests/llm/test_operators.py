@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keyfold.llm import bpe, chat, decontaminate, line_dedup, ngram_model, personal_data, quality, secret_scan, similar
 from keyfold.llm import token_files
@@ -64,7 +65,6 @@ def test_similar_documents_equal_brute_force(spark, docs, nothing, width, percen
 
 
 def test_bpe_equals_the_library(spark, docs):
-    from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, own, draw = Tokenizer.from_file(path), bpe.encoder(path), random.Random(4)
     parts = ["a", "'", "s", "ll", " ", "  ", "\n", "é", "日本", "1", "½", "!", "<|endoftext|>", "<|end", "\x85", " the"]
@@ -76,6 +76,19 @@ def test_bpe_equals_the_library(spark, docs):
         assert back.decode() == (text or "")
 
 
+def test_bpe_of_long_unbroken_runs_equals_the_library():
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(5)
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    run = lambda n, letters: "".join(draw.choices(letters, k=n))
+    texts = ["a" * 5000, run(200_000, "etaoinshrdlu"), f"x {run(900, 'abcd')} y {run(600, '0123456789')} z", " " * 2000 + "w",
+             run(700, "éüäабв"), "", None, "short", run(513, "ab") + run(2000, "=-_#")]
+    ids, offsets = bpe.encoder(path).encode(pa.array(texts))
+    for text, i, j in zip(texts, offsets, offsets[1:]):
+        assert ids[i:j].tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = token_files.word_encoder(path).tokenizer

@@ -17,13 +17,12 @@ from ..sources.topics import drop_copies, read_topic, topic_path
 JSON_TOPICS = ("page_views", "bank_transactions", "trx_events")
 
 
-def json_type(value: Column, name: Column, text: Column) -> Column:
-    """The JSON type of a VARIANT ``value``, which is field ``name`` of the object in ``text``.
+def json_type(kind: Column, name: Column, text: Column) -> Column:
+    """The JSON type of field ``name`` of the object in ``text``, whose VARIANT has the SQL type ``kind``.
 
     A VARIANT drops trailing zeros and keeps very long numbers as doubles. Only
     for such numbers is the text read again, to see how the number is written.
     """
-    kind = F.schema_of_variant(value)
     fields = F.map_entries(F.from_json(text, "map<string, string>"))
     written = F.element_at(F.filter(fields, lambda f: f["key"] == name), -1)["value"]  # the last of a repeated name
     whole = F.when(written.rlike(r"^-?[0-9]+$"), "integer").otherwise("decimal")
@@ -42,13 +41,15 @@ def field_profile(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     rows = records.where(F.is_valid_utf8(text)).select("table", text.alias("_text"), "timestamp")
-    rows = with_object(rows, "_text", "_object").where(F.col("_object").isNotNull())
+    rows = with_object(rows, "_text", "_object")
     rows = rows.withColumn("_object", F.variant_get("_object", "$[0]", "variant"))
-    # the outer join keeps a row for an object without fields, and position 0 or null marks each object once
+    # Texts that are no object stay as rows without a field: a filter here would parse all texts once more.
+    # The outer join keeps objects without fields too. Position 0 or null marks each object once.
     fields = rows.lateralJoin(records.sparkSession.tvf.variant_explode_outer(F.col("_object").outer()))
-    counted = (fields.select("table", F.col("key").alias("field"), "timestamp",
-                             json_type(F.col("value"), F.col("key"), F.col("_text")).alias("type"),
-                             (F.coalesce("pos", F.lit(0)) == 0).alias("_first"))
+    fields = fields.select("table", "key", "timestamp", "_text", F.schema_of_variant("value").alias("_kind"),
+                           (F.col("_object").isNotNull() & (F.coalesce("pos", F.lit(0)) == 0)).alias("_first"))
+    counted = (fields.select("table", F.col("key").alias("field"), "timestamp", "_first",
+                             json_type(F.col("_kind"), F.col("key"), F.col("_text")).alias("type"))
                .groupBy("table", "field", "type")
                .agg(F.count(F.lit(1)).alias("records"), F.count_if("_first").alias("_objects"),
                     F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))

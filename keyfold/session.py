@@ -3,8 +3,8 @@
 Jobs that write intermediate tables, streaming checkpoints or output tables
 put them under the folder the cluster names in ``spark.checkpoint.dir``.  That
 folder is shared by all executors (HDFS, S3, a network mount), so state and
-output survive the loss of any executor.  The library never invents a local
-temporary folder: when the setting is missing it fails loudly.
+output survive the loss of any executor.  On a cluster without the setting,
+jobs fail at once; only a session on one machine gets a temporary folder.
 """
 
 from __future__ import annotations

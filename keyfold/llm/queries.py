@@ -21,7 +21,7 @@ def vocabulary(name: str) -> str:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents with a bigram model of those not held out."""
+    """Score all documents with an n-gram model of those not held out."""
     return ngram_model.score_documents(spark, documents(spark, data_dir)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 

@@ -146,6 +146,24 @@ def test_model_equals_brute_force(spark, order):
         assert r.score == pytest.approx(want) and r.train_tokens == sum(len((t or "").split()) + 1 for t in texts)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_small_shards_give_the_same_model(spark, order):
+    # with 6 tokens a shard, most of these words are too common for one shard
+    rows = spark.createDataFrame([(k, prose(k % 7, 30) + " ba ko li" * (k % 4)) for k in range(20)], "doc_id long, text string")
+    whole, parts = (ngram_model.train(spark, rows, order, n) for n in (1_000_000, 6))
+    assert whole["shards"] == 1 and parts["shards"] > 100 and len(parts["common"]) > 3
+    got, want = ([(r.doc_id, r.score) for r in ngram_model.score(rows, m).orderBy("doc_id").collect()] for m in (parts, whole))
+    assert got == [(d, pytest.approx(s, rel=1e-6)) for d, s in want]
+
+
+def test_model_takes_less_disk_than_its_text(spark):
+    # made up: few of these n-grams occur twice, as in most text
+    rows = spark.createDataFrame([(k, prose(k, 2000)) for k in range(40)], "doc_id long, text string")
+    folder = ngram_model.train(spark, rows)["grams"][0][0].removeprefix("file://").rsplit("/", 2)[0]
+    size = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+    assert size < 40 * 2000 * 7
+
+
 def test_model_without_texts(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     model = ngram_model.train(spark, rows)

@@ -73,24 +73,30 @@ def key(grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, the sum of their counts (rows), and a place of each key."""
+def merge(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sum of their counts (rows; default: one each), and a place of each key."""
     order = np.argsort(keys)
     ordered = keys[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+    if counts is None:
+        return ordered[first], np.diff(np.append(first, len(keys))), order[first]
     return ordered[first], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts, order[first]
 
 
 def look_up(stored: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of each wanted key among the sorted stored ones; zeros where it is not there."""
-    out = np.zeros((len(wanted), *values.shape[1:]), np.int64)
+    """The values of each wanted key among the sorted stored ones; zeros where it is not there.
+
+    Equal keys side by side are looked up once.
+    """
+    first = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1])[:len(wanted)])
+    out = np.zeros((len(first), *values.shape[1:]), float if values.dtype.kind == "f" else np.int64)
     if len(stored):
-        order = np.argsort(wanted)
-        ordered = wanted[order]
+        order = np.argsort(wanted[first])
+        ordered = wanted[first[order]]
         at = np.minimum(np.searchsorted(stored, ordered), len(stored) - 1)
         hit = stored[at] == ordered
         out[order[hit]] = values[at[hit]]
-    return out
+    return np.repeat(out, np.diff(np.append(first, len(wanted))), axis=0)
 
 
 def by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -280,7 +286,7 @@ def count_grams(model: dict):
         def packed():
             grams = np.concatenate(parts)
             parts.clear()
-            _, n, first = merge(key(grams), np.ones(len(grams), np.int64))
+            _, n, first = merge(key(grams))
             grams = grams[first]
             order = alike(grams)
             grams = grams[order]
@@ -295,19 +301,19 @@ def count_grams(model: dict):
     return run
 
 
-def levels(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """From the longest n-grams to pairs: rows, sorted keys, counts, and statistics of what stands before the last word.
+def levels(grams: np.ndarray, counts: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """From the longest n-grams to pairs: rows, sorted keys and counts.
 
     Shorter n-grams are counted by the different words before them.
     """
     for n in range(grams.shape[1], 1, -1):
         keys, counts, first = merge(key(grams), counts)
         grams = grams[first]
-        yield grams, keys, counts, *merge(key(grams[:, :-1]), statistics(counts))[:2]
-        grams, counts = grams[:, 1:], np.ones(len(grams), np.int64)
+        yield grams, keys, counts
+        grams, counts = grams[:, 1:], None
 
 
-def followers(model: dict, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def followers(model: dict, words: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
     """Counts of single words, as blocks by shard of words."""
     words, counts, _ = merge(words, counts)
     return blocks("single", ((words - U64(FIRST)) % U64(model["word_shards"])).astype(np.int64), words[:, None], counts)
@@ -321,7 +327,7 @@ def store_grams(folder: str, model: dict):
         if model["order"] == 1:
             return pa.Table.from_batches([followers(model, grams[:, 0], counts)])
         n: list[int] = []
-        for own, _, c, _, _ in levels(grams, counts):
+        for own, _, c in levels(grams, counts):
             if not n:
                 order = alike(own)
                 keys = pack(own[order], steps(model["order"]))
@@ -329,7 +335,7 @@ def store_grams(folder: str, model: dict):
             often = np.isin(own[:, -2], model["common"]) & (own.shape[1] == 2 < model["order"])
             n += tally(c[~often])
         out = [packed_rows(shard=group.column("shard")[:1].to_pylist(), kind=["grams"], path=[path], size=[len(keys)], n=[n]),
-               followers(model, own[~often, 1], np.ones(np.count_nonzero(~often), np.int64))]
+               followers(model, own[~often, 1])]
         if often.any():
             own = own[often]
             out.append(blocks("pairs", np.searchsorted(model["common"], own[:, 0]), own[:, 1:], c[often]))
@@ -346,7 +352,7 @@ def store_pairs(folder: str, model: dict):
             packed_rows(shard=group.column("shard")[:1].to_pylist(), kind=["pairs"], size=[len(words)],
                         path=[save(folder, words, narrow(counts))],
                         n=[tally(counts) + statistics(counts).sum(axis=0).tolist()]),
-            followers(model, words, np.ones(len(words), np.int64))])
+            followers(model, words)])
     return run
 
 
@@ -412,6 +418,11 @@ def train(spark: SparkSession, docs: DataFrame, order: int = ORDER, shard_tokens
                     "statistics": sums[4:], "discounts": [discounts(x) for x in (sums[:4], *n[::-1])]}
 
 
+def shares(sums: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """All counts after some words, and the share of them that discounts leave to shorter n-grams."""
+    return np.column_stack([sums[:, 0], sums[:, 1:] @ d[1:] / np.maximum(sums[:, 0], 1)])
+
+
 class Shard:
     """The counts of one shard, ready to give probabilities."""
 
@@ -420,8 +431,10 @@ class Shard:
         if shard in model["grams"]:
             path, size = model["grams"][shard]
             data = load(path)
-            self.levels = [x[1:] for x in levels(unpack_rows(data[:size], model["order"], steps(model["order"])),
-                                                 unpack_rows(data[size:], 1)[:, 0].astype(np.int64))][::-1]
+            for grams, keys, counts in levels(unpack_rows(data[:size], model["order"], steps(model["order"])),
+                                              unpack_rows(data[size:], 1)[:, 0].astype(np.int64)):
+                before, sums, _ = merge(key(grams[:, :-1]), statistics(counts))
+                self.levels.insert(0, (keys, counts, before, shares(sums, model["discounts"][grams.shape[1] - 1])))
 
     def single(self, words: np.ndarray) -> np.ndarray:
         out, shards = np.zeros(len(words), np.int64), self.model["word_shards"]
@@ -433,7 +446,7 @@ class Shard:
             out[known[at]] = data.view(f"u{len(data) // n}")[place[at] // shards]
         return out
 
-    def pairs(self, grams: np.ndarray, count: np.ndarray, stats: np.ndarray) -> None:
+    def pairs(self, grams: np.ndarray, count: np.ndarray, rest: np.ndarray) -> None:
         """Put in the counts of pairs that begin with common words: this shard has only a part of them."""
         common = self.model["common"]
         for word in np.intersect1d(grams[:, 0], common):
@@ -441,7 +454,7 @@ class Shard:
                 path, n, sums = found
                 at, data = np.flatnonzero(grams[:, 0] == word), mapped(path)
                 count[at] = look_up(data[:8 * n].view(U64), data[8 * n:].view(f"u{len(data) // n - 8}"), grams[at, 1])
-                stats[at] = sums
+                rest[at] = shares(np.array([sums]), self.model["discounts"][1])
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """How likely each row's last word is after the words before it."""
@@ -449,18 +462,17 @@ class Shard:
         p = np.full(len(grams), 1 / (self.model["size"] + 1))
         for n, d in enumerate(self.model["discounts"], 1):
             own = grams[:, order - n:]
-            if n == 1:  # nothing stands before: one row of statistics for all words
-                count, stats = self.single(own[:, 0]), self.model["statistics"][None, :]
+            if n == 1:  # nothing stands before: one row for all words
+                count, rest = self.single(own[:, 0]), shares(self.model["statistics"][None, :], d)
             elif self.levels:
-                keys, counts, before, sums = self.levels[n - 2]
-                count, stats = look_up(keys, counts, key(own)), look_up(before, sums, key(own[:, :-1]))
+                keys, counts, before, left = self.levels[n - 2]
+                count, rest = look_up(keys, counts, key(own)), look_up(before, left, key(own[:, :-1]))
                 if n == 2 < order:
-                    self.pairs(own, count, stats)
+                    self.pairs(own, count, rest)
             else:
                 break
-            total = np.maximum(stats[:, 0], 1)
-            rest = np.where(stats[:, 0] > 0, stats[:, 1:] @ d[1:] / total, 1)
-            p = (count - d[np.minimum(count, 3)]) / total + rest * p
+            total = rest[:, 0]
+            p = (count - d[np.minimum(count, 3)]) / np.maximum(total, 1) + np.where(total > 0, rest[:, 1], 1) * p
         return p
 
 
@@ -468,6 +480,8 @@ class Shard:
 ASKED = "shard long, chunk long, data binary"
 #: Columns of what is known of a text: whether it has an id, the id, tokens, known tokens, bits of the base score.
 KNOWN = 5
+#: Last bits of a shard's sums that are not handed on: 36 of the 52 after the point remain.
+DROPPED = U64(16)
 
 
 def ask(model: dict):
@@ -504,7 +518,7 @@ def ask(model: dict):
 
 
 def answer(model: dict):
-    """For each chunk that asks a shard: its texts' sums of log10 probabilities, rounded to 32 bits."""
+    """For each chunk that asks a shard: its texts' sums of log10 probabilities, to ten digits."""
     def run(group: pa.Table) -> pa.Table:
         number = group.column("shard")[0].as_py()
         if number < 0:
@@ -515,7 +529,7 @@ def answer(model: dict):
             owner = rows[:, -1].astype(np.int64)
             sums = np.bincount(owner, np.log10(shard.probabilities(rows[:, :-1])))
             at = np.unique(owner)
-            out.append(pack(np.column_stack([at, sums[at].astype(np.float32).view(np.uint32)]), 1))
+            out.append(pack(np.column_stack([at.astype(U64), sums[at].view(U64) >> DROPPED]), 1))
         return pa.table({"shard": group.column("shard"), "chunk": group.column("chunk"), "data": pa.array(out, pa.binary())})
     return run
 
@@ -529,7 +543,7 @@ def add_up(model: dict):
         for shard, data in sorted(rows):  # in one order, so that each run gives the same sums
             if shard >= 0:
                 sums = unpack_rows(data, 2, 1)
-                score[sums[:, 0].astype(np.int64)] += sums[:, 1].astype(np.uint32).view(np.float32)
+                score[sums[:, 0].astype(np.int64)] += (sums[:, 1] << DROPPED).view(float)
         has_id, doc, n, known = about[:, :4].astype(np.int64).T
         return pa.table({
             "doc_id": pa.array(doc, mask=has_id == 0), "n_tokens": n, "n_known": known,

@@ -64,6 +64,12 @@ def test_similar_documents_equal_brute_force(spark, docs, nothing, width, percen
     assert similar.similar_components(spark, nothing, width, percent).count() == 0
 
 
+def test_each_shingle_is_shuffled_once_to_find_those_shared(spark, capsys):
+    signed = spark.createDataFrame([(k, 9, [k, k + 1]) for k in range(5)], "doc_id long, n long, head array<long>")
+    similar.candidate_keys(spark, signed, signed.selectExpr("doc_id as id"), 80).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(token") == 1
+
+
 def test_bpe_equals_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, own, draw = Tokenizer.from_file(path), bpe.encoder(path), random.Random(4)
@@ -153,7 +159,7 @@ def test_small_shards_give_the_same_model(spark, order):
     whole, parts = (ngram_model.train(spark, rows, order, n) for n in (1_000_000, 6))
     assert whole["shards"] == 1 and parts["shards"] > 100 and len(parts["common"]) > 3
     got, want = ([(r.doc_id, r.score) for r in ngram_model.score(rows, m).orderBy("doc_id").collect()] for m in (parts, whole))
-    assert got == [(d, pytest.approx(s, rel=1e-6)) for d, s in want]
+    assert got == [(d, pytest.approx(s, rel=1e-9)) for d, s in want]
 
 
 def test_model_takes_less_disk_than_its_text(spark):
